@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import functools
 import operator
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,9 +62,9 @@ def ends_with_limit(sql: Column | str, rows: int) -> Column:
     return F.regexp_like(or_empty(sql), F.lit(rf"(?i)limit\s++{rows}[\s;]*+\z"))
 
 
-def mentions_table(sql: Column | str, table: str) -> Column:
-    """Whether the name occurs as a whole word, in exactly this case."""
-    return F.regexp_like(sql, F.lit(rf"(?<!\w){re.escape(table)}(?!\w)"))
+def identifiers(sql: Column | str) -> Column:
+    """The runs of ASCII letters, digits and underscores, among which are the tables named."""
+    return F.regexp_extract_all(sql, F.lit(r"\w+"), 0)
 
 
 def mask_literals(sql: Column | str) -> Column:

@@ -66,9 +66,13 @@ def same_rows(one: DataFrame, other: DataFrame) -> bool:
     return compare_results(one, {"other": other}).collect()[0].is_match
 
 
+def by_position(result: DataFrame) -> DataFrame:
+    """The result with its columns named `c0`, `c1` and so on, since a query may repeat a name."""
+    return result.toDF(*[f"c{i}" for i in range(len(result.columns))])
+
+
 def _comparable(result: DataFrame) -> DataFrame:
-    """Columns named by position, since a result may repeat a name, and in their widest types."""
-    renamed = result.toDF(*[f"c{i}" for i in range(len(result.columns))])
+    renamed = by_position(result)
     return renamed.select(
         [_widen(F.col(field.name), field.dataType).alias(field.name) for field in renamed.schema]
     )

@@ -25,7 +25,7 @@ TAIL_LINKS = 100_000
 def connected_components(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each `member` with its `component`: the smallest member that it is connected to.
 
-    Each member is tied to the smallest member of its groups. Then the graph is contracted until no
+    Each member is tied to the smallest member of its groups. Then the graph is shrunk until no
     edge is left: tasks merge what is connected within their share of the edges, and a node that
     several tasks saw ties their roots together in the next, smaller graph. The number of passes
     grows with the logarithm of the graph's size, not with the length of its chains.
@@ -37,7 +37,7 @@ def connected_components(memberships: DataFrame, edges_per_task: int = EDGES_PER
     levels = []
     while True:
         forest = materialize(
-            edges.mapInArrow(graph_tasks.contraction(edges_per_task), "node bigint, root bigint")
+            edges.mapInArrow(graph_tasks.root_finder(edges_per_task), "node bigint, root bigint")
         )
         parents = forest.groupBy("node").agg(F.min("root").alias("parent"))
         levels.append(parents)

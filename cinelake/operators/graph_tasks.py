@@ -16,10 +16,10 @@ Batches = Iterator[pa.RecordBatch]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def contraction(edges_at_once: int) -> Callable[[Batches], Batches]:
+def root_finder(edges_at_once: int) -> Callable[[Batches], Batches]:
     """A task that turns edges into `(node, root)`, holding about `edges_at_once` in memory."""
 
-    def contract(batches: Batches) -> Batches:
+    def find_roots(batches: Batches) -> Batches:
         held, rows = [], 0
         for batch in batches:
             held.append(batch)
@@ -30,7 +30,7 @@ def contraction(edges_at_once: int) -> Callable[[Batches], Batches]:
         if rows:
             yield _roots(pa.Table.from_batches(held))
 
-    return contract
+    return find_roots
 
 
 def _roots(edges: pa.Table) -> pa.RecordBatch:

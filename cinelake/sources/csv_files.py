@@ -12,6 +12,8 @@ DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # Left at its default, this makes the reader swallow NUL characters.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -79,7 +79,8 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame) -> None:
         """Insert the batch's new keys and update its known ones. Repeating it changes no row."""
-        incoming = latest_per_key(batch, self.keys, self.latest_by).persist()
+        columns = StructType.fromDDL(self.schema).names
+        incoming = latest_per_key(batch.select(columns), self.keys, self.latest_by).persist()
         try:
             files = self.files()
             kept = self._files_to_keep(files, incoming)
@@ -90,7 +91,7 @@ class KeyedTable:
             merged = latest_per_key(
                 contenders.repartitionByRange(*self.keys), self.keys, [*self.latest_by, "_incoming"]
             )
-            self._versions.publish({"files": kept | self._write(merged.select(rewritten.columns))})
+            self._versions.publish({"files": kept | self._write(merged.select(columns))})
         finally:
             incoming.unpersist()
 

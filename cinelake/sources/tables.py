@@ -54,7 +54,11 @@ SCHEMAS = {
 
 def locate(lake: Lake, table: str) -> str | DataFrame:
     """The location of a table, or the DataFrame that the caller supplied for it."""
-    return lake[table] if isinstance(lake, Mapping) else join_path(lake, f"{table}.parquet")
+    if not isinstance(lake, Mapping):
+        return join_path(lake, f"{table}.parquet")
+    if table not in lake:
+        raise ValueError(f"No location was given for the table {table}")
+    return lake[table]
 
 
 def film_locations(lake: Lake) -> dict[str, str | DataFrame]:

@@ -6,8 +6,7 @@ import functools
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cinelake.sources.storage import join_path
 
@@ -44,8 +43,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, also giving the number of rows, which is counted during the write."""
-    written = Observation()
-    stored = materialize(frame.observe(written, F.count(F.lit(1)).alias("rows")))
-    return stored, written.get["rows"]
+def materialize_counted(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, also giving the number of rows, or of those that pass `where`."""
+    stored = materialize(frame)
+    return stored, (stored if where is None else stored.filter(where)).count()
