@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.assistant.models import Model, RecordedModel, Try, summarize
-from cinelake.concurrency import WORKERS, submit_each
+from cinelake.concurrency import submit_each
 from cinelake.functions.text import is_filled, or_empty, trim
 from cinelake.grading.benchmark import MAX_RETRIES
 from cinelake.grading.suite import with_replies
@@ -80,30 +81,38 @@ def ask(gate: ReadOnlySql, model: Model, question: str) -> Answer:
     return Answer(question, plan, sql, outcome.status, len(failed), row_count, text, steps)
 
 
-def ask_all(
-    gate: ReadOnlySql,
-    cases: DataFrame,
-    model: Model | DataFrame,
-    log_path: str,
-    workers: int = WORKERS,
+def ask_all(gate: ReadOnlySql, model: Model, cases: DataFrame, log_path: str) -> DataFrame:
+    """Answer each non-blank `question` of `cases` into a new log, and return that log."""
+    return _log_answers(gate, _asked(cases), lambda case: model, log_path)
+
+
+def replay_all(
+    gate: ReadOnlySql, attempts: DataFrame, cases: DataFrame, log_path: str
 ) -> DataFrame:
-    """Answer each non-blank `question` of `cases` into a new log, and return that log.
+    """`ask_all` with recorded attempts (`attempt_id, case_no, reply`) in place of a model."""
+    recorded = with_replies(_asked(cases), attempts, or_empty, 1 + MAX_RETRIES)
 
-    In place of a model, pass recorded attempts (`attempt_id, case_no, reply`) to play them back.
-    """
+    def playback(case: Row) -> Model:
+        return RecordedModel([reply.sql for reply in case.replies], gate.tables)
+
+    return _log_answers(gate, recorded, playback, log_path)
+
+
+def _asked(cases: DataFrame) -> DataFrame:
+    return cases.select("case_no", trim("question").alias("question")).filter(is_filled("question"))
+
+
+def _log_answers(
+    gate: ReadOnlySql, cases: DataFrame, model_for: Callable[[Row], Model], log_path: str
+) -> DataFrame:
     answers = JsonLog(cases.sparkSession, log_path, ANSWER_SCHEMA)
     answers.start_afresh()
-    asked = cases.withColumn("question", trim("question")).filter(is_filled("question"))
-    asked = asked.select("case_no", "question")
-    is_recorded = isinstance(model, DataFrame)
-    if is_recorded:
-        asked = with_replies(asked, model, or_empty, 1 + MAX_RETRIES)
 
-    def answer(case: Row) -> None:
-        writer = RecordedModel([r.sql for r in case.replies], gate.tables) if is_recorded else model
-        answers.append_line({"case_no": case.case_no, **asdict(ask(gate, writer, case.question))})
+    def answer_and_log(case: Row) -> None:
+        answer = ask(gate, model_for(case), case.question)
+        answers.append_line({"case_no": case.case_no, **asdict(answer)})
 
-    submit_each(asked, answer, workers)
+    submit_each(cases, answer_and_log)
     return answers.read()
 
 
@@ -112,13 +121,11 @@ def answer_question(spark: SparkSession, lake: Lake, *, model: Model | None = No
 
     Without a `model`, the replies recorded in `suite_attempts` stand in for one.
     """
-    answers = ask_all(
-        ReadOnlySql(spark, film_locations(lake)),
-        load(spark, lake, "suite_cases"),
-        model or load(spark, lake, "suite_attempts"),
-        work_folder(spark, "answers"),
-    )
-    return answers.drop("steps")
+    gate = ReadOnlySql(spark, film_locations(lake))
+    cases, log_path = load(spark, lake, "suite_cases"), work_folder(spark, "answers")
+    if model is None:
+        return replay_all(gate, load(spark, lake, "suite_attempts"), cases, log_path).drop("steps")
+    return ask_all(gate, model, cases, log_path).drop("steps")
 
 
 def as_stage_events(answers: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def benchmark(spark: SparkSession, args: argparse.Namespace) -> None:
     gate = _gate(spark, args)
     if args.model:
         cases = take_cases(read_suite(spark, args.suite), args.offset, args.limit)
-        attempts = as_attempts(ask_all(gate, cases, args.model, work_folder(spark, "answers")))
+        attempts = as_attempts(ask_all(gate, args.model, cases, work_folder(spark, "answers")))
     else:
         attempts = load(spark, _locations(args), "suite_attempts")
     grader = Benchmark(spark, gate, args.suite, attempts, args.log, rules=RULES[args.rules])

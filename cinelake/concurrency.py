@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,6 +15,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 # Queries in flight at once. One query alone leaves the cluster idle between its stages.
 WORKERS = 8
 
+Item = TypeVar("Item")
+Product = TypeVar("Product")
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Product], few_items: Iterable[Item]
+) -> list[Product]:
+    """Do `work` on each item in a thread of its own, and give the products in the items' order."""
+    with ThreadPoolExecutor(WORKERS) as pool:
+        futures = [_submit(pool, spark, work, item) for item in few_items]
+    return [future.result() for future in futures]
+
 
 def submit_each(requests: DataFrame, handle: Callable[[Row], None], workers: int = WORKERS) -> None:
     """Call `handle` in a thread for each row of a table of requests, such as SQL texts to run.
@@ -21,7 +34,6 @@ def submit_each(requests: DataFrame, handle: Callable[[Row], None], workers: int
     Executors cannot start queries, so requests are fetched here, as threads become free. The first
     exception ends the feeding; requests already under way finish, and then it is raised.
     """
-    with_job_settings = inheritable_thread_target(requests.sparkSession)
     with ThreadPoolExecutor(workers) as pool:
         running = set()
         for request in requests.toLocalIterator():
@@ -29,11 +41,16 @@ def submit_each(requests: DataFrame, handle: Callable[[Row], None], workers: int
                 finished, running = wait(running, return_when=FIRST_COMPLETED)
                 for future in finished:
                     future.result()
-            running.add(pool.submit(with_job_settings(handle), request))
+            running.add(_submit(pool, requests.sparkSession, handle, request))
         for future in running:
             future.result()
 
 
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, work: Callable, item: object) -> Future:
+    """Each call gets its own copy of the caller's job group, tags and scheduler pool."""
+    return pool.submit(inheritable_thread_target(spark)(work), item)
+
+
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
     """Cancel the jobs that this thread runs inside the block once `seconds` have passed."""

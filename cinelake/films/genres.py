@@ -13,8 +13,8 @@ from cinelake.operators.ranking import highest, leaderboard, winner
 from cinelake.sources.tables import Lake
 from cinelake.sources.workspace import materialize
 
-# A set of chosen genres is held in the bits of one signed 64-bit integer.
-MAX_CHOSEN_GENRES = 63
+# The most genres whose set fits in the bits of one signed 64-bit integer.
+GENRE_BITS = 63
 
 
 def newest_genre_movies(
@@ -88,23 +88,6 @@ def actors_never_in_genre(
     )
 
 
-def _genres_played(films: FilmTables, genres: Sequence[str]) -> DataFrame:
-    """Per `actor_id`, null included, the bit set `played`: bit i stands for `genres[i]`.
-
-    However many genres are chosen, the cast is read and joined once.
-    """
-    if not 0 < len(genres) <= MAX_CHOSEN_GENRES:
-        raise ValueError(f"Choose between 1 and {MAX_CHOSEN_GENRES} genres")
-    bits = sum((F.col("genre") == genre).cast("long") * 2**i for i, genre in enumerate(genres))
-    movies = (
-        films.genre_tags.filter(F.col("genre").isin(*genres))
-        .groupBy("movie_id")
-        .agg(F.bit_or(bits).alias("played"))
-    )
-    cast = skew_join(films.cast, movies, "movie_id")
-    return cast.groupBy("actor_id").agg(F.bit_or("played").alias("played"))
-
-
 def versatile_directors(spark: SparkSession, lake: Lake, *, at_least: int = 3) -> DataFrame:
     """The directors who have worked in at least this many different genres."""
     films = FilmTables(spark, lake)
@@ -123,6 +106,31 @@ def most_versatile_actor(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def _genre_counts(films: FilmTables, links: DataFrame, person: str) -> DataFrame:
-    """`genre_count` for each person whom `links` ties to a tagged movie."""
-    tagged = skew_join(links, films.genre_tags.distinct(), "movie_id")
+    """`genre_count` for each person whom `links` ties to a tagged movie.
+
+    While all genres fit a bit set, no link is repeated for its movie's genres.
+    """
+    tags = films.genre_tags
+    genres = [row.genre for row in tags.select("genre").dropna().distinct().take(GENRE_BITS + 1)]
+    if len(genres) <= GENRE_BITS:
+        played = _genre_bits(tags, genres, links, person)
+        return played.select(person, F.bit_count("played").cast("long").alias("genre_count"))
+    tagged = skew_join(links, tags.distinct(), "movie_id")
     return tagged.groupBy(person).agg(F.count_distinct("genre").alias("genre_count"))
+
+
+def _genres_played(films: FilmTables, genres: Sequence[str]) -> DataFrame:
+    """The bit sets of the actors, the null id included, who appeared in any of these genres."""
+    if not 0 < len(genres) <= GENRE_BITS:
+        raise ValueError(f"Choose between 1 and {GENRE_BITS} genres")
+    tags = films.genre_tags.filter(F.col("genre").isin(*genres))
+    return _genre_bits(tags, genres, films.cast, "actor_id")
+
+
+def _genre_bits(tags: DataFrame, genres: Sequence[str], links: DataFrame, person: str) -> DataFrame:
+    """For each person the bit set `played`, in which bit i stands for `genres[i]`."""
+    bits = [F.when(F.col("genre") == genre, 2**i).otherwise(0) for i, genre in enumerate(genres)]
+    tag_bits = sum(bits, F.lit(0).cast("long"))
+    movies = tags.groupBy("movie_id").agg(F.bit_or(tag_bits).alias("played"))
+    linked = skew_join(links, movies, "movie_id")
+    return linked.groupBy(person).agg(F.bit_or("played").alias("played"))

@@ -15,8 +15,9 @@ from cinelake.sources.csv_files import csv_header, read_csv
 from cinelake.sources.storage import Location
 from cinelake.sources.workspace import materialize
 
-# The columns of a suite file. Only `question` and `gold_sql` must be there, in any order.
+# The columns of a suite file. Only the two texts must be there, in any order.
 SUITE_COLUMNS = {"case_no": "bigint", "id": "string", "question": "string", "gold_sql": "string"}
+TEXTS = ("question", "gold_sql")
 
 # The columns of files that hold the suites of many runs.
 ARCHIVE_SCHEMA = "line_id bigint, run_id bigint, id string, question string, gold_sql string"
@@ -31,7 +32,7 @@ def read_suite(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"The suite file {os.fspath(path)} does not exist")
     header = csv_header(spark, path)
-    if not {"question", "gold_sql"} <= set(header):
+    if not set(TEXTS) <= set(header):
         raise ValueError(f"A suite needs the columns question and gold_sql, but has {header}")
 
     schema = ", ".join(f"`{name}` {SUITE_COLUMNS.get(name, 'string')}" for name in header)
@@ -41,7 +42,7 @@ def read_suite(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
         cases = number_rows(cases.withColumns(place), list(place), "case_no")
     label = F.nullif("id", F.lit("")) if "id" in header else F.lit(None)
     cases = cases.withColumn("id", F.coalesce(label, F.col("case_no").cast("string")))
-    return _tidied(cases.select(*SUITE_COLUMNS))
+    return _trimmed(cases.select(*SUITE_COLUMNS))
 
 
 def take_cases(suite: DataFrame, offset: int = 0, limit: int | None = None) -> DataFrame:
@@ -69,7 +70,8 @@ def prepare_cases(cases: DataFrame) -> DataFrame:
         "id", F.col("position").cast("string")
     )
     every_case = labelled.union(numbered.select(cases.columns))
-    return _tidied(every_case).withColumnRenamed("id", "case_id")
+    every_case = every_case.withColumns({name: unix_line_ends(name) for name in TEXTS})
+    return _trimmed(every_case).withColumnRenamed("id", "case_id")
 
 
 def with_replies(
@@ -88,6 +90,6 @@ def with_replies(
     return joined.withColumn("replies", F.coalesce("replies", F.array()))
 
 
-def _tidied(cases: DataFrame) -> DataFrame:
-    texts = {name: trim(unix_line_ends(or_empty(name))) for name in ("question", "gold_sql")}
+def _trimmed(cases: DataFrame) -> DataFrame:
+    texts = {name: trim(or_empty(name)) for name in TEXTS}
     return cases.withColumns(texts).withColumn("skipped", F.col("question") == "")

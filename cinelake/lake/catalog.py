@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelake.concurrency import side_by_side
 from cinelake.sources.object_store import ObjectStore
 from cinelake.sources.tables import small_frame
 
@@ -32,7 +34,8 @@ def register_tables(
 
     Registering again is harmless. If any table is unreadable this raises and registers none.
     """
-    opened = {name: _open(spark, source, store) for name, source in tables.items()}
+    frames = side_by_side(spark, lambda source: _open(spark, source, store), tables.values())
+    opened = dict(zip(tables, frames))
     for name, table in opened.items():
         table.createOrReplaceTempView("`" + name.replace("`", "``") + "`")
     return opened
@@ -50,15 +53,14 @@ def describe_catalog(
     An unreadable table gives one row with ordinal 0 and the reason, and does not stop the others.
     """
 
-    def describe(name: str) -> Iterator[dict]:
+    def describe(name: str) -> list[dict]:
         try:
             table = register_tables(spark, {name: tables[name]}, store=store)[name]
         except (PySparkException, Py4JJavaError) as failure:
             error = failure_reason(failure)
-            yield {"table_name": name, "ordinal": 0, "readable": False, "error": error}
-            return
-        for ordinal, (column, data_type) in enumerate(table.dtypes, start=1):
-            yield {
+            return [{"table_name": name, "ordinal": 0, "readable": False, "error": error}]
+        return [
+            {
                 "table_name": name,
                 "ordinal": ordinal,
                 "column_name": column,
@@ -66,8 +68,10 @@ def describe_catalog(
                 "readable": True,
                 "note": notes.get((name, column)),
             }
+            for ordinal, (column, data_type) in enumerate(table.dtypes, start=1)
+        ]
 
-    rows = [row for name in tables for row in describe(name)]
+    rows = itertools.chain.from_iterable(side_by_side(spark, describe, tables))
     return small_frame(spark, rows, DESCRIPTION_SCHEMA)
 
 

@@ -7,6 +7,7 @@ import posixpath
 import shutil
 import sys
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -54,13 +55,21 @@ class Folder:
         files, base = self._mount
         return files, posixpath.join(base, rel_path).rstrip("/")
 
-    def entries(self, rel_path: str) -> Iterator[tuple[str, int | None]]:
-        """The direct entries of a sub-folder with their sizes, which are None for folders."""
-        files, path = self._resolve(rel_path)
-        for entry in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-            if entry.type in (fs.FileType.File, fs.FileType.Directory):
-                size = entry.size if entry.is_file else None
-                yield posixpath.join(rel_path, entry.base_name), size
+    def walk(self, rel_path: str, most_folders: int) -> Iterator[tuple[str, int | None]]:
+        """The files below a sub-folder with their sizes, listing at most `most_folders` folders.
+
+        The folders that are left unlisted follow, with None for a size.
+        """
+        waiting = deque([rel_path])
+        while waiting and most_folders:
+            folder, most_folders = waiting.popleft(), most_folders - 1
+            files, path = self._resolve(folder)
+            for entry in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+                if entry.is_file:
+                    yield posixpath.join(folder, entry.base_name), entry.size
+                elif entry.type == fs.FileType.Directory:
+                    waiting.append(posixpath.join(folder, entry.base_name))
+        yield from ((folder, None) for folder in waiting)
 
     def exists(self) -> bool:
         files, path = self._resolve("")

@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 Batches = Iterator[pa.RecordBatch]
 
+WALK_REACH = 32
+
 
 def sync_lake(
     spark: SparkSession,
@@ -82,10 +84,10 @@ def audit_mirror(
     return materialize(_spread(files).mapInArrow(compare, "rel_path string, identical boolean"))
 
 
-def list_files(spark: SparkSession, *roots: Folder) -> DataFrame:
+def list_files(spark: SparkSession, *roots: Folder, reach: int = WALK_REACH) -> DataFrame:
     """Every file below the folders: `root` (its index), `rel_path` and `size_bytes`.
 
-    The trees are walked one depth at a time, with each depth's folders spread over the cluster.
+    A task walks up to `reach` folders of a tree, and those beyond are dealt out in the next pass.
     Spark's own listing would gather all names in one process, and skip empty and hidden files.
     """
     schema = "root int, rel_path string, size_bytes bigint"
@@ -93,7 +95,7 @@ def list_files(spark: SparkSession, *roots: Folder) -> DataFrame:
     def list_folders(batches: Batches) -> Batches:
         for batch in batches:
             for folder in batch.to_pylist():
-                entries = roots[folder["root"]].entries(folder["rel_path"])
+                entries = roots[folder["root"]].walk(folder["rel_path"], reach)
                 rows = [folder | {"rel_path": path, "size_bytes": size} for path, size in entries]
                 yield pa.RecordBatch.from_pylist(rows, batch.schema)
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.concurrency import side_by_side
 from cinelake.lake.catalog import register_tables
 from cinelake.lake.listing import PARQUET_SUFFIX
 from cinelake.operators.ranking import highest
@@ -49,7 +50,8 @@ def verify_lake(
 ) -> LakeCheck:
     """Discover a folder's tables, register them by name, count their rows and log samples."""
     tables = register_tables(spark, discover_tables(spark, folder))
-    samples = {name: table.take(sample_rows) for name, table in tables.items()}
+    heads = side_by_side(spark, lambda table: table.take(sample_rows), tables.values())
+    samples = dict(zip(tables, heads))
     for name, rows in samples.items():
         _show(f"Sample of {name}", rows)
 

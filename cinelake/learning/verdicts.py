@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +17,12 @@ from cinelake.learning.features import (
     words,
 )
 from cinelake.sources.tables import Lake, load
+from cinelake.sources.workspace import materialize
 
 FEATURES = 2**15
 RIDGE_PENALTY = 0.001
 MAX_STEPS = 20
 
-# A name with its qualifier, or any other single visible character but the semicolon.
-SQL_TOKEN = r"[\w.]+|[^\s;]"
-
 
 class VerdictModel:
     """Logistic regression on the words of a `question` and the shape of its `pred_sql`."""
@@ -37,11 +34,12 @@ class VerdictModel:
         self._regression = None
         if len(labels) == 2:
             label = F.col("is_correct").cast("double").alias("label")
-            examples = graded.groupBy("question", "pred_sql", label).count()
+            weighted = graded.groupBy("question", "pred_sql", label).count()
+            examples = materialize(_featurize(weighted).select("features", "label", "count"))
             regression = LogisticRegression(
                 weightCol="count", regParam=RIDGE_PENALTY, standardization=False, maxIter=MAX_STEPS
             )
-            self._regression = fit_and_store(regression, _featurize(examples))
+            self._regression = fit_and_store(regression, examples)
 
     def predict(self, candidates: DataFrame) -> DataFrame:
         """Add each candidate's `probability` of being correct."""
@@ -53,12 +51,10 @@ class VerdictModel:
 
 
 def _featurize(candidates: DataFrame) -> DataFrame:
-    """SQL tokens, their pairs and their whole sequence, in upper case to part them from words."""
-    shape = F.upper(mask_literals(or_empty("pred_sql")))
-    tokenized = candidates.withColumn("_sql", F.regexp_extract_all(shape, F.lit(SQL_TOKEN), 0))
-    paired = NGram(n=2, inputCol="_sql", outputCol="_pairs").transform(tokenized)
-    tokens = F.concat("_sql", "_pairs", F.array(F.array_join("_sql", " ")), words("question"))
-    return with_features(paired, tokens, FEATURES)
+    """The SQL's tokens and their whole sequence, in upper case to part them from the words."""
+    shape = F.regexp_replace(F.upper(mask_literals(or_empty("pred_sql"))), r"[\s;]+", " ")
+    tokens = F.concat(F.split("_shape", " "), F.array("_shape"), words("question"))
+    return with_features(candidates.withColumn("_shape", F.trim(shape)), tokens, FEATURES)
 
 
 def predict_candidate_correct(spark: SparkSession, lake: Lake) -> DataFrame:

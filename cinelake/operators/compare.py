@@ -8,7 +8,8 @@ decimals and text never equal one another. Two empty results match whatever thei
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,23 +25,33 @@ WIDEST_TYPES = (
 )
 
 
-def compare_results(gold: DataFrame, candidates: Mapping[str, DataFrame]) -> DataFrame:
+class Counted(NamedTuple):
+    """A result in compressed form: each row stands for as many copies as its last column says."""
+
+    rows: DataFrame
+
+
+Result = DataFrame | Counted
+
+
+def compare_results(gold: Result, candidates: Mapping[str, Result]) -> DataFrame:
     """One row for each named candidate: `only_pred`, `only_gold` and `is_match`.
 
     `only_pred` counts the rows that the candidate has in excess of the gold result, and
     `only_gold` those that it lacks. All sides are tallied in one aggregation, so the gold result
     is computed and shuffled once however many candidates there are.
     """
-    gold = _comparable(gold)
-    layout = [field.dataType for field in gold.schema]
-    sides = [gold, *map(_comparable, candidates.values())]
+    sides = [_comparable(result) for result in (gold, *candidates.values())]
+    layout = sides[0].schema[:-1]
     rows = functools.reduce(
         DataFrame.union,
         [_in_layout(side, layout).withColumn("side", F.lit(i)) for i, side in enumerate(sides)],
     )
-    tally = rows.groupBy("fits", *gold.columns).agg(
-        *[F.count_if(F.col("side") == i).alias(f"times_{i}") for i in range(len(sides))]
-    )
+    times = [
+        F.sum(F.when(F.col("side") == i, F.col("copies")).otherwise(0)).alias(f"times_{i}")
+        for i in range(len(sides))
+    ]
+    tally = rows.groupBy("fits", *layout.names).agg(*times)
 
     def excess(side: int, other: int) -> Column:
         surplus = F.greatest(F.col(f"times_{side}") - F.col(f"times_{other}"), F.lit(0))
@@ -71,10 +82,14 @@ def by_position(result: DataFrame) -> DataFrame:
     return result.toDF(*[f"c{i}" for i in range(len(result.columns))])
 
 
-def _comparable(result: DataFrame) -> DataFrame:
-    renamed = by_position(result)
+def _comparable(result: Result) -> DataFrame:
+    """The result's columns in their widest types, followed by the number of `copies`."""
+    counted = result.rows if isinstance(result, Counted) else result.select("*", F.lit(1))
+    renamed = by_position(counted)
+    *fields, copies = renamed.schema
     return renamed.select(
-        [_widen(F.col(field.name), field.dataType).alias(field.name) for field in renamed.schema]
+        *[_widen(F.col(field.name), field.dataType).alias(field.name) for field in fields],
+        F.col(copies.name).cast("long").alias("copies"),
     )
 
 
@@ -105,21 +120,20 @@ def _parts(value: Column, **parts: Column) -> Column:
     return F.when(value.isNotNull(), F.struct(*[part.alias(name) for name, part in parts.items()]))
 
 
-def _in_layout(result: DataFrame, layout: Sequence[T.DataType]) -> DataFrame:
+def _in_layout(result: DataFrame, layout: T.StructType) -> DataFrame:
     """Put rows into the gold result's column types.
 
     A row that cannot take them can match nothing. It is blanked and marked, so that such rows
     are merely counted instead of shuffled.
     """
-    fits = F.lit(len(result.columns) == len(layout))
-    usable = {}
-    for field, wanted in zip(result.schema, layout):
-        if field.dataType.simpleString() == wanted.simpleString():
-            usable[field.name] = F.col(field.name)
-        else:
+    own_types = dict(result.dtypes[:-1])
+    fits, cells = F.lit(len(own_types) == len(layout)), {}
+    for field in layout:
+        if own_types.get(field.name) == field.dataType.simpleString():
+            cells[field.name] = F.col(field.name)
+            continue
+        cells[field.name] = F.lit(None).cast(field.dataType)
+        if field.name in own_types:
             fits &= F.col(field.name).isNull()
-    cells = [
-        F.when(fits, usable.get(f"c{i}", F.lit(None).cast(wanted))).alias(f"c{i}")
-        for i, wanted in enumerate(layout)
-    ]
-    return result.select(fits.alias("fits"), *cells)
+    kept = [F.when(fits, cell).alias(name) for name, cell in cells.items()]
+    return result.select(fits.alias("fits"), *kept, "copies")

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.concurrency import side_by_side
 from cinelake.operators import graph_tasks
 from cinelake.operators.joins import having_match, skew_join
 from cinelake.sources.workspace import materialize, materialize_counted
@@ -87,8 +88,11 @@ def distances(
     while width:
         entered = materialize(having_match(links, frontier, "member").select("group").distinct())
         neighbours = skew_join(links, entered, "group", "left_semi").select("member").distinct()
-        frontier, width = materialize_counted(neighbours.join(frontier, "member", "left_anti"))
-        links, unexplored = materialize_counted(skew_join(links, entered, "group", "left_anti"))
+        newcomers = neighbours.join(frontier, "member", "left_anti")
+        unspent = skew_join(links, entered, "group", "left_anti")
+        (frontier, width), (links, unexplored) = side_by_side(
+            links.sparkSession, materialize_counted, [newcomers, unspent]
+        )
         distance += 1
         reached = reached.union(frontier.withColumn("distance", F.lit(distance)))
         if width and unexplored <= tail_links:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.plans.size import fits_broadcast, shuffle_partitions
+from cinelake.sources.workspace import materialize
 
 SALTED_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 SALTS_PER_PARTITION = 4
@@ -96,9 +97,12 @@ def lookup_join(
         raise ValueError(f"A lookup is an inner or a left_semi join, not {how}")
     if fits_broadcast(table):
         return table.join(wanted, key, how)
+    if how == "inner":
+        # It is needed twice, and once stored its true size decides whether it is broadcast.
+        wanted = materialize(wanted)
     distinct_ids = wanted.select(key).dropna().distinct()
-    ids = [row[key] for row in distinct_ids.limit(max_ids + 1).collect()]
+    ids = [row[key] for row in distinct_ids.take(max_ids + 1)]
     if len(ids) > max_ids:
         return skew_join(table, wanted if how == "inner" else distinct_ids, key, how)
     found = table.filter(f"`{key}` IN ({', '.join(f'{one:d}' for one in ids)})" if ids else "false")
-    return found.join(wanted, key) if how == "inner" else found
+    return skew_join(found, wanted, key) if how == "inner" else found

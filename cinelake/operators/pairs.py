@@ -75,18 +75,14 @@ def labels_met_in_group(one: Members, other: Members, crowd: int = CROWD) -> Dat
     Both kinds are reduced to `(group, label)` and intersected, which pairs neither the members of
     a group nor the bearers of a label. A placeholder member with very many labels would repeat its
     links for each of them, so it is paired by label first and checked for a shared group after.
+    Pass the smaller kind as `one`: its labels thin out the other before that meets its links.
     """
-    common = one.labels.select("label").dropna().distinct().join(
-        other.labels.select("label").distinct(), "label"
-    )
-    common = materialize(common)
-    one, other = (
-        Members(materialize(having_match(side.labels, common, "label").distinct()), side.links)
-        for side in (one, other)
-    )
+    one = one._replace(labels=materialize(one.labels.dropna().distinct()))
+    shared_labels = having_match(other.labels.dropna(), one.labels, "label")
+    other = other._replace(labels=materialize(shared_labels.distinct()))
     presence, by_placeholder = [], []
     for side, opposite in ((one, other), (other, one)):
-        labels = side.labels.dropna()
+        labels = side.labels
         placeholders = _counts_above(labels, "member", crowd)
         if not placeholders.isEmpty():
             crowded = Members(having_match(labels, placeholders, "member"), side.links)

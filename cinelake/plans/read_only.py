@@ -19,6 +19,12 @@ from cinelake.sources.object_store import ObjectStore
 
 ROW_CAP = 100
 
+SESSION_SETTINGS = {
+    "spark.sql.runSQLOnFiles": "false",
+    # Lets a small result be cached in one partition rather than in every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 SELECT = re.compile("select", re.IGNORECASE | re.ASCII)
 
 # The plan nodes by which a SELECT could act on the world: TRANSFORM ... USING starts a program,
@@ -65,7 +71,7 @@ class ReadOnlySql:
         store: ObjectStore | None = None,
         timeout_seconds: float | None = None,
     ):
-        self.session = side_session(spark, {"spark.sql.runSQLOnFiles": "false"})
+        self.session = side_session(spark, SESSION_SETTINGS)
         self.tables = register_tables(self.session, tables, store=store)
         self.timeout_seconds = timeout_seconds
 

@@ -19,7 +19,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.spark = spark
         self.path = os.fspath(path)
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._handle.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -54,3 +54,6 @@ class Location:
             stream.close()
         if not self._files.rename(draft._handle, target._handle):
             raise OSError(f"Could not publish {target.path}")
+
+    def delete_file(self) -> None:
+        self._files.delete(self._handle, False)

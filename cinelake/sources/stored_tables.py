@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import posixpath
+import time
+from collections import deque
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,9 @@ from cinelake.sources.versions import Versions
 # Files below this size are folded into the next upsert, so that they never pile up.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
+# How long a superseded file stays for the readers of an older version.
+GRACE_SECONDS = 6 * 3600
+
 
 class SnapshotTable:
     """A table that each run replaces. Every version is an ordinary Parquet folder."""
@@ -60,6 +65,7 @@ class KeyedTable:
         keys: Sequence[str],
         latest_by: Sequence[str] = (),
         small_file_bytes: int = SMALL_FILE_BYTES,
+        grace_seconds: float = GRACE_SECONDS,
     ):
         self.spark = spark
         self.path = os.fspath(path)
@@ -67,7 +73,10 @@ class KeyedTable:
         self.keys = list(keys)
         self.latest_by = list(latest_by)
         self.small_file_bytes = small_file_bytes
+        self.grace_seconds = grace_seconds
         self._versions = Versions(spark, path)
+        self._own_files: set[str] = set()
+        self._superseded: deque[tuple[float, str]] = deque()
 
     def files(self) -> dict[str, int]:
         """Relative paths and sizes of the files that make up the table now."""
@@ -94,6 +103,7 @@ class KeyedTable:
             self._versions.publish({"files": kept | self._write(merged.select(columns))})
         finally:
             incoming.unpersist()
+        self._retire(files.keys() - kept.keys())
 
     def _files_to_keep(self, files: dict[str, int], incoming: DataFrame) -> dict[str, int]:
         large = {file: size for file, size in files.items() if size >= self.small_file_bytes}
@@ -117,5 +127,16 @@ class KeyedTable:
         name = self._versions.new_folder_name()
         folder = Location(self.spark, join_path(self.path, name))
         frame.write.parquet(folder.path)
-        written = folder.entries().items()
-        return {f"{name}/{file}": size for file, size in written if file.endswith(".parquet")}
+        entries = folder.entries().items()
+        written = {f"{name}/{file}": size for file, size in entries if file.endswith(".parquet")}
+        self._own_files.update(written)
+        return written
+
+    def _retire(self, files: set[str]) -> None:
+        """Delete superseded files after the grace period, but only those that this object wrote."""
+        now = time.monotonic()
+        self._superseded.extend((now, file) for file in files & self._own_files)
+        self._own_files -= files
+        while self._superseded and now - self._superseded[0][0] >= self.grace_seconds:
+            _, file = self._superseded.popleft()
+            Location(self.spark, join_path(self.path, file)).delete_file()

@@ -7,17 +7,15 @@ version are never disturbed. An output has one writer at a time.
 
 from __future__ import annotations
 
+import bisect
 import json
 import os
-import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 from cinelake.sources.storage import Location
 
-RECORD_NAME = re.compile(r"(\d+)\.json")
-
 
 class Versions:
     """The history of the output at `path`."""
@@ -26,17 +24,30 @@ class Versions:
         self._records = Location(spark, path) / "_versions"
 
     def number(self) -> int:
-        """The number of the current version; 0 before the first."""
-        names = map(RECORD_NAME.fullmatch, self._records.entries())
-        return max((int(name[1]) for name in names if name), default=0)
+        """The number of the current version; 0 before the first.
+
+        Versions have no gaps, so a search finds the last without listing a stream's long history.
+        """
+
+        def is_unused(number: int) -> bool:
+            return not (self._records / _record_name(number)).exists()
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        return bisect.bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
 
     def current(self) -> dict | None:
         number = self.number()
-        return json.loads((self._records / f"{number:08}.json").read_text()) if number else None
+        return json.loads((self._records / _record_name(number)).read_text()) if number else None
 
     def new_folder_name(self) -> str:
         """A name for the next version's data that no earlier, stopped try can have used."""
         return f"v{self.number() + 1:08}-{uuid.uuid4().hex[:8]}"
 
     def publish(self, record: dict) -> None:
-        self._records.add_text_file(f"{self.number() + 1:08}.json", json.dumps(record))
+        self._records.add_text_file(_record_name(self.number() + 1), json.dumps(record))
+
+
+def _record_name(number: int) -> str:
+    return f"{number:08}.json"

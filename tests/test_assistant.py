@@ -2,7 +2,13 @@
 
 import pytest
 
-from cinelake.assistant.answering import answer_question, as_attempts, as_stage_events, ask, ask_all
+from cinelake.assistant.answering import (
+    answer_question,
+    as_attempts,
+    as_stage_events,
+    ask,
+    replay_all,
+)
 from cinelake.assistant.models import PromptedModel
 from cinelake.plans.read_only import ReadOnlySql
 from cinelake.sources.tables import film_locations, load
@@ -67,7 +73,7 @@ def test_recorded_replies_stand_in_for_a_model(spark, film_lake):
 
 def test_answers_feed_the_trace_reports_and_the_benchmark(spark, gate, film_lake, tmp_path):
     cases, attempts = (load(spark, film_lake, name) for name in ("suite_cases", "suite_attempts"))
-    answers = ask_all(gate, cases, attempts, tmp_path)
+    answers = replay_all(gate, attempts, cases, tmp_path)
     traces = {"stage_events": as_stage_events(answers)}
     assert rows_of(retry_stats(spark, traces)) == [(0, 1, 0), (1, 1, 1)]
     assert rows_of(plan_table_usage(spark, traces)) == [("movies", 2, True)]

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from cinelake.operators.compare import compare_results, same_rows
+from cinelake.operators.compare import Counted, compare_results, same_rows
 from tests.support import frame, rows_of
 
 SAME = [
@@ -70,3 +70,9 @@ def test_differences_are_counted_as_multisets(spark):
         (kind, (tally(rows) - tally(gold)).total(), (tally(gold) - tally(rows)).total(), False)
         for kind, rows in candidates.items()
     )
+
+
+def test_a_counted_result_stands_for_its_copies(spark):
+    gold = spark.sql("VALUES ('a'), ('a'), ('b')")
+    counted = Counted(spark.sql("VALUES ('a', 2L), ('c', 5000000000L)"))
+    assert rows_of(compare_results(gold, {"huge": counted})) == [("huge", 5_000_000_000, 1, False)]

@@ -146,3 +146,14 @@ def test_lake_may_map_names_to_paths_and_frames(spark, small_lake):
     assert rows_of(ratings.best_genre(spark, mapped)) == rows_of(
         ratings.best_genre(spark, small_lake)
     )
+
+
+@pytest.mark.parametrize("genre_count", [0, genres.GENRE_BITS, genres.GENRE_BITS + 1])
+def test_genres_are_counted_whether_or_not_they_fit_a_bit_set(spark, tmp_path, genre_count):
+    lake = write_lake(
+        tmp_path,
+        actors=[(1, "A", "B", "F")],
+        cast_roles=[(1, 0, ""), (1, 1, "")],
+        movies_genres=[(0, None), *[(i % 2, f"Genre {i}") for i in range(genre_count)] * 2],
+    )
+    assert rows_of(genres.most_versatile_actor(spark, lake)) == [(1, "A", "B", genre_count)]

@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cinelake.lake.catalog import describe_catalog, register_tables, schema_text
-from cinelake.lake.sync import audit_mirror, sync_lake
+from cinelake.lake.file_tasks import Folder
+from cinelake.lake.sync import audit_mirror, list_files, sync_lake
 from cinelake.lake.verify import verify_lake
 from cinelake.sources.object_store import ObjectStore
 from cinelake.sources.tables import SCHEMAS, film_locations
@@ -59,6 +60,12 @@ def test_a_sync_goes_by_size_and_deletes_nothing(spark, source, tmp_path):
     assert rows_of(damaged) == [("movies/part-0.parquet", False)]
 
 
+@pytest.mark.parametrize("reach", [1, 2])
+def test_a_listing_hands_on_the_folders_beyond_one_tasks_reach(spark, source, reach):
+    listed = list_files(spark, Folder.at(source / "silver"), reach=reach)
+    assert sorted(listed.collect()) == sorted((0, name, len(data)) for name, data in LAYER.items())
+
+
 def test_a_sync_from_a_missing_layer_fails(spark, source, tmp_path):
     with pytest.raises(FileNotFoundError, match="gold"):
         sync_lake(spark, source, tmp_path / "mirror", layer="gold")

@@ -8,6 +8,7 @@ from cinelake.films import derived
 from cinelake.sources import workspace
 from cinelake.sources.json_log import JsonLog
 from cinelake.sources.stored_tables import KeyedTable, SnapshotTable
+from cinelake.sources.versions import Versions
 from tests.support import frame, plan_of, rows_of
 
 SCHEMA = "key bigint, version int, value string"
@@ -79,3 +80,23 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_table_deletes_only_the_superseded_files_that_it_wrote_itself(spark, tmp_path):
+    earlier_run = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
+    earlier_run.upsert(frame(spark, SCHEMA, [(1, 1, "a")]))
+    inherited = set(earlier_run.files())
+
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], grace_seconds=0)
+    for version in (2, 3):
+        table.upsert(frame(spark, SCHEMA, [(1, version, "a")]))
+    on_disk = {str(file.relative_to(tmp_path)) for file in tmp_path.glob("v*/*.parquet")}
+    assert on_disk == inherited | set(table.files())
+
+
+def test_the_current_version_is_found_at_any_length_of_history(spark, tmp_path):
+    versions = Versions(spark, tmp_path)
+    assert versions.current() is None
+    for number in range(1, 20):
+        versions.publish({"number": number})
+        assert versions.current() == {"number": versions.number()} == {"number": number}
