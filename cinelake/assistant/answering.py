@@ -15,10 +15,13 @@ from cinelake.functions.text import is_filled, or_empty, trim
 from cinelake.grading.benchmark import MAX_RETRIES
 from cinelake.grading.suite import with_replies
 from cinelake.lake.catalog import schema_text
+from cinelake.learning.sql_templates import SqlTemplates
+from cinelake.operators.ranking import highest, with_places
 from cinelake.plans.read_only import Outcome, ReadOnlySql
 from cinelake.sources.json_log import JsonLog
 from cinelake.sources.tables import Lake, film_locations, load
-from cinelake.sources.workspace import work_folder
+from cinelake.sources.workspace import materialize, work_folder
+from cinelake.traces.questions import approx_frequent_questions
 from cinelake.traces.stages import ANSWER, EXECUTION, PLAN, QUESTION, REPLY
 
 ANSWER_SCHEMA = (
@@ -128,6 +131,28 @@ def answer_question(spark: SparkSession, lake: Lake, *, model: Model | None = No
     return ask_all(gate, model, cases, log_path).drop("steps")
 
 
+def answer_frequent_questions(
+    spark: SparkSession, lake: Lake, *, share: float = 0.005
+) -> DataFrame:
+    """Ready answers to the questions that users ask most, without calling a language model.
+
+    The SQL comes from the templates learned from the benchmark log. A question of an unknown
+    wording gets the status "error".
+    """
+    frequent = approx_frequent_questions(spark, lake, share=share, error=share / 5)
+    cases = with_places(frequent, highest("times_asked", "question"))
+    templates = SqlTemplates(load(spark, lake, "run_log"))
+    cases = materialize(templates.suggest(cases.withColumnRenamed("place", "case_no")))
+    attempts = cases.select(
+        F.col("case_no").alias("attempt_id"), "case_no", F.col("suggested_sql").alias("reply")
+    )
+    gate = ReadOnlySql(spark, film_locations(lake))
+    answers = replay_all(gate, attempts.dropna(), cases, work_folder(spark, "answers"))
+    return answers.join(cases.select("case_no", "times_asked"), "case_no").select(
+        "question", "times_asked", "sql_text", "status", "answer"
+    )
+
+
 def as_stage_events(answers: DataFrame) -> DataFrame:
     """The steps of a log of answers as `stage_events`, for the reports in `cinelake.traces`."""
     return answers.select("case_no", F.posexplode("steps").alias("step_no", "step")).select(

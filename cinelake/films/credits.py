@@ -57,6 +57,22 @@ def leading_genre_directors(
     return leaderboard(directors, highest("movie_count", *names.columns), length)
 
 
+def busiest_recent_directors(
+    spark: SparkSession, lake: Lake, *, years: int = 10, length: int = 10
+) -> DataFrame:
+    """The directors with the most different movies in the last `years` years of the catalog."""
+    films = FilmTables(spark, lake)
+    recent = films.movies.filter(F.col("year") > films.movies.agg(F.max("year")).scalar() - years)
+    directing = having_match(films.directing, recent, "movie_id")
+    return _most_movies(films.directors, directing, "director_id", length)
+
+
+def actors_in_most_movies(spark: SparkSession, lake: Lake, *, length: int = 5) -> DataFrame:
+    """The actors who were in the most different movies, however many roles they had in each."""
+    films = FilmTables(spark, lake)
+    return _most_movies(films.actors, films.cast.dropna(), "actor_id", length)
+
+
 def busiest_actors(spark: SparkSession, lake: Lake, *, length: int = 10) -> DataFrame:
     """The actors with the most roles. An empty role counts and a null one does not."""
     films = FilmTables(spark, lake)
@@ -73,6 +89,12 @@ def self_role_actor_names(spark: SparkSession, lake: Lake, *, role: str = "Himse
     return actors.select(*NAME).distinct()
 
 
+def _most_movies(people: DataFrame, links: DataFrame, key: str, length: int) -> DataFrame:
+    per_id = links.groupBy(key).agg(F.count_distinct("movie_id").alias("movie_count"))
+    named = skew_join(people.select(key, *NAME), per_id, key).distinct()
+    return leaderboard(named, highest("movie_count", key, *NAME), length)
+
+
 def _cast_sizes(films: FilmTables) -> DataFrame:
     titles = films.movies.select("movie_id", "name")
     return _tally(titles, films.cast, F.count("actor_id"), "cast_size")

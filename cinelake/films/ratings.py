@@ -26,6 +26,16 @@ def worst_rated_movies(spark: SparkSession, lake: Lake, *, length: int = 5) -> D
     return leaderboard(movies, lowest("rank", "id", "name"), length)
 
 
+def best_rated_in_genre(
+    spark: SparkSession, lake: Lake, *, genre: str = "Action", length: int = 10
+) -> DataFrame:
+    """The best-rated movies of one genre. Copies of a row or of a tag take no extra place."""
+    films = FilmTables(spark, lake)
+    rated = _rated(films.movies).select("movie_id", "name", "rank")
+    movies = having_match(rated, films.tagged(genre), "movie_id").distinct()
+    return leaderboard(movies, highest("rank", "movie_id", "name"), length)
+
+
 def movies_above_baseline_year(
     spark: SparkSession, lake: Lake, *, year: int = 2000, baseline_year: int = 1995
 ) -> DataFrame:

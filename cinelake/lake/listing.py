@@ -53,6 +53,22 @@ def lake_sync_plan(spark: SparkSession, lake: Lake, *, layer: str = CLEANED_LAYE
     return plan_sync(_sightings(load(spark, lake, "lake_objects"), layer))
 
 
+def sync_backlog(spark: SparkSession, lake: Lake, *, layer: str = CLEANED_LAYER) -> DataFrame:
+    """For each table of the layer, its files and bytes and how many a sync has still to copy."""
+    is_due, size = F.col("action").isin(*COPY_ACTIONS), F.col("source_bytes")
+    return (
+        lake_sync_plan(spark, lake, layer=layer)
+        .filter(size.isNotNull())
+        .groupBy(table_name(F.col("rel_path")).alias("table_name"))
+        .agg(
+            F.count("*").alias("files"),
+            F.sum(size).alias("bytes"),
+            F.count_if(is_due).alias("files_due"),
+            F.sum(F.when(is_due, size).otherwise(0)).alias("bytes_due"),
+        )
+    )
+
+
 def plan_sync(sightings: DataFrame) -> DataFrame:
     """Decide each file's `action` from rows of `rel_path, in_source, size_bytes, listed_at`.
 

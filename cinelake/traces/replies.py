@@ -9,6 +9,14 @@ from cinelake.functions.sql_text import extract_select, has_error_marker, is_sel
 from cinelake.sources.tables import Lake
 from cinelake.traces.stages import EXECUTION, REPLY, stage_events
 
+# The error markers that name a cause, the more specific ones first.
+ERROR_CAUSES = {
+    "unknown_table": "Table or view not found",
+    "unknown_column": "cannot resolve",
+    "syntax": "ParseException",
+    "analysis": "AnalysisException",
+}
+
 
 def reply_strip_fences(spark: SparkSession, lake: Lake) -> DataFrame:
     """Each reply without its code fences, and whether the read-only gate would admit it."""
@@ -42,6 +50,24 @@ def retry_stats(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
+def daily_error_causes(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Each day's failed executions, and the questions that they hit, by cause."""
+    message = F.col("message")
+    named = [F.when(message.contains(marker), cause) for cause, marker in ERROR_CAUSES.items()]
+    return (
+        stage_events(spark, lake, EXECUTION)
+        .filter(has_error_marker(message))
+        .groupBy(
+            F.col("ended_at").cast("date").alias("day"),
+            F.coalesce(*named, F.lit("other")).alias("cause"),
+            "trace_id",
+        )
+        .agg(F.count_distinct("event_id").alias("failures"))
+        .groupBy("day", "cause")
+        .agg(F.sum("failures").alias("failures"), F.count("*").alias("traces"))
+    )
+
+
 def _replies(spark: SparkSession, lake: Lake) -> DataFrame:
     return stage_events(spark, lake, REPLY).select("event_id", "message").distinct()
 

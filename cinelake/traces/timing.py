@@ -44,6 +44,20 @@ def approx_stage_latency(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
+def trace_funnel(spark: SparkSession, lake: Lake) -> DataFrame:
+    """For each stage, how many traces finished it and how many of those got no further."""
+    highest_stage = F.coalesce(*[F.when(_end(stage).isNotNull(), stage) for stage in STAGES[::-1]])
+    steps = [
+        F.struct(
+            F.lit(stage).alias("stage_no"),
+            F.count(_end(stage)).alias("traces"),
+            F.count_if(highest_stage == stage).alias("ended_here"),
+        )
+        for stage in STAGES
+    ]
+    return _stage_ends(spark, lake).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+
+
 def _stage_ends(spark: SparkSession, lake: Lake) -> DataFrame:
     """One row per trace with the end of each stage, which takes one shuffle and no window."""
     ends = [

@@ -27,6 +27,7 @@ SPARK_TYPE_OF_DUCKDB_TYPE = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
     "BOOLEAN": "boolean",
+    "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
 }
 

@@ -3,6 +3,7 @@
 import pytest
 
 from cinelake.assistant.answering import (
+    answer_frequent_questions,
     answer_question,
     as_attempts,
     as_stage_events,
@@ -14,7 +15,7 @@ from cinelake.plans.read_only import ReadOnlySql
 from cinelake.sources.tables import film_locations, load
 from cinelake.traces.query_plans import plan_table_usage
 from cinelake.traces.replies import retry_stats
-from tests.support import rows_of, write_lake
+from tests.support import rows_of, run_sql, write_lake
 
 COUNT = "SELECT count(*) AS movies FROM movies"
 ATTEMPTS = [(2, 1, COUNT), (1, 1, "DROP VIEW movies"), (3, 4, "SELECT id FROM movies ORDER BY id")]
@@ -79,3 +80,14 @@ def test_answers_feed_the_trace_reports_and_the_benchmark(spark, gate, film_lake
     assert rows_of(plan_table_usage(spark, traces)) == [("movies", 2, True)]
     replies = [row[1:] for row in sorted(as_attempts(answers).collect())]
     assert replies == [attempt[1:] for attempt in sorted(ATTEMPTS)]
+
+
+def test_frequent_questions_are_answered_from_learned_templates(spark, lake):
+    answers = answer_frequent_questions(spark, lake).collect()
+    answered = [row for row in answers if row.status != "error"]
+    assert len(answered) > 0.7 * len(answers)
+    for row in answered:
+        _, expected = run_sql(lake, row.sql_text.replace("\\'", "''"))
+        assert (row.status == "ok") == bool(expected)
+        if len(expected) == 1:
+            assert f"= {expected[0][0]!r}" in row.answer

@@ -8,8 +8,10 @@ from tests.support import assert_matches_sql, rows_of, run_sql, write_lake
 
 JOBS = [
     audit.link_integrity_audit,
+    credits.actors_in_most_movies,
     credits.busiest_actors,
     credits.busiest_directors,
+    credits.busiest_recent_directors,
     credits.large_cast_movies,
     credits.largest_cast,
     credits.leading_genre_directors,
@@ -39,6 +41,7 @@ JOBS = [
     network.directors_in_own_cast,
     ratings.best_director,
     ratings.best_genre,
+    ratings.best_rated_in_genre,
     ratings.best_rated_movies,
     ratings.best_years,
     ratings.directors_without_low_ratings,

@@ -63,7 +63,8 @@ def test_a_sync_goes_by_size_and_deletes_nothing(spark, source, tmp_path):
 @pytest.mark.parametrize("reach", [1, 2])
 def test_a_listing_hands_on_the_folders_beyond_one_tasks_reach(spark, source, reach):
     listed = list_files(spark, Folder.at(source / "silver"), reach=reach)
-    assert sorted(listed.collect()) == sorted((0, name, len(data)) for name, data in LAYER.items())
+    on_disk = read_files(source / "silver").items()
+    assert sorted(listed.collect()) == sorted((0, name, len(data)) for name, data in on_disk)
 
 
 def test_a_sync_from_a_missing_layer_fails(spark, source, tmp_path):

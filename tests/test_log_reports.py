@@ -19,8 +19,10 @@ JOBS = [
     history.verdict_regressions,
     listing.lake_manifest,
     listing.lake_sync_plan,
+    listing.sync_backlog,
     query_plans.plan_table_usage,
     questions.question_trace_records,
+    replies.daily_error_causes,
     replies.execution_error_flags,
     replies.reply_extract_select,
     replies.reply_strip_fences,
@@ -31,6 +33,7 @@ JOBS = [
     scores.latency_summary,
     scores.self_correction_rate,
     timing.stage_durations,
+    timing.trace_funnel,
 ]
 
 

@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 
 from cinelake.grading.suite import load_suite_archive, read_suite
+from cinelake.grading.suite_health import suite_health
 from cinelake.sources.csv_files import read_csv, write_csv
 from cinelake.sources.tables import load
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, write_lake
 
 
 def test_any_text_survives_the_csv_files(spark, tmp_path):
@@ -58,3 +59,20 @@ def test_a_suite_without_gold_sql_is_rejected(spark, tmp_path):
     (tmp_path / "suite.csv").write_text("id,question\n1,Why?\n")
     with pytest.raises(ValueError, match="gold_sql"):
         read_suite(spark, tmp_path / "suite.csv")
+
+
+def test_each_unsound_case_is_named(spark, tmp_path):
+    problems = [
+        ("Sound?", "SELECT 'limit', id FROM movies", None),
+        ("Ordered?", "SELECT id FROM movies ORDER BY id LIMIT 1", None),
+        (" ", "SELECT 1", "blank_question"),
+        ("Missing?", None, "no_gold"),
+        ("Ungrouped?", "SELECT name, count(*) FROM movies GROUP BY id", "gold_fails"),
+        ("Nothing?", "SELECT * FROM actors", "empty_result"),
+        ("Any one?", "SELECT id FROM movies LIMIT 1", "unordered_limit"),
+    ]
+    cases = [(no, None, *case[:2]) for no, case in enumerate(problems)]
+    lake = write_lake(tmp_path, movies=[(1,), (2,)], suite_cases=cases)
+    found = sorted(suite_health(spark, lake).collect())
+    assert [row.problem for row in found] == [case[2] for case in problems]
+    assert [row.gold_rows for row in found] == [2, 1, 1, None, None, 0, 1]
