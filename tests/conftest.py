@@ -1,12 +1,15 @@
+import itertools
 import logging
 import os
+import random
 from pathlib import Path
 
 import pytest
 
 from cinelake.session import build_session, side_session
+from cinelake.sources.tables import SCHEMAS
 from tests.messy_data import messy_tables
-from tests.support import write_lake
+from tests.support import read_table, write_lake
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             # A zone with summer time, so that a job that depends on the zone fails here.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -45,6 +50,18 @@ def lake():
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
+@pytest.fixture(scope="session")
+def skewed_lake(lake, tmp_path_factory):
+    """The ordinary lake with half the rows of each link and log table moved to one key."""
+    hot_keys = {"movie_id": 100, "actor_id": 1, "director_id": 1, "run_id": 1}
+    tables, chance = {table: read_table(lake, table) for table in SCHEMAS}, random.Random(1)
+    for row in itertools.chain(*tables.values()):
+        row.update({key: hot_keys[key] for key in row if key in hot_keys and chance.random() < 0.5})
+        if row.get("event_id", 1) % 2 == 0:
+            row["trace_id"] = 1
+    return write_lake(tmp_path_factory.mktemp("skewed"), **tables)
+
+
 @pytest.fixture(scope="session")
 def messy_lake(tmp_path_factory):
     return write_lake(tmp_path_factory.mktemp("messy"), **messy_tables(seed=7))
@@ -61,10 +78,11 @@ def empty_lake(tmp_path_factory):
         ("spark", "messy_lake"),
         ("spark", "empty_lake"),
         ("shuffling_spark", "lake"),
+        ("shuffling_spark", "skewed_lake"),
         ("shuffling_spark", "messy_lake"),
     ],
     ids="-".join,
 )
 def setting(request):
-    """A session and a lake: ordinary, messy and empty data, with and without broadcasts."""
+    """A session and a lake: ordinary, skewed, messy and empty, with and without broadcasts."""
     return tuple(map(request.getfixturevalue, request.param))
