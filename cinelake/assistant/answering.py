@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.assistant.models import Model, RecordedModel, Try, summarize
-from cinelake.concurrency import submit_each
+from cinelake.concurrency import WORKERS, submit_each
 from cinelake.functions.text import is_filled, or_empty, trim
 from cinelake.grading.benchmark import MAX_RETRIES
 from cinelake.grading.suite import with_replies
@@ -84,9 +84,14 @@ def ask(gate: ReadOnlySql, model: Model, question: str) -> Answer:
     return Answer(question, plan, sql, outcome.status, len(failed), row_count, text, steps)
 
 
-def ask_all(gate: ReadOnlySql, model: Model, cases: DataFrame, log_path: str) -> DataFrame:
-    """Answer each non-blank `question` of `cases` into a new log, and return that log."""
-    return _log_answers(gate, _asked(cases), lambda case: model, log_path)
+def ask_all(
+    gate: ReadOnlySql, model: Model, cases: DataFrame, log_path: str, workers: int = WORKERS
+) -> DataFrame:
+    """Answer each non-blank `question` of `cases` into a new log, and return that log.
+
+    The model is called from `workers` threads at once. Lower that if it has a rate limit.
+    """
+    return _log_answers(gate, _asked(cases), lambda case: model, log_path, workers)
 
 
 def replay_all(
@@ -98,7 +103,7 @@ def replay_all(
     def playback(case: Row) -> Model:
         return RecordedModel([reply.sql for reply in case.replies], gate.tables)
 
-    return _log_answers(gate, recorded, playback, log_path)
+    return _log_answers(gate, recorded, playback, log_path, WORKERS)
 
 
 def _asked(cases: DataFrame) -> DataFrame:
@@ -106,7 +111,11 @@ def _asked(cases: DataFrame) -> DataFrame:
 
 
 def _log_answers(
-    gate: ReadOnlySql, cases: DataFrame, model_for: Callable[[Row], Model], log_path: str
+    gate: ReadOnlySql,
+    cases: DataFrame,
+    model_for: Callable[[Row], Model],
+    log_path: str,
+    workers: int,
 ) -> DataFrame:
     answers = JsonLog(cases.sparkSession, log_path, ANSWER_SCHEMA)
     answers.start_afresh()
@@ -115,7 +124,7 @@ def _log_answers(
         answer = ask(gate, model_for(case), case.question)
         answers.append_line({"case_no": case.case_no, **asdict(answer)})
 
-    submit_each(cases, answer_and_log)
+    submit_each(cases, answer_and_log, workers)
     return answers.read()
 
 

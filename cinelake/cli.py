@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from cinelake.assistant.answering import as_attempts, ask, ask_all
 from cinelake.assistant.models import PromptedModel
+from cinelake.concurrency import WORKERS
 from cinelake.grading.benchmark import FIRST_REPLY, WITH_RETRIES, WORDY_REPLY, Benchmark
 from cinelake.grading.suite import read_suite, take_cases
 from cinelake.lake.catalog import describe_catalog, failure_reason
@@ -24,9 +25,10 @@ from cinelake.lake.verify import verify_lake
 from cinelake.plans.read_only import ROW_CAP, ReadOnlySql
 from cinelake.reports import find_reports
 from cinelake.session import build_session
+from cinelake.sources.csv_files import write_csv
 from cinelake.sources.object_store import ObjectStore
+from cinelake.sources.storage import join_path
 from cinelake.sources.tables import FILM_TABLES, SCHEMAS, load, locate
-from cinelake.sources.workspace import work_folder
 from cinelake.streaming.live_table import LiveTable
 from cinelake.streaming.monitors import FINISHED_TRACES, HOURLY_ERRORS, RUN_SCORES
 
@@ -68,10 +70,12 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     if function is None:
         raise ValueError(f"There is no report named {args.name}; see the list command")
     result = function(spark, _locations(args), **_parameters(function, dict(args.set)))
-    if args.out:
-        result.write.format(args.format).option("header", True).save(args.out)
-    else:
+    if not args.out:
         result.show(SHOWN_ROWS, truncate=80)
+    elif args.format == "csv":
+        write_csv(result, args.out)
+    else:
+        result.write.format(args.format).save(args.out)
 
 
 def describe(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,10 +109,13 @@ def benchmark(spark: SparkSession, args: argparse.Namespace) -> None:
     gate = _gate(spark, args)
     if args.model:
         cases = take_cases(read_suite(spark, args.suite), args.offset, args.limit)
-        attempts = as_attempts(ask_all(gate, args.model, cases, work_folder(spark, "answers")))
+        answers = ask_all(gate, args.model, cases, join_path(args.log, "answers"), args.workers)
+        attempts = as_attempts(answers)
     else:
         attempts = load(spark, _locations(args), "suite_attempts")
-    grader = Benchmark(spark, gate, args.suite, attempts, args.log, rules=RULES[args.rules])
+    grader = Benchmark(
+        spark, gate, args.suite, attempts, args.log, rules=RULES[args.rules], workers=args.workers
+    )
     session = {"append": grader.run, "fresh": grader.run_afresh, "resume": grader.resume}[args.mode]
     print(session(args.offset, args.limit))
 
@@ -218,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--mode", choices=["append", "fresh", "resume"], default="append")
     add("--offset", type=int, default=0)
     add("--limit", type=int)
+    add("--workers", type=int, default=WORKERS, help="cases handled at once")
 
     add = command("sync", sync, cluster)
     add("source")

@@ -7,14 +7,15 @@ in the links however large a group is. Every step is stored, so that lineage sta
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.concurrency import side_by_side
 from cinelake.operators import graph_tasks
-from cinelake.operators.joins import having_match, skew_join
+from cinelake.operators.joins import skew_join
 from cinelake.sources.workspace import materialize, materialize_counted
 
 EDGES_PER_TASK = 1_000_000
@@ -78,26 +79,40 @@ def distances(
 ) -> DataFrame:
     """Each `member` that a source can reach, with its `distance` in shared groups.
 
-    A breadth-first search from all sources at once, without a limit on depth. A group is spent as
-    soon as it is reached, so each step leaves fewer links for the next to read.
+    A breadth-first search from all sources at once, without a limit on depth. A group is spent once
+    it has been entered. Whenever half of the links are spent they are dropped, so the many small
+    steps at the end of a search read little.
     """
     links = memberships.select("member", "group").dropna()
-    frontier, width = materialize_counted(sources.select("member").dropna().distinct())
-    distance = 0
-    reached = frontier.withColumn("distance", F.lit(distance))
-    while width:
-        entered = materialize(having_match(links, frontier, "member").select("group").distinct())
-        neighbours = skew_join(links, entered, "group", "left_semi").select("member").distinct()
-        newcomers = neighbours.join(frontier, "member", "left_anti")
-        unspent = skew_join(links, entered, "group", "left_anti")
-        (frontier, width), (links, unexplored) = side_by_side(
-            links.sparkSession, materialize_counted, [newcomers, unspent]
-        )
-        distance += 1
+    stored = unexplored = links.count()
+    frontier = materialize(sources.select("member").dropna().distinct())
+    reached = frontier.withColumn("distance", F.lit(0))
+    spent: list[DataFrame] = []
+    for distance in itertools.count(1):
+        groups = skew_join(links, frontier, "member", "left_semi").select("group").distinct()
+        # Of the spent groups, a frontier can touch only those through which it was reached.
+        spent.append(materialize(groups.join(spent[-1], "group", "left_anti") if spent else groups))
+        frontier, width, links_used = _newcomers(links, spent[-1], frontier)
+        if not width:
+            return reached
         reached = reached.union(frontier.withColumn("distance", F.lit(distance)))
-        if width and unexplored <= tail_links:
-            return reached.union(_search_tail(links, frontier, distance))
-    return reached
+        unexplored -= links_used
+        if unexplored <= max(tail_links, stored // 2):
+            links = skew_join(links, functools.reduce(DataFrame.union, spent), "group", "left_anti")
+            if unexplored <= tail_links:
+                return reached.union(_search_tail(links, frontier, distance))
+            links, stored, spent = materialize(links), unexplored, []
+
+
+def _newcomers(
+    links: DataFrame, entered: DataFrame, frontier: DataFrame
+) -> tuple[DataFrame, int, int]:
+    """The entered groups' members beyond the frontier, their number, and the groups' links."""
+    members = skew_join(links, entered, "group", "left_semi").groupBy("member").count()
+    met = materialize(members.join(frontier.withColumn("is_old", F.lit(True)), "member", "left"))
+    is_new = F.col("is_old").isNull()
+    width, links_used = met.agg(F.count_if(is_new), F.sum("count")).collect()[0]
+    return met.filter(is_new).select("member"), width, links_used or 0
 
 
 def _search_tail(links: DataFrame, frontier: DataFrame, distance: int) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cinelake.sources.object_store import ObjectStore
@@ -37,9 +39,12 @@ def build_session(
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster with its own views, and `settings` on top of the caller's."""
     session = spark.newSession()
-    inherited = {
-        name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)
-    }
-    for name, value in {**inherited, **settings}.items():
+    initial = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if initial.get(name) != value:
+            # A setting that is fixed for the whole application cannot be set, and need not be.
+            with contextlib.suppress(AnalysisException):
+                session.conf.set(name, value)
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session

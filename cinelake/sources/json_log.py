@@ -32,16 +32,17 @@ class JsonLog:
         self.schema = schema
         self._versions = Versions(spark, path)
         self._opening = threading.Lock()
+        self._opened: Location | None = None
 
     def start_afresh(self) -> None:
         """Make the log empty."""
-        self._versions.publish({"folder": self._versions.new_folder_name()})
+        self._publish(self._versions.new_folder_name())
 
     def replace(self, lines: DataFrame) -> None:
         """Make `lines` the whole log. The old content stays in force until they are written."""
-        folder = self._versions.new_folder_name()
-        _write_lines(lines, join_path(self.path, folder))
-        self._versions.publish({"folder": folder})
+        name = self._versions.new_folder_name()
+        _write_lines(lines, join_path(self.path, name))
+        self._publish(name)
 
     def append(self, lines: DataFrame) -> None:
         _write_lines(lines, self._open_folder().path)
@@ -53,20 +54,25 @@ class JsonLog:
 
     def read(self) -> DataFrame:
         """The lines so far. A field that a line lacks is null; a damaged line is an error."""
-        folder = self._folder()
+        folder = self._current_folder()
         if folder is None or not folder.exists():
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.json(folder.path, schema=self.schema, mode="FAILFAST")
 
-    def _folder(self) -> Location | None:
+    def _current_folder(self) -> Location | None:
         version = self._versions.current()
         return version and Location(self.spark, join_path(self.path, version["folder"]))
 
+    def _publish(self, name: str) -> None:
+        self._versions.publish({"folder": name})
+        self._opened = Location(self.spark, join_path(self.path, name))
+
     def _open_folder(self) -> Location:
         with self._opening:
-            if not self._versions.number():
+            self._opened = self._opened or self._current_folder()
+            if self._opened is None:
                 self.start_afresh()
-        return self._folder()
+            return self._opened
 
 
 def _write_lines(lines: DataFrame, folder: str) -> None:

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -67,11 +68,17 @@ def film_locations(lake: Lake) -> dict[str, str | DataFrame]:
 
 
 def load(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
-    """Read a table under its declared schema, which spares Spark a job to infer it."""
+    """A table with exactly its declared columns and types.
+
+    A lake folder is read under the declared schema, which spares Spark a job to infer it. A table
+    that the caller placed may have further columns or other widths, and is converted.
+    """
     source = locate(lake, table)
-    if isinstance(source, DataFrame):
-        return source
-    return spark.read.schema(SCHEMAS[table]).parquet(os.fspath(source))
+    if not isinstance(lake, Mapping):
+        return spark.read.schema(SCHEMAS[table]).parquet(source)
+    given = source if isinstance(source, DataFrame) else spark.read.parquet(os.fspath(source))
+    fields = StructType.fromDDL(SCHEMAS[table])
+    return given.select([F.col(field.name).cast(field.dataType) for field in fields])
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:

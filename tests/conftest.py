@@ -1,3 +1,4 @@
+import functools
 import itertools
 import logging
 import os
@@ -6,10 +7,22 @@ from pathlib import Path
 
 import pytest
 
+from cinelake.concurrency import side_by_side
+from cinelake.plain_sql import plain_sql
 from cinelake.session import build_session, side_session
 from cinelake.sources.tables import SCHEMAS
 from tests.messy_data import messy_tables
-from tests.support import read_table, write_lake
+from tests.support import assert_matches_sql, read_table, write_lake
+
+# Ordinary, skewed, messy and empty tables, in sessions with and without broadcasts.
+SETTINGS = [
+    ("spark", "lake"),
+    ("spark", "messy_lake"),
+    ("spark", "empty_lake"),
+    ("shuffling_spark", "lake"),
+    ("shuffling_spark", "skewed_lake"),
+    ("shuffling_spark", "messy_lake"),
+]
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +35,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
             # A zone with summer time, so that a job that depends on the zone fails here.
@@ -72,17 +88,23 @@ def empty_lake(tmp_path_factory):
     return write_lake(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(
-    params=[
-        ("spark", "lake"),
-        ("spark", "messy_lake"),
-        ("spark", "empty_lake"),
-        ("shuffling_spark", "lake"),
-        ("shuffling_spark", "skewed_lake"),
-        ("shuffling_spark", "messy_lake"),
-    ],
-    ids="-".join,
-)
+@pytest.fixture(params=SETTINGS, ids="-".join)
 def setting(request):
-    """A session and a lake: ordinary, skewed, messy and empty, with and without broadcasts."""
+    """One session and lake after another."""
     return tuple(map(request.getfixturevalue, request.param))
+
+
+@pytest.fixture
+def assert_matches_plain_sql(request, spark):
+    """Hold a job to its plain SQL in all settings. They run side by side, since each is small."""
+    settings = {names: tuple(map(request.getfixturevalue, names)) for names in SETTINGS}
+
+    def check(job, names):
+        session, tables = settings[names]
+        try:
+            assert_matches_sql(job(session, tables), tables, plain_sql(job))
+        except Exception as failure:
+            failure.add_note(f"In the setting {names}")
+            raise
+
+    return lambda job: side_by_side(spark, functools.partial(check, job), SETTINGS)

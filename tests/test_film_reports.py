@@ -3,8 +3,7 @@ from collections import Counter
 import pytest
 
 from cinelake.films import audit, credits, derived, genres, lookups, network, ratings, totals
-from cinelake.plain_sql import plain_sql
-from tests.support import assert_matches_sql, rows_of, run_sql, write_lake
+from tests.support import rows_of, run_sql, write_lake
 
 JOBS = [
     audit.link_integrity_audit,
@@ -63,9 +62,8 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_plain_sql(job, setting):
-    session, lake = setting
-    assert_matches_sql(job(session, lake), lake, plain_sql(job))
+def test_job_matches_its_plain_sql(job, assert_matches_plain_sql):
+    assert_matches_plain_sql(job)
 
 
 def test_ranked_lists_come_sorted(spark, lake):
@@ -143,8 +141,9 @@ def test_rating_search_finds_single_precision_values(spark, tmp_path):
     assert rows_of(lookups.movie_searches(spark, lake, rating=9.9)) == [("rating", 1, "a")]
 
 
-def test_lake_may_map_names_to_paths_and_frames(spark, small_lake):
+def test_lake_may_map_names_to_paths_and_to_frames_of_other_layouts(spark, small_lake):
     movies = spark.read.parquet(str(small_lake / "movies.parquet"))
+    movies = movies.selectExpr("'extra' AS note", "double(rank)", "bigint(year)", "name", "id")
     mapped = {"movies": movies, "movies_genres": str(small_lake / "movies_genres.parquet")}
     assert rows_of(ratings.best_genre(spark, mapped)) == rows_of(
         ratings.best_genre(spark, small_lake)

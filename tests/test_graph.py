@@ -83,3 +83,12 @@ def test_search_follows_a_chain_to_its_end(shuffling_spark, length, tail_links):
     sources = frame(shuffling_spark, "member bigint", [(0,), (0,), (-7,), (None,)])
     found = graph.distances(frame(shuffling_spark, LINKS, links), sources, tail_links)
     assert sorted(found.collect()) == [(-7, 0), *[(i, i) for i in range(length)]]
+
+
+def test_search_without_a_one_task_tail_equals_brute_force(spark, small_lake):
+    links = cast_links(small_lake)
+    source = max(member for member, group in links if group == 100 and member)
+    found = graph.distances(
+        frame(spark, LINKS, links), frame(spark, "member bigint", [(source,)]), tail_links=0
+    )
+    assert sorted(found.collect()) == sorted(search(links, [source]).items())

@@ -7,10 +7,9 @@ import pytest
 
 from cinelake.grading import history, run_log, scores
 from cinelake.lake import listing
-from cinelake.plain_sql import plain_sql
 from cinelake.sources.tables import load
 from cinelake.traces import query_plans, questions, replies, timing
-from tests.support import assert_matches_sql, read_table, rows_of, write_lake
+from tests.support import read_table, rows_of, write_lake
 
 NOON = datetime(2025, 3, 1, 12)
 
@@ -38,9 +37,8 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_plain_sql(job, setting):
-    session, lake = setting
-    assert_matches_sql(job(session, lake), lake, plain_sql(job))
+def test_job_matches_its_plain_sql(job, assert_matches_plain_sql):
+    assert_matches_plain_sql(job)
 
 
 def test_exact_half_percentages_go_up(spark, tmp_path):
