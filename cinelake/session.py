@@ -36,6 +36,11 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster with its own views, and `settings` on top of the caller's."""
     session = spark.newSession()

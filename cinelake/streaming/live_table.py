@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cinelake.session import side_session
+from cinelake.session import is_local, side_session
 from cinelake.sources.storage import join_path
 from cinelake.sources.stored_tables import KeyedTable
 from cinelake.sources.tables import SCHEMAS, small_frame
@@ -47,7 +47,7 @@ class LiveTable:
         arrivals: str | os.PathLike,
         home: str | os.PathLike,
     ):
-        self._session = side_session(spark, STATE_SETTINGS)
+        self._session = _stream_session(spark)
         self._monitor = monitor
         self._arrivals = os.fspath(arrivals)
         self._checkpoint = join_path(home, "checkpoint")
@@ -79,3 +79,12 @@ class LiveTable:
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         return self._table.read()
+
+
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A stream keeps one state store for each shuffle partition, fixed at its first start.
+
+    On a cluster that number is the caller's choice. One machine has no use for more than its cores.
+    """
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return side_session(spark, STATE_SETTINGS | (cores if is_local(spark) else {}))
