@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import or_empty
-from cinelake.sources.workspace import work_folder
+from cinelake.sources.workspace import scratch_folder
 
 HOLD_OUT_EVERY = 5
 
@@ -40,6 +40,6 @@ def fit_and_store(estimator: Estimator, examples: DataFrame) -> Model:
     A fresh model carries its training summary, and with it the session, into every task. That
     fails once anything has used an `Observation` on the session. A loaded model has no summary.
     """
-    model, path = estimator.fit(examples), work_folder(examples.sparkSession, "model")
+    model, path = estimator.fit(examples), scratch_folder(examples.sparkSession)
     model.save(path)
     return type(model).load(path)

@@ -16,7 +16,7 @@ from cinelake.learning.features import (
 )
 from cinelake.operators.joins import skew_join
 from cinelake.sources.tables import Lake
-from cinelake.sources.workspace import materialize_counted
+from cinelake.sources.workspace import materialize, materialize_counted
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 
@@ -36,13 +36,18 @@ def predict_movie_rating(spark: SparkSession, lake: Lake) -> DataFrame:
     baseline, shrunk towards zero when they are few. A movie gets its directors' mean effect.
     """
     films = FilmTables(spark, lake)
-    movies = _with_baseline(
+    kind = F.array_append(
+        F.coalesce("genres", F.array()), F.concat_ws(" ", F.lit("decade"), decade(F.col("year")))
+    )
+    movies = materialize(
         films.movies.dropna(subset="movie_id")
         .groupBy("movie_id")
         .agg(F.avg("rank").alias("known_rank"), F.max("year").alias("year"))
         .join(films.genre_sets, "movie_id", "left")
         .withColumn("held_out", is_held_out("movie_id"))
+        .select("movie_id", "known_rank", "held_out", kind.alias("kind"))
     )
+    movies = skew_join(movies, _baselines(movies), "kind")
     estimate = F.col("baseline") + F.coalesce("effect", F.lit(0.0))
     on_scale = F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
     return movies.join(_director_effects(movies, films.directing), "movie_id", "left").select(
@@ -57,20 +62,24 @@ def _is_example() -> Column:
     return F.col("known_rank").isNotNull() & ~F.col("held_out")
 
 
-def _with_baseline(movies: DataFrame) -> DataFrame:
-    movies, examples = materialize_counted(movies, where=_is_example())
-    if not examples:
-        return movies.withColumn("baseline", F.lit((LOWEST_RATING + HIGHEST_RATING) / 2))
-    era = F.concat_ws(" ", F.lit("decade"), decade(F.col("year")))
-    movies = with_features(movies, F.array_append(F.coalesce("genres", F.array()), era), FEATURES)
+def _baselines(movies: DataFrame) -> DataFrame:
+    """The `baseline` of each `kind` of movie, which is its genres and its decade.
+
+    Fitting each kind's mean, weighted by its examples, gives the same model as fitting them all.
+    """
+    rating = F.when(_is_example(), F.col("known_rank"))
+    kinds = movies.groupBy("kind").agg(
+        F.avg(rating).alias("label"), F.count(rating).alias("weight")
+    )
+    kinds, rated_kinds = materialize_counted(kinds, where=F.col("weight") > 0)
+    if not rated_kinds:
+        return kinds.select("kind", F.lit((LOWEST_RATING + HIGHEST_RATING) / 2).alias("baseline"))
+    kinds = with_features(kinds, F.col("kind"), FEATURES)
     regression = LinearRegression(
-        labelCol="known_rank",
-        predictionCol="baseline",
-        solver="normal",
-        regParam=RIDGE_PENALTY,
-        standardization=False,
+        weightCol="weight", solver="normal", regParam=RIDGE_PENALTY, standardization=False
     )
-    return fit_and_store(regression, movies.filter(_is_example())).transform(movies)
+    model = fit_and_store(regression, kinds.filter(F.col("weight") > 0))
+    return model.transform(kinds).select("kind", F.col("prediction").alias("baseline"))
 
 
 def _director_effects(movies: DataFrame, directing: DataFrame) -> DataFrame:

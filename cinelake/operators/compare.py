@@ -113,6 +113,8 @@ def _widen(value: Column, data_type: T.DataType) -> Column:
         return _parts(value, entries=F.sort_array(_widen(F.map_entries(value), T.ArrayType(entry))))
     if isinstance(data_type, T.VariantType):
         return _parts(value, json=F.to_json(value))
+    if isinstance(data_type, T.CalendarIntervalType):
+        return _parts(value, interval=value.cast("string"))
     return value
 
 

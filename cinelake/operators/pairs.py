@@ -34,8 +34,8 @@ def frequent_pairs(
     if at_least < 2 or crowded.isEmpty():
         return _count_shared(left, right).filter(F.col("shared") >= at_least)
 
-    right = materialize(right)
-    crowded_left = materialize(having_match(left, crowded, "group").distinct())
+    left, right = materialize(left.distinct()), materialize(right)
+    crowded_left = materialize(having_match(left, crowded, "group"))
     largest_first = Window.partitionBy("right").orderBy(F.desc("count"), "group")
     set_aside = materialize(
         skew_join(right, _counts_above(crowded_left, "group", crowd), "group")

@@ -55,5 +55,5 @@ class Location:
         if not self._files.rename(draft._handle, target._handle):
             raise OSError(f"Could not publish {target.path}")
 
-    def delete_file(self) -> None:
-        self._files.delete(self._handle, False)
+    def delete(self, recursive: bool = False) -> None:
+        self._files.delete(self._handle, recursive)

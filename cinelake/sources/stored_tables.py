@@ -139,4 +139,4 @@ class KeyedTable:
         self._own_files -= files
         while self._superseded and now - self._superseded[0][0] >= self.grace_seconds:
             _, file = self._superseded.popleft()
-            Location(self.spark, join_path(self.path, file)).delete_file()
+            Location(self.spark, join_path(self.path, file)).delete()

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import functools
 import tempfile
+import threading
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cinelake.session import is_local
-from cinelake.sources.storage import join_path
+from cinelake.sources.storage import Location, join_path
+
+# For each shared folder, the uniquely named sub-folder that this process made in it.
+_scratch_roots: dict[str, Location] = {}
+_scratch_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,13 +40,30 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A `work_folder` for an intermediate result. It is removed when this process ends."""
+    shared = shared_folder(spark)
+    with _scratch_lock:
+        if shared not in _scratch_roots:
+            _scratch_roots[shared] = Location(spark, work_folder(spark, "scratch"))
+    return join_path(_scratch_roots[shared].path, uuid.uuid4().hex)
+
+
+@atexit.register
+def _remove_own_scratch() -> None:
+    for root in _scratch_roots.values():
+        # If the JVM has already gone, the folder is left to the shared folder's expiry rule.
+        with contextlib.suppress(Py4JError, OSError):
+            root.delete(recursive=True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a Parquet table in the shared folder, and read that.
 
     This cuts the lineage, survives the loss of any executor, and gives later joins a true size.
     """
     spark = frame.sparkSession
-    path = work_folder(spark, "step")
+    path = scratch_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

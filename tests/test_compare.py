@@ -19,6 +19,7 @@ SAME = [
     ("SELECT map('a', 1, 'b', 2)", "SELECT map('b', 2L, 'a', 1L)"),
     ("SELECT parse_json('{\"a\": 1}')", "SELECT parse_json('{ \"a\":1 }')"),
     ("SELECT INTERVAL 1 DAY, INTERVAL 1 YEAR", "SELECT INTERVAL 24 HOUR, INTERVAL 12 MONTH"),
+    ("SELECT map('a', make_interval(1))", "SELECT map('a', make_interval(0, 12))"),
     ("SELECT make_interval(1, 2), X'00'", "SELECT make_interval(1, 2), X'00'"),
 ]
 

@@ -112,6 +112,13 @@ def test_frequent_pairs_never_expand_a_group_crowded_on_both_sides(spark):
     assert rows_of(found) == [(5, 5, 3)]
 
 
+def test_frequent_pairs_do_not_expand_copies_in_a_crowded_group(spark):
+    more = frame(spark, "id bigint, group bigint", [(5, 1), (5, 2)])
+    copies = spark.range(200_000).selectExpr("5L", "0L").union(more).toDF("left", "group")
+    crowd = spark.range(200_000).selectExpr("id", "0L").union(more).toDF("right", "group")
+    assert rows_of(pairs.frequent_pairs(copies, crowd, 3)) == [(5, 5, 3)]
+
+
 @pytest.mark.parametrize("crowd", [0, 3, 1000])
 def test_labels_met_in_group_equal_brute_force(spark, crowd):
     chance = random.Random(11)
