@@ -1,13 +1,15 @@
-"""The language model's part in answering a question. The library ships no model of its own."""
+"""The language model's part in answering a question, and two ways to do without one."""
 
 from __future__ import annotations
 
 import json
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
+from cinelake.learning.sql_templates import SqlTemplates
 from cinelake.plans.read_only import Outcome
 
 # The rows of a result that a model is shown, and those that a fixed summary quotes.
@@ -60,28 +62,53 @@ class PromptedModel:
         )
 
 
-@dataclass(frozen=True)
-class RecordedModel:
-    """Plays back the replies that a model once gave to one question, so that no model is needed.
+class OfflineModel(ABC):
+    """Stands in for a language model by trying a list of replies in turn.
 
     Its plan lists the tables that the first reply names, and it explains with a fixed summary.
     """
 
-    replies: Sequence[str]
     tables: Collection[str]
 
+    @abstractmethod
+    def replies_to(self, question: str) -> Sequence[str]:
+        """The replies to try, best first."""
+
     def plan(self, question: str, schema: str) -> str:
-        named = re.findall(r"\w+", "".join(self.replies[:1]))
+        named = re.findall(r"\w+", "".join(self.replies_to(question)[:1]))
         tables = [table for table in self.tables if table in named]
         return json.dumps({"tables": tables, "join_paths": "", "conditions": ""})
 
     def write_sql(self, question: str, schema: str, plan: str, failed: Sequence[Try]) -> str | None:
-        return self.replies[len(failed)] if len(failed) < len(self.replies) else None
+        return next(iter(self.replies_to(question)[len(failed) :]), None)
 
     def explain(self, question: str, accepted: Try) -> str:
         return summarize(accepted.outcome)
 
 
+@dataclass(frozen=True)
+class RecordedModel(OfflineModel):
+    """Plays back the replies that a model once gave to one question."""
+
+    replies: Sequence[str]
+    tables: Collection[str]
+
+    def replies_to(self, question: str) -> Sequence[str]:
+        return self.replies
+
+
+@dataclass(frozen=True)
+class TemplateModel(OfflineModel):
+    """Writes SQL for a question that is worded like solved ones, and gives up on any other."""
+
+    templates: SqlTemplates
+    tables: Collection[str]
+
+    def replies_to(self, question: str) -> Sequence[str]:
+        sql = self.templates.suggest_one(question)
+        return [sql] if sql else []
+
+
 def summarize(outcome: Outcome, rows: int = ROWS_IN_SUMMARY) -> str:
     """An outcome in one sentence that quotes up to `rows` rows."""
     if not outcome.ran:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import json
 import logging
@@ -11,10 +12,11 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import SparkSession
 
 from cinelake.assistant.answering import as_attempts, ask, ask_all
-from cinelake.assistant.models import PromptedModel
+from cinelake.assistant.models import PromptedModel, TemplateModel
 from cinelake.concurrency import WORKERS
 from cinelake.grading.benchmark import FIRST_REPLY, WITH_RETRIES, WORDY_REPLY, Benchmark
 from cinelake.grading.suite import read_suite, take_cases
@@ -22,6 +24,7 @@ from cinelake.lake.catalog import describe_catalog, failure_reason
 from cinelake.lake.listing import CLEANED_LAYER
 from cinelake.lake.sync import sync_lake
 from cinelake.lake.verify import verify_lake
+from cinelake.learning.sql_templates import SqlTemplates
 from cinelake.plans.read_only import ROW_CAP, ReadOnlySql
 from cinelake.reports import find_reports
 from cinelake.session import build_session
@@ -48,9 +51,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("cinelake").setLevel(logging.INFO)
     if args.run is list_reports:
         return list_reports()
-    spark = spark or build_session(master=args.master, store=args.store, settings=dict(args.conf))
     try:
-        return args.run(spark, args) or 0
+        return args.run(spark or _quiet_session(args), args) or 0
     except (FileNotFoundError, ValueError, AnalysisException) as failure:
         print(f"error: {failure_reason(failure)}", file=sys.stderr)
         return 1
@@ -98,14 +100,18 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def question(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Answer a plain-language question with a language model."""
-    answer = ask(_gate(spark, args), args.model, args.text)
+    """Answer a plain-language question with a model, or else from the logged solutions."""
+    gate = _gate(spark, args)
+    model = args.model or TemplateModel(
+        SqlTemplates(load(spark, _locations(args), "run_log")), gate.tables
+    )
+    answer = ask(gate, model, args.text)
     print(answer.sql_text, answer.answer, sep="\n\n")
     return int(answer.row_count is None)
 
 
 def benchmark(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Grade recorded replies, or a model's new ones, against a suite file."""
+    """Grade recorded replies, or a model's new ones, against a suite; print the score as JSON."""
     gate = _gate(spark, args)
     if args.model:
         cases = take_cases(read_suite(spark, args.suite), args.offset, args.limit)
@@ -117,7 +123,7 @@ def benchmark(spark: SparkSession, args: argparse.Namespace) -> None:
         spark, gate, args.suite, attempts, args.log, rules=RULES[args.rules], workers=args.workers
     )
     session = {"append": grader.run, "fresh": grader.run_afresh, "resume": grader.resume}[args.mode]
-    print(session(args.offset, args.limit))
+    print(json.dumps(dataclasses.asdict(session(args.offset, args.limit))))
 
 
 def sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,6 +144,14 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     live.read().show(SHOWN_ROWS)
 
 
+def _quiet_session(args: argparse.Namespace) -> SparkSession:
+    """Failing SQL is an ordinary outcome here, and the commands report it themselves."""
+    spark = build_session(master=args.master, store=args.store, settings=dict(args.conf))
+    spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", None) or "FATAL")
+    PySparkLogger.getLogger("SQLQueryContextLogger").setLevel(logging.CRITICAL)
+    return spark
+
+
 def _locations(args: argparse.Namespace) -> dict[str, str]:
     in_lake = {table: locate(args.lake, table) for table in SCHEMAS} if args.lake else {}
     return in_lake | dict(args.table)
@@ -215,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("ask", question, gated)
     add("text")
-    add("--model", **model, required=True)
+    add("--model", **model)
 
     add = command("benchmark", benchmark, gated)
     add("--suite", required=True, help="CSV file with the columns question and gold_sql")

@@ -14,7 +14,7 @@ from cinelake.functions.text import is_filled, trim
 from cinelake.learning.features import is_held_out
 from cinelake.operators.joins import skew_join
 from cinelake.operators.ranking import latest_per_key
-from cinelake.sources.tables import Lake, load
+from cinelake.sources.tables import Lake, load, small_frame
 from cinelake.sources.workspace import materialize
 
 # The terms in which questions of one wording differ: quoted text, numbers and capitalised words.
@@ -54,6 +54,12 @@ class SqlTemplates:
         sql = F.when(_unused_terms() == F.col("_fixed"), _filled_template())
         return matched.select(*questions.columns, sql.alias("suggested_sql"))
 
+    def suggest_one(self, question: str) -> str | None:
+        """`suggest` for a single question."""
+        spark = self._templates.sparkSession
+        asked = small_frame(spark, [{"question": question}], "question string")
+        return self.suggest(asked).collect()[0].suggested_sql
+
 
 def _with_terms(questions: DataFrame) -> DataFrame:
     """Add the `_wording`, its `_terms`, and the `_values` that SQL may take from them.

@@ -34,12 +34,10 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "2m",
             "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.artifact.isolation.enabled": "false",
             # A zone with summer time, so that a job that depends on the zone fails here.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -61,7 +61,13 @@ def test_a_model_is_asked_and_graded(run, small_lake, tmp_path):
     status, output = run(
         "benchmark", "--lake", small_lake, "--suite", suite, "--log", tmp_path, "--model", MODEL
     )
-    assert status == 0 and "1 correct (50.0%)" in output
+    assert status == 0 and '"accuracy": 50.0' in output
+
+
+def test_a_familiar_question_needs_no_model(run, lake):
+    status, output = run("ask", "How many performers share the surname Oskelby?", "--lake", lake)
+    namesakes = sum(actor["last_name"] == "Oskelby" for actor in read_table(lake, "actors"))
+    assert status == 0 and f"count(1) = {namesakes}." in output
 
 
 def test_a_synced_mirror_can_be_verified(run, tmp_path):
