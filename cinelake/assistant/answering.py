@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -84,26 +85,29 @@ def ask(gate: ReadOnlySql, model: Model, question: str) -> Answer:
     return Answer(question, plan, sql, outcome.status, len(failed), row_count, text, steps)
 
 
+def answer_log(spark: SparkSession, path: str | os.PathLike | None = None) -> JsonLog:
+    """The log of answers at `path`, or an empty one in a new work folder."""
+    return JsonLog(spark, path or work_folder(spark, "answers"), ANSWER_SCHEMA)
+
+
 def ask_all(
-    gate: ReadOnlySql, model: Model, cases: DataFrame, log_path: str, workers: int = WORKERS
+    gate: ReadOnlySql, model: Model, cases: DataFrame, log: JsonLog, workers: int = WORKERS
 ) -> DataFrame:
-    """Answer each non-blank `question` of `cases` into a new log, and return that log.
+    """Answer each non-blank `question` whose `case_no` the log lacks, and return the log.
 
     The model is called from `workers` threads at once. Lower that if it has a rate limit.
     """
-    return _log_answers(gate, _asked(cases), lambda case: model, log_path, workers)
+    return _log_answers(gate, _asked(cases), lambda case: model, log, workers)
 
 
-def replay_all(
-    gate: ReadOnlySql, attempts: DataFrame, cases: DataFrame, log_path: str
-) -> DataFrame:
+def replay_all(gate: ReadOnlySql, attempts: DataFrame, cases: DataFrame, log: JsonLog) -> DataFrame:
     """`ask_all` with recorded attempts (`attempt_id, case_no, reply`) in place of a model."""
     recorded = with_replies(_asked(cases), attempts, or_empty, 1 + MAX_RETRIES)
 
     def playback(case: Row) -> Model:
         return RecordedModel([reply.sql for reply in case.replies], gate.tables)
 
-    return _log_answers(gate, recorded, playback, log_path, WORKERS)
+    return _log_answers(gate, recorded, playback, log, WORKERS)
 
 
 def _asked(cases: DataFrame) -> DataFrame:
@@ -114,18 +118,15 @@ def _log_answers(
     gate: ReadOnlySql,
     cases: DataFrame,
     model_for: Callable[[Row], Model],
-    log_path: str,
+    log: JsonLog,
     workers: int,
 ) -> DataFrame:
-    answers = JsonLog(cases.sparkSession, log_path, ANSWER_SCHEMA)
-    answers.start_afresh()
-
     def answer_and_log(case: Row) -> None:
         answer = ask(gate, model_for(case), case.question)
-        answers.append_line({"case_no": case.case_no, **asdict(answer)})
+        log.append_line({"case_no": case.case_no, **asdict(answer)})
 
-    submit_each(cases, answer_and_log, workers)
-    return answers.read()
+    submit_each(cases.join(log.read(), "case_no", "left_anti"), answer_and_log, workers)
+    return log.read()
 
 
 def answer_question(spark: SparkSession, lake: Lake, *, model: Model | None = None) -> DataFrame:
@@ -134,10 +135,10 @@ def answer_question(spark: SparkSession, lake: Lake, *, model: Model | None = No
     Without a `model`, the replies recorded in `suite_attempts` stand in for one.
     """
     gate = ReadOnlySql(spark, film_locations(lake))
-    cases, log_path = load(spark, lake, "suite_cases"), work_folder(spark, "answers")
+    cases, log = load(spark, lake, "suite_cases"), answer_log(spark)
     if model is None:
-        return replay_all(gate, load(spark, lake, "suite_attempts"), cases, log_path).drop("steps")
-    return ask_all(gate, model, cases, log_path).drop("steps")
+        return replay_all(gate, load(spark, lake, "suite_attempts"), cases, log).drop("steps")
+    return ask_all(gate, model, cases, log).drop("steps")
 
 
 def answer_frequent_questions(
@@ -156,7 +157,7 @@ def answer_frequent_questions(
         F.col("case_no").alias("attempt_id"), "case_no", F.col("suggested_sql").alias("reply")
     )
     gate = ReadOnlySql(spark, film_locations(lake))
-    answers = replay_all(gate, attempts.dropna(), cases, work_folder(spark, "answers"))
+    answers = replay_all(gate, attempts.dropna(), cases, answer_log(spark))
     return answers.join(cases.select("case_no", "times_asked"), "case_no").select(
         "question", "times_asked", "sql_text", "status", "answer"
     )

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import SparkSession
 
-from cinelake.assistant.answering import as_attempts, ask, ask_all
+from cinelake.assistant.answering import answer_log, as_attempts, ask, ask_all
 from cinelake.assistant.models import PromptedModel, TemplateModel
 from cinelake.concurrency import WORKERS
 from cinelake.grading.benchmark import FIRST_REPLY, WITH_RETRIES, WORDY_REPLY, Benchmark
@@ -115,8 +115,10 @@ def benchmark(spark: SparkSession, args: argparse.Namespace) -> None:
     gate = _gate(spark, args)
     if args.model:
         cases = take_cases(read_suite(spark, args.suite), args.offset, args.limit)
-        answers = ask_all(gate, args.model, cases, join_path(args.log, "answers"), args.workers)
-        attempts = as_attempts(answers)
+        answers = answer_log(spark, join_path(args.log, "answers"))
+        if args.mode != "resume":
+            answers.start_afresh()
+        attempts = as_attempts(ask_all(gate, args.model, cases, answers, args.workers))
     else:
         attempts = load(spark, _locations(args), "suite_attempts")
     grader = Benchmark(

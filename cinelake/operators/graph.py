@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators import graph_tasks
-from cinelake.operators.joins import skew_join
+from cinelake.operators.joins import having_match, skew_join
 from cinelake.sources.workspace import materialize, materialize_counted
 
 EDGES_PER_TASK = 1_000_000
@@ -23,6 +23,9 @@ EDGES_PER_TASK = 1_000_000
 # Once no more links than this are unexplored, a search ends in one task, not a job per step.
 TAIL_LINKS = 100_000
 
+# A search that gets this deep is following chains, and drops the links that it can never reach.
+DEEP_SEARCH = 16
+
 
 def connected_components(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each `member` with its `component`: the smallest member that it is connected to.
@@ -75,7 +78,10 @@ def _gather_neighbours(edges: DataFrame, count: int, edges_per_task: int, seed:
 
 
 def distances(
-    memberships: DataFrame, sources: DataFrame, tail_links: int = TAIL_LINKS
+    memberships: DataFrame,
+    sources: DataFrame,
+    tail_links: int = TAIL_LINKS,
+    deep_search: int = DEEP_SEARCH,
 ) -> DataFrame:
     """Each `member` that a source can reach, with its `distance` in shared groups.
 
@@ -97,11 +103,22 @@ def distances(
             return reached
         reached = reached.union(frontier.withColumn("distance", F.lit(distance)))
         unexplored -= links_used
-        if unexplored <= max(tail_links, stored // 2):
+        if unexplored <= max(tail_links, stored // 2) or distance == deep_search:
             links = skew_join(links, functools.reduce(DataFrame.union, spent), "group", "left_anti")
-            if unexplored <= tail_links:
-                return reached.union(_search_tail(links, frontier, distance))
-            links, stored, spent = materialize(links), unexplored, []
+            if distance == deep_search:
+                links, unexplored = materialize_counted(_reachable(materialize(links), frontier))
+            elif unexplored > tail_links:
+                links = materialize(links)
+            stored, spent = unexplored, []
+        if unexplored <= tail_links:
+            return reached.union(_search_tail(links, frontier, distance))
+
+
+def _reachable(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The links of those components that hold a member of the frontier."""
+    members = connected_components(links)
+    in_reach = having_match(members, members.join(frontier, "member"), "component")
+    return skew_join(links, in_reach.select("member"), "member", "left_semi")
 
 
 def _newcomers(

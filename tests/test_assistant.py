@@ -4,10 +4,12 @@ import pytest
 
 from cinelake.assistant.answering import (
     answer_frequent_questions,
+    answer_log,
     answer_question,
     as_attempts,
     as_stage_events,
     ask,
+    ask_all,
     replay_all,
 )
 from cinelake.assistant.models import PromptedModel
@@ -63,6 +65,15 @@ def test_the_model_gets_three_repairs_and_no_more(gate):
     assert gate.fetch(COUNT).rows == [(120,)]
 
 
+def test_the_model_is_not_asked_again_about_logged_questions(spark, gate, film_lake, tmp_path):
+    cases = load(spark, film_lake, "suite_cases")
+    model, prompts = scripted(*[COUNT] * 9)
+    ask_all(gate, model, cases.filter("case_no = 1"), answer_log(spark, tmp_path))
+    answers = ask_all(gate, model, cases, answer_log(spark, tmp_path))
+    assert rows_of(answers.select("case_no")) == [(1,), (3,), (4,)]
+    assert len(prompts) == 9
+
+
 def test_recorded_replies_stand_in_for_a_model(spark, film_lake):
     answers = answer_question(spark, film_lake)
     assert rows_of(answers.select("case_no", "status", "retry_count", "answer")) == [
@@ -74,7 +85,7 @@ def test_recorded_replies_stand_in_for_a_model(spark, film_lake):
 
 def test_answers_feed_the_trace_reports_and_the_benchmark(spark, gate, film_lake, tmp_path):
     cases, attempts = (load(spark, film_lake, name) for name in ("suite_cases", "suite_attempts"))
-    answers = replay_all(gate, attempts, cases, tmp_path)
+    answers = replay_all(gate, attempts, cases, answer_log(spark, tmp_path))
     traces = {"stage_events": as_stage_events(answers)}
     assert rows_of(retry_stats(spark, traces)) == [(0, 1, 0), (1, 1, 1)]
     assert rows_of(plan_table_usage(spark, traces)) == [("movies", 2, True)]

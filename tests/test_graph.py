@@ -92,3 +92,11 @@ def test_search_without_a_one_task_tail_equals_brute_force(spark, small_lake):
         frame(spark, LINKS, links), frame(spark, "member bigint", [(source,)]), tail_links=0
     )
     assert sorted(found.collect()) == sorted(search(links, [source]).items())
+
+
+def test_a_deep_search_is_not_held_up_by_links_out_of_its_reach(spark):
+    unreachable = [(-member, -1) for member in range(1, 5_000)]
+    links = frame(spark, LINKS, chain(range(1_000)) + unreachable)
+    sources = frame(spark, "member bigint", [(0,)])
+    found = graph.distances(links, sources, tail_links=2_000, deep_search=2)
+    assert sorted(found.collect()) == [(i, i) for i in range(1_000)]
