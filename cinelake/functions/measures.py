@@ -26,6 +26,12 @@ def hour_start(moment: Column) -> Column:
     return midnight + F.make_dt_interval(hours=F.hour(moment))
 
 
+def utc_instant(moment: Column) -> Column:
+    """A zone-less timestamp read as UTC, whatever the session's zone. Watermarks need this type."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds((moment - epoch).cast("decimal(20, 6)"))
+
+
 def decade(year: Column) -> Column:
     """The multiple of ten at or below the year."""
     return year - F.pmod(year, F.lit(10))

@@ -52,8 +52,11 @@ class Location:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if not self._files.rename(draft._handle, target._handle):
-            raise OSError(f"Could not publish {target.path}")
+        draft.move_to(target)
+
+    def move_to(self, target: Location) -> None:
+        if not self._files.rename(self._handle, target._handle):
+            raise OSError(f"Could not move {self.path} to {target.path}")
 
     def delete(self, recursive: bool = False) -> None:
         self._files.delete(self._handle, recursive)

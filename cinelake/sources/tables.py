@@ -1,7 +1,7 @@
 """The lake's tables: their schemas, and how a job finds and reads them.
 
-Every job takes a `lake`. That is either a folder holding `NAME.parquet` for each table, or a
-mapping from table names to Parquet locations or ready DataFrames.
+Every job takes a `lake`. That is a folder holding `NAME.parquet` for each table, a pattern such as
+`s3a://films/silver/{table}`, or a mapping from table names to Parquet locations or DataFrames.
 """
 
 from __future__ import annotations
@@ -56,7 +56,9 @@ SCHEMAS = {
 def locate(lake: Lake, table: str) -> str | DataFrame:
     """The location of a table, or the DataFrame that the caller supplied for it."""
     if not isinstance(lake, Mapping):
-        return join_path(lake, f"{table}.parquet")
+        path = os.fspath(lake)
+        pattern = path if "{table}" in path else join_path(path, "{table}.parquet")
+        return pattern.replace("{table}", table)
     if table not in lake:
         raise ValueError(f"No location was given for the table {table}")
     return lake[table]

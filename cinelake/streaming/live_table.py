@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +15,7 @@ from cinelake.sources.storage import join_path
 from cinelake.sources.stored_tables import KeyedTable
 from cinelake.sources.tables import SCHEMAS, small_frame
 
-# No event is too late to count, so no state expires. RocksDB keeps it off the executors' heaps,
+# No event is too late to count, so state is long-lived. RocksDB keeps it off the executors' heaps,
 # and its change log makes a checkpoint cost what the batch changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,6 +33,10 @@ class Monitor:
     summarize: Callable[[DataFrame], DataFrame]
     key: str
 
+    def with_options(self, **options: object) -> Monitor:
+        """The same monitor with keyword arguments for `summarize`."""
+        return replace(self, summarize=functools.partial(self.summarize, **options))
+
 
 class LiveTable:
     """A monitor's stored table and stream checkpoint, both under the folder `home`.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.measures import hour_start, percent, seconds_between
+from cinelake.functions.measures import hour_start, percent, seconds_between, utc_instant
 from cinelake.functions.sql_text import has_error_marker
 from cinelake.streaming.live_table import Monitor
 from cinelake.traces.stages import ANSWER, EXECUTION, QUESTION
@@ -22,17 +22,24 @@ def run_scores(lines: DataFrame) -> DataFrame:
     )
 
 
-def hourly_errors(events: DataFrame) -> DataFrame:
-    """Executions and failures per hour of event time. An event delivered twice counts once."""
+def hourly_errors(events: DataFrame, *, disorder: str | None = None) -> DataFrame:
+    """Executions and failures per hour of event time. An event delivered twice counts once.
+
+    By default every event id is remembered for good. If files come in order of `received_at`, give
+    or take a `disorder` such as "3 hours", ids are forgotten after that long and the counts stay
+    exact: a late event has a recent `received_at`, whereas a copy keeps that of its first arrival.
+    """
+    executions = events.filter(F.col("stage_no") == EXECUTION).select(
+        "event_id",
+        utc_instant(F.col("received_at")).alias("received_at"),
+        hour_start(F.col("ended_at")).alias("hour_start"),
+        has_error_marker("message").alias("failed"),
+    )
+    if disorder:
+        executions = executions.withWatermark("received_at", disorder)
     tries, failures = F.count("*"), F.count_if("failed")
     return (
-        events.filter(F.col("stage_no") == EXECUTION)
-        .select(
-            "event_id",
-            hour_start(F.col("ended_at")).alias("hour_start"),
-            has_error_marker("message").alias("failed"),
-        )
-        .dropDuplicates(["event_id"])
+        executions.dropDuplicates(["event_id", "received_at"])
         .groupBy("hour_start")
         .agg(
             tries.alias("tries"),

@@ -141,13 +141,13 @@ def test_rating_search_finds_single_precision_values(spark, tmp_path):
     assert rows_of(lookups.movie_searches(spark, lake, rating=9.9)) == [("rating", 1, "a")]
 
 
-def test_lake_may_map_names_to_paths_and_to_frames_of_other_layouts(spark, small_lake):
+def test_a_lake_may_be_a_pattern_or_map_names_to_paths_and_frames(spark, small_lake):
     movies = spark.read.parquet(str(small_lake / "movies.parquet"))
     movies = movies.selectExpr("'extra' AS note", "double(rank)", "bigint(year)", "name", "id")
     mapped = {"movies": movies, "movies_genres": str(small_lake / "movies_genres.parquet")}
-    assert rows_of(ratings.best_genre(spark, mapped)) == rows_of(
-        ratings.best_genre(spark, small_lake)
-    )
+    expected = rows_of(ratings.best_genre(spark, small_lake))
+    assert rows_of(ratings.best_genre(spark, mapped)) == expected
+    assert rows_of(ratings.best_genre(spark, small_lake / "{table}.parquet")) == expected
 
 
 @pytest.mark.parametrize("genre_count", [0, genres.GENRE_BITS, genres.GENRE_BITS + 1])

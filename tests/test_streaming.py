@@ -60,3 +60,18 @@ def test_a_stream_of_empty_files_gives_an_empty_table(spark, empty_lake, monitor
     live = LiveTable(spark, monitor, tmp_path / "arrivals", tmp_path / "home")
     live.catch_up()
     assert_matches_sql(live.read(), empty_lake, plain_sql(monitor.summarize))
+
+
+def test_ordered_arrivals_let_event_ids_be_forgotten_without_a_miscount(spark, lake, tmp_path):
+    events = read_table(lake, "stage_events")
+    half = len(events) // 2
+    bounded = HOURLY_ERRORS.with_options(disorder="3 hours")
+    live = LiveTable(spark, bounded, tmp_path / "arrivals", tmp_path / "home")
+    for number, delivery in enumerate([events[:half], events[half:] + events[:half]]):
+        write_table(tmp_path / "arrivals" / f"{number}.parquet", "stage_events", delivery)
+        query = live.start()
+        query.awaitTermination()
+
+    assert_matches_sql(live.read(), lake, plain_sql(HOURLY_ERRORS.summarize))
+    [ids] = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert ids.numRowsTotal < 50
