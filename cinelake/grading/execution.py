@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from cinelake.sources.json_log import JsonLog
 from cinelake.sources.tables import Lake, film_locations, load
 from cinelake.sources.workspace import work_folder
 
+log = logging.getLogger(__name__)
+
 PREVIEW_CHARACTERS = 500
 
 # Enough rows to fill a preview even if each is as short as a row can be.
@@ -44,7 +48,11 @@ class Execution:
         """Whether both ran and hold the same rows. Unequal sizes settle it without a shuffle."""
         if not (self.ran and other.ran) or self.row_count != other.row_count:
             return False
-        return self.row_count == 0 or same_rows(self.result, other.result)
+        try:
+            return self.row_count == 0 or same_rows(self.result, other.result)
+        except AnalysisException as failure:
+            log.warning("Results of this type cannot be compared: %s", failure_reason(failure))
+            return False
 
 
 @contextmanager

@@ -10,10 +10,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import YearMonthIntervalType
 
 from cinelake.concurrency import time_limit
 from cinelake.functions.sql_text import strip_fences
 from cinelake.lake.catalog import Tables, failure_reason, register_tables
+from cinelake.operators.compare import by_position
 from cinelake.session import side_session
 from cinelake.sources.object_store import ObjectStore
 
@@ -93,7 +95,7 @@ class ReadOnlySql:
         try:
             with self.time_limit():
                 result = self.select(sql)
-                rows = [tuple(row) for row in result.take(cap + 1)]
+                rows = [tuple(row) for row in _fetchable(result).take(cap + 1)]
         except RefusedStatement as refusal:
             return Outcome("refused", error=str(refusal))
         except QUERY_FAILURES as failure:
@@ -108,3 +110,10 @@ class ReadOnlySql:
     def fetch_reply(self, reply: str | None, cap: int = ROW_CAP) -> Outcome:
         """`fetch` for a model's raw reply, which may be missing or wrapped in a code fence."""
         return self.fetch(self.clean(reply), cap)
+
+
+def _fetchable(result: DataFrame) -> DataFrame:
+    """Python has no type for an interval of months, so such a column is fetched as text."""
+    result = by_position(result)
+    months = [one.name for one in result.schema if isinstance(one.dataType, YearMonthIntervalType)]
+    return result.withColumns({name: F.col(name).cast("string") for name in months})

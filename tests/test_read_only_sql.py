@@ -15,6 +15,7 @@ REPLIES = [
     ("\xa0```sql\nselect count(*) from movies;\n```", "ok", 1, 1),
     ("SELECT ';', '{x}', ':y' -- DROP VIEW movies", "ok", 3, 1),
     ("SELECT transform(array(1), x -> x), 'reflect'", "ok", 2, 1),
+    ("SELECT INTERVAL 3 MONTH AS a, make_interval(1) AS a", "ok", 2, 1),
     ("SELECT * FROM actors", "empty", 4, 0),
     (None, "refused", None, None),
     ("DROP VIEW movies", "refused", None, None),
