@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import YearMonthIntervalType
+from pyspark.sql.types import CalendarIntervalType, YearMonthIntervalType
 
 from cinelake.concurrency import time_limit
 from cinelake.functions.sql_text import strip_fences
@@ -115,5 +115,6 @@ class ReadOnlySql:
 def _fetchable(result: DataFrame) -> DataFrame:
     """Python has no type for an interval of months, so such a column is fetched as text."""
     result = by_position(result)
-    months = [one.name for one in result.schema if isinstance(one.dataType, YearMonthIntervalType)]
+    with_months = (YearMonthIntervalType, CalendarIntervalType)
+    months = [column.name for column in result.schema if isinstance(column.dataType, with_months)]
     return result.withColumns({name: F.col(name).cast("string") for name in months})
