@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from cinelake.cli import main
+from cinelake.reports import find_reports
 from tests.support import read_table, rows_of, write_table
 
 MODEL = "tests.test_cli:always_counts"
@@ -26,6 +29,11 @@ def test_reports_are_listed_with_their_parameters(run):
     assert "busiest_actors(length=10)" in output and "stage_events(" not in output
 
 
+def test_the_readme_names_every_report():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in find_reports() if f"`{name}`" not in readme] == []
+
+
 def test_a_report_takes_parameters_and_writes_its_result(run, spark, small_lake, tmp_path):
     options = ["--set", "genre=Drama", "--set", "length=2", "--out", tmp_path / "out"]
     assert run("report", "leading_genre_directors", "--lake", small_lake, *options)[0] == 0
