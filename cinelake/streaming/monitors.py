@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,7 @@ def hourly_errors(events: DataFrame, *, disorder: str | None = None) -> DataFram
         hour_start(F.col("ended_at")).alias("hour_start"),
         has_error_marker("message").alias("failed"),
     )
+    executions = _thin_out_copies(executions)
     if disorder:
         executions = executions.withWatermark("received_at", disorder)
     tries, failures = F.count("*"), F.count_if("failed")
@@ -49,6 +53,21 @@ def hourly_errors(events: DataFrame, *, disorder: str | None = None) -> DataFram
     )
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    A stream's `dropDuplicates` has no step before its shuffle, so a flood of one event's copies
+    would all land in one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 def finished_traces(events: DataFrame) -> DataFrame:
     """The waiting time of each question that has been answered.
 

@@ -75,3 +75,15 @@ def test_ordered_arrivals_let_event_ids_be_forgotten_without_a_miscount(spark, l
     assert_matches_sql(live.read(), lake, plain_sql(HOURLY_ERRORS.summarize))
     [ids] = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
     assert ids.numRowsTotal < 50
+
+
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, small_lake, tmp_path):
+    event = next(row for row in read_table(small_lake, "stage_events") if row["stage_no"] == 3)
+    write_table(tmp_path / "arrivals" / "0.parquet", "stage_events", [event] * 50_000)
+    live = LiveTable(spark, HOURLY_ERRORS, tmp_path / "arrivals", tmp_path / "home")
+    query = live.start()
+    query.awaitTermination()
+
+    assert [row.tries for row in live.read().collect()] == [1]
+    [ids] = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert ids.customMetrics["numDroppedDuplicateRows"] < 50
