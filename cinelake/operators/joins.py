@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -39,7 +40,7 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(rows) or fits_broadcast(per_key):
         return rows.join(per_key, keys, how)
-    hot = hot_key_hashes(rows, keys)
+    hot = hot_key_hashes(rows, *keys)
     if not hot:
         return rows.join(per_key, keys, how)
 
@@ -53,10 +54,12 @@ def skew_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+@functools.lru_cache(maxsize=8)
+def hot_key_hashes(rows: DataFrame, *keys: str) -> list[int]:
     """The `xxhash64` of each key that would fill half a shuffle partition on its own.
 
-    There are at most twice as many such keys as partitions, however large the table is.
+    There are at most twice as many such keys as partitions, however large the table is. They are
+    remembered, so that a loop can join the same frame again without another pass over it.
     """
     most = 2 * shuffle_partitions(rows)
     counts = (
