@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -9,12 +10,19 @@ from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 # Queries in flight at once. One query alone leaves the cluster idle between its stages.
 WORKERS = 8
 
+# How Spark's messages start when a job is cancelled or the application is ending.
+STOPPED = re.compile(
+    r"\[SPARK_JOB_CANCELLED\]|Job \d+ cancelled|SparkContext has been shutdown"
+    r"|Cannot call methods on a stopped SparkContext"
+)
+
 Item = TypeVar("Item")
 Product = TypeVar("Product")
 
@@ -53,23 +61,38 @@ def _submit(pool: ThreadPoolExecutor, spark: SparkSession, work: Callable, item:
 
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
-    """Cancel the jobs that this thread runs inside the block once `seconds` have passed."""
-    if seconds is None:
-        yield
-        return
-    context, tag, finished = spark.sparkContext, uuid.uuid4().hex, threading.Event()
+    """Cancel the jobs that this thread runs inside the block once `seconds` have passed, if given.
+
+    That raises `TimeoutError`. Jobs stopped by anyone else raise `InterruptedError`, which callers
+    must not mistake for a fault of the query.
+    """
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    finished, overdue = threading.Event(), threading.Event()
 
     def cancel_when_due() -> None:
         # A query is a series of jobs, and one cancellation may fall between two of them.
-        patience = seconds
-        while not finished.wait(patience):
+        while not finished.wait(0.5 if overdue.is_set() else seconds):
+            overdue.set()
             context.cancelJobsWithTag(tag)
-            patience = 0.5
 
     context.addJobTag(tag)
-    threading.Thread(target=cancel_when_due, daemon=True).start()
+    if seconds is not None:
+        threading.Thread(target=cancel_when_due, daemon=True).start()
     try:
         yield
+    except Py4JJavaError as failure:
+        if overdue.is_set():
+            raise TimeoutError(f"The query took more than {seconds} seconds.") from failure
+        if _was_stopped(failure):
+            raise InterruptedError("The query was stopped from outside.") from failure
+        raise
     finally:
         finished.set()
         context.removeJobTag(tag)
+
+
+def _was_stopped(failure: Py4JJavaError) -> bool:
+    cause = failure.java_exception
+    while cause is not None and not STOPPED.match(cause.getMessage() or ""):
+        cause = cause.getCause()
+    return cause is not None

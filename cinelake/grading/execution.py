@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -61,21 +61,18 @@ def executed(gate: ReadOnlySql, sql: str) -> Iterator[Execution]:
 
     A bare count would skip the columns, and with them the errors that they raise.
     """
-    result = None
-    try:
-        with gate.time_limit():
-            result = by_position(gate.select(sql)).persist()
-            printed = F.struct("*").cast("string").substr(1, PREVIEW_CHARACTERS)
-            head = [row[0] for row in result.select(printed).take(PREVIEW_ROWS)]
-            row_count = len(head) if len(head) < PREVIEW_ROWS else result.count()
-        execution = Execution(f"[{', '.join(head)}]"[:PREVIEW_CHARACTERS], result, row_count)
-    except QUERY_FAILURES as failure:
-        execution = Execution(f"SQL ERROR: {failure_reason(failure)}"[:PREVIEW_CHARACTERS])
-    try:
+    with ExitStack() as cleanup:
+        try:
+            with gate.time_limit():
+                result = by_position(gate.select(sql)).persist()
+                cleanup.callback(result.unpersist)
+                printed = F.struct("*").cast("string").substr(1, PREVIEW_CHARACTERS)
+                head = [row[0] for row in result.select(printed).take(PREVIEW_ROWS)]
+                row_count = len(head) if len(head) < PREVIEW_ROWS else result.count()
+            execution = Execution(f"[{', '.join(head)}]"[:PREVIEW_CHARACTERS], result, row_count)
+        except QUERY_FAILURES as failure:
+            execution = Execution(f"SQL ERROR: {failure_reason(failure)}"[:PREVIEW_CHARACTERS])
         yield execution
-    finally:
-        if result is not None:
-            result.unpersist()
 
 
 def guarded_select(

@@ -39,7 +39,7 @@ class RefusedStatement(ValueError):
 
 
 # What a bad statement can raise. The last two come from values that Python cannot represent.
-QUERY_FAILURES = (PySparkException, Py4JJavaError, ValueError, OverflowError)
+QUERY_FAILURES = (PySparkException, Py4JJavaError, TimeoutError, ValueError, OverflowError)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,9 @@
+import threading
 import time
 
 import pytest
 
-from cinelake.grading.execution import guarded_select
+from cinelake.grading.execution import executed, guarded_select
 from cinelake.plans.read_only import ReadOnlySql
 from cinelake.sources.tables import film_locations
 from tests.support import write_lake
@@ -72,3 +73,24 @@ def test_a_runaway_query_is_stopped(spark):
     assert gate.fetch("SELECT max(hash(id)) FROM range(100000000000000)").status == "error"
     assert time.monotonic() - started < 30
     assert gate.fetch("SELECT 1").rows == [(1,)]
+
+
+def test_a_stop_from_outside_is_not_taken_for_a_failing_query(spark, gate):
+    runaway = "SELECT max(hash(id)) FROM range(100000000000000)"
+    two_runaways = f"{runaway} UNION {runaway} WHERE id > 0"
+    finished = threading.Event()
+
+    def keep_cancelling():
+        while not finished.wait(1):
+            spark.sparkContext.cancelAllJobs()
+
+    canceller = threading.Thread(target=keep_cancelling)
+    canceller.start()
+    try:
+        with pytest.raises(InterruptedError):
+            gate.fetch(f"SELECT * FROM movies WHERE id > ({runaway})")
+        with pytest.raises(InterruptedError), executed(gate, two_runaways):
+            pass
+    finally:
+        finished.set()
+        canceller.join()
