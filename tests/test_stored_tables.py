@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -100,3 +101,8 @@ def test_the_current_version_is_found_at_any_length_of_history(spark, tmp_path):
     for number in range(1, 20):
         versions.publish({"number": number})
         assert versions.current() == {"number": versions.number()} == {"number": number}
+
+
+def test_only_a_local_session_falls_back_to_a_folder_of_its_own():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert Path(workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
