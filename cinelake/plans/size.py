@@ -12,6 +12,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return threshold >= 0 and plan.optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def fits_one_split(frame: DataFrame) -> bool:
+    """Whether the frame is estimated to be within `spark.sql.files.maxPartitionBytes`."""
+    plan = frame._jdf.queryExecution()
+    limit = plan.sparkSession().sessionState().conf().filesMaxPartitionBytes()
+    return plan.optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of tasks that a shuffle of this frame is spread over."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
