@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelake.plans.size import fits_one_split
 from cinelake.sources.tables import Lake, locate
 
 SCHEMAS = {
@@ -16,9 +17,17 @@ SCHEMAS = {
 
 
 def load(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
-    """A corpus table with all its columns. `SCHEMAS` lists those that the jobs rely on."""
+    """A corpus table with all its columns. `SCHEMAS` lists those that the jobs rely on.
+
+    Work on text is heavy, so a table that one task would read alone is dealt out to all cores.
+    """
     source = locate(lake, table)
-    return source if isinstance(source, DataFrame) else spark.read.parquet(os.fspath(source))
+    if isinstance(source, DataFrame):
+        return source
+    rows = spark.read.parquet(os.fspath(source))
+    if len(rows.inputFiles()) == 1 and fits_one_split(rows):
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def tokenizer_path(file: str | os.PathLike) -> str:
