@@ -201,12 +201,11 @@ def _with_words(passages: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each passage's `words`. A document is split once, however many passages it has."""
     details = [name for name in passages.columns if name not in DOCUMENT]
     wanted = passages.groupBy(DOCUMENT).agg(F.collect_set(F.struct(*details)).alias("wanted"))
-    return (
-        texts.join(wanted, DOCUMENT)
-        .select(*DOCUMENT, "wanted", words_of(F.col("text")).alias("words"))
-        .select(*DOCUMENT, "words", F.inline("wanted"))
-        .withColumn("words", F.slice("words", F.col("start") + 1, F.col("length")))
+    split = texts.join(wanted, DOCUMENT).withColumn("all", words_of(F.col("text")))
+    filled = F.transform(
+        "wanted", lambda one: one.withField("words", F.slice("all", one.start + 1, one.length))
     )
+    return split.select(*DOCUMENT, F.inline(filled))
 
 
 def _repeated_intervals(shard: pa.Table, window: int) -> pa.RecordBatch:
