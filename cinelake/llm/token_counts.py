@@ -85,6 +85,9 @@ class ShortcutEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.special = re.compile("|".join(re.escape(one["content"]) for one in special) or "(?!)")
+        # White space before a special token ends a text of its own, so no cut is made there.
+        self.may_follow_cut = IS_SOLID.copy()
+        self.may_follow_cut[[one["content"].encode()[0] for one in special]] = False
         self.whole_tokens = prove_whole_tokens(self.tokenizer)
         self.remembered: dict[bytes, bytes] = {}
         if self.encode(pa.array([PROBE]))[0].tolist() != self._encode_plainly(PROBE):
@@ -103,7 +106,7 @@ class ShortcutEncoder:
         data, byte_bounds = flat_bytes(texts)
         spaces = np.flatnonzero(data[:-1] <= 0x20)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = IS_SPACE.take(data.take(spaces)) & IS_SOLID.take(data.take(spaces + 1))
+        is_cut[spaces] = IS_SPACE[data[spaces]] & self.may_follow_cut[data[spaces + 1]]
         is_cut[byte_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
