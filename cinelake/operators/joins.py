@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.plans.size import fits_broadcast, shuffle_partitions
-from cinelake.sources.workspace import materialize
 
 SALTED_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 SALTS_PER_PARTITION = 4
@@ -47,7 +46,8 @@ def skew_join(
     salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     is_hot = F.xxhash64(*keys).isin(hot)
     # The partition id parts exact copies, and unlike a random number it is the same on a retry.
-    spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    spread = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     salted = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
     repeated = per_key.withColumn("_salt", F.explode(every_salt))
@@ -94,18 +94,22 @@ def lookup_join(
 
     Spark cannot know that a search by name leaves a handful of rows, and would shuffle the whole
     table to meet them. Up to `max_ids` ids become a filter on the table's scan instead, where
-    Parquet statistics can skip most of it. More ids than that take the shuffle.
+    Parquet statistics can skip most of it. More ids than that take the shuffle. The search runs
+    twice, and nothing is stored.
     """
     if how not in ("inner", "left_semi"):
         raise ValueError(f"A lookup is an inner or a left_semi join, not {how}")
     if fits_broadcast(table):
         return table.join(wanted, key, how)
-    if how == "inner":
-        # It is needed twice, and once stored its true size decides whether it is broadcast.
-        wanted = materialize(wanted)
-    distinct_ids = wanted.select(key).dropna().distinct()
-    ids = [row[key] for row in distinct_ids.take(max_ids + 1)]
-    if len(ids) > max_ids:
-        return skew_join(table, wanted if how == "inner" else distinct_ids, key, how)
-    found = table.filter(f"`{key}` IN ({', '.join(f'{one:d}' for one in ids)})" if ids else "false")
-    return skew_join(found, wanted, key) if how == "inner" else found
+    per_id = wanted.dropna(subset=key).groupBy(key).count()
+    repeats = dict(per_id.orderBy(F.desc("count")).take(max_ids + 1))
+    if len(repeats) <= max_ids:
+        listed = ", ".join(f"{one:d}" for one in sorted(repeats))
+        table = table.filter(f"`{key}` IN ({listed})" if repeats else "false")
+        if how == "left_semi":
+            return table
+    if how == "left_semi":
+        return skew_join(table, per_id.select(key), key, how)
+    if max(repeats.values(), default=0) >= MIN_HOT_ROWS:
+        return skew_join(wanted, table, key)
+    return skew_join(table, wanted, key)
