@@ -13,9 +13,6 @@ from cinelake.operators.ranking import highest, leaderboard, winner
 from cinelake.sources.tables import Lake
 from cinelake.sources.workspace import materialize
 
-# The most genres whose set fits in the bits of one signed 64-bit integer.
-GENRE_BITS = 63
-
 
 def newest_genre_movies(
     spark: SparkSession, lake: Lake, *, genre: str = "Action", after: int = 1990, length: int = 15
@@ -59,7 +56,7 @@ def actors_in_all_genres(
 ) -> DataFrame:
     """The ids of the known actors who appeared in every one of these genres."""
     films = FilmTables(spark, lake)
-    in_all = _genres_played(films, genres).filter(F.col("played") == 2 ** len(genres) - 1)
+    in_all = _genres_played(films, genres).filter(F.size("played") == len(set(genres)))
     known = films.actors.select("actor_id").distinct()
     return in_all.join(known, "actor_id", "left_semi").select("actor_id")
 
@@ -75,15 +72,15 @@ def actors_never_in_genre(
     """
     films = FilmTables(spark, lake)
     played = materialize(_genres_played(films, genres))
-    by_anyone = played.agg(F.bit_or("played")).scalar()
-    by_unknown = played.filter(F.col("actor_id").isNull()).agg(F.bit_or("played")).scalar()
+    cast_genres = played.select("actor_id", F.explode("played").alias("genre"))
+    by_anyone = cast_genres.agg(F.collect_set("genre")).scalar()
+    by_unknown = cast_genres.filter(F.col("actor_id").isNull()).agg(F.collect_set("genre")).scalar()
     own = F.when(F.col("actor_id").isNull(), by_anyone).otherwise(F.col("played"))
-    possible = F.coalesce(own, F.lit(0)).bitwiseOR(F.coalesce(by_unknown, F.lit(0)))
     return (
         skew_join(films.actors.select("actor_id", *NAME), played, "actor_id", "left")
-        .withColumn("possible", possible)
-        .select(F.posexplode(F.lit(list(genres))).alias("bit", "genre"), "*")
-        .filter(F.bit_get("possible", "bit") == 0)
+        .withColumn("possible", F.concat(F.coalesce(own, F.array()), by_unknown))
+        .withColumn("genre", F.explode(F.lit(list(genres))))
+        .filter(~F.array_contains("possible", F.col("genre")))
         .select("genre", "actor_id", *NAME)
     )
 
@@ -106,31 +103,21 @@ def most_versatile_actor(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def _genre_counts(films: FilmTables, links: DataFrame, person: str) -> DataFrame:
-    """`genre_count` for each person whom `links` ties to a tagged movie.
-
-    While all genres fit a bit set, no link is repeated for its movie's genres.
-    """
-    tags = films.genre_tags
-    genres = [row.genre for row in tags.select("genre").dropna().distinct().take(GENRE_BITS + 1)]
-    if len(genres) <= GENRE_BITS:
-        played = _genre_bits(tags, genres, links, person)
-        return played.select(person, F.bit_count("played").cast("long").alias("genre_count"))
-    tagged = skew_join(links, tags.distinct(), "movie_id")
-    return tagged.groupBy(person).agg(F.count_distinct("genre").alias("genre_count"))
+    """`genre_count` for each person whom `links` ties to a tagged movie."""
+    played = _genre_sets(films.genre_tags, links, person)
+    return played.select(person, F.size("played").cast("long").alias("genre_count"))
 
 
 def _genres_played(films: FilmTables, genres: Sequence[str]) -> DataFrame:
-    """The bit sets of the actors, the null id included, who appeared in any of these genres."""
-    if not 0 < len(genres) <= GENRE_BITS:
-        raise ValueError(f"Choose between 1 and {GENRE_BITS} genres")
+    """Those of these genres that each actor, the null id included, appeared in, if any."""
+    if not genres:
+        raise ValueError("Choose at least one genre")
     tags = films.genre_tags.filter(F.col("genre").isin(*genres))
-    return _genre_bits(tags, genres, films.cast, "actor_id")
+    return _genre_sets(tags, films.cast, "actor_id")
 
 
-def _genre_bits(tags: DataFrame, genres: Sequence[str], links: DataFrame, person: str) -> DataFrame:
-    """For each person the bit set `played`, in which bit i stands for `genres[i]`."""
-    bits = [F.when(F.col("genre") == genre, 2**i).otherwise(0) for i, genre in enumerate(genres)]
-    tag_bits = sum(bits, F.lit(0).cast("long"))
-    movies = tags.groupBy("movie_id").agg(F.bit_or(tag_bits).alias("played"))
-    linked = skew_join(links, movies, "movie_id")
-    return linked.groupBy(person).agg(F.bit_or("played").alias("played"))
+def _genre_sets(tags: DataFrame, links: DataFrame, person: str) -> DataFrame:
+    """Each person's set of genres `played`. A link is repeated for its genres after the shuffle."""
+    movies = tags.groupBy("movie_id").agg(F.collect_set("genre").alias("genres"))
+    linked = skew_join(links, movies, "movie_id").withColumn("genre", F.explode_outer("genres"))
+    return linked.groupBy(person).agg(F.collect_set("genre").alias("played"))

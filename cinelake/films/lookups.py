@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 
 from cinelake.films.tables import NAME, FilmTables, as_rating, is_named
 from cinelake.operators.joins import lookup_join
-from cinelake.plans.size import fits_broadcast
 from cinelake.sources.tables import Lake, load
-from cinelake.sources.workspace import materialize, materialize_counted
-
-# Tags tried for each row of a sample, since some of them lead to no movie.
-TAGS_PER_SAMPLE_ROW = 20
 
 
 def search(table: DataFrame, searches: Mapping[str, Column]) -> DataFrame:
@@ -139,15 +134,6 @@ def _directing_by(films: FilmTables, first_name: str, last_name: str) -> DataFra
 
 
 def movie_genre_sample(spark: SparkSession, lake: Lake, *, size: int = 50) -> DataFrame:
-    """Any `size` pairs of a movie and one of its genres, for a quick look.
-
-    On large tables a few tags are looked up first. Only if they fall short are both joined in full.
-    """
+    """Any `size` pairs of a movie and one of its genres, for a quick look."""
     films = FilmTables(spark, lake)
-    titles, tags = films.movies.select("movie_id", "name"), films.genre_tags
-    if not fits_broadcast(tags):
-        some_tags = materialize(tags.dropna(subset="movie_id").limit(size * TAGS_PER_SAMPLE_ROW))
-        sample, rows = materialize_counted(lookup_join(titles, some_tags, "movie_id").limit(size))
-        if rows == size:
-            return sample
-    return titles.join(tags, "movie_id").limit(size)
+    return films.movies.select("movie_id", "name").join(films.genre_tags, "movie_id").limit(size)

@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.sequence import number_rows
-from cinelake.plans.size import fits_broadcast
-
 
 def highest(measure: str, *tie_breakers: str) -> list[Column]:
     """Sort by `measure` descending, then by the tie-breakers ascending. Nulls come last."""
@@ -21,25 +18,19 @@ def lowest(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
-def with_places(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
+def with_places(few_rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """All rows sorted, and numbered from 1 in a first column `place`.
 
-    Only a frame that is known to be small is numbered in one task.
+    One task does it, so this is for summaries whose length does not follow the tables' size, such
+    as one row per year or genre. `sequence.number_rows` numbers anything longer.
     """
-    if fits_broadcast(frame):
-        return _place_few(frame, order)
-    numbered = number_rows(frame, order, "place")
-    return numbered.select(F.col("place").cast("int"), *frame.columns).orderBy("place")
+    place = F.row_number().over(Window.orderBy(*order)).alias("place")
+    return few_rows.select(place, "*").sortWithinPartitions("place")
 
 
 def leaderboard(frame: DataFrame, order: Sequence[Column], length: int) -> DataFrame:
     """The first `length` rows with their `place`. Each task passes on only its own best rows."""
-    return _place_few(frame.orderBy(*order).limit(length), order)
-
-
-def _place_few(few_rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    place = F.row_number().over(Window.orderBy(*order)).alias("place")
-    return few_rows.select(place, "*").sortWithinPartitions("place")
+    return with_places(frame.orderBy(*order).limit(length), order)
 
 
 def winner(frame: DataFrame, order: Sequence[Column]) -> DataFrame:

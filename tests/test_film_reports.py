@@ -150,8 +150,8 @@ def test_a_lake_may_be_a_pattern_or_map_names_to_paths_and_frames(spark, small_l
     assert rows_of(ratings.best_genre(spark, small_lake / "{table}.parquet")) == expected
 
 
-@pytest.mark.parametrize("genre_count", [0, genres.GENRE_BITS, genres.GENRE_BITS + 1])
-def test_genres_are_counted_whether_or_not_they_fit_a_bit_set(spark, tmp_path, genre_count):
+@pytest.mark.parametrize("genre_count", [0, 100])
+def test_any_number_of_genres_is_counted(spark, tmp_path, genre_count):
     lake = write_lake(
         tmp_path,
         actors=[(1, "A", "B", "F")],
@@ -159,3 +159,6 @@ def test_genres_are_counted_whether_or_not_they_fit_a_bit_set(spark, tmp_path, g
         movies_genres=[(0, None), *[(i % 2, f"Genre {i}") for i in range(genre_count)] * 2],
     )
     assert rows_of(genres.most_versatile_actor(spark, lake)) == [(1, "A", "B", genre_count)]
+    hundred = [f"Genre {i}" for i in range(100)]
+    assert genres.actors_in_all_genres(spark, lake, genres=hundred).count() == (genre_count == 100)
+    assert genres.actors_never_in_genre(spark, lake, genres=hundred).count() == 100 - genre_count

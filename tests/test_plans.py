@@ -68,5 +68,19 @@ def test_shuffles_are_as_few_as_can_be(plan, job, shuffles):
     assert plan(job).count("Exchange ") == shuffles
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lookups.credits_of_title,
+        lookups.director_filmography,
+        lookups.movie_genre_sample,
+        ratings.high_rated_years,
+        totals.release_years,
+    ],
+)
+def test_lookups_and_short_rankings_store_nothing(shuffling_spark, small_lake, job):
+    assert all(small_lake.name in file for file in job(shuffling_spark, small_lake).inputFiles())
+
+
 def test_each_json_plan_is_parsed_once(plan):
     assert plan(query_plans.plan_table_usage).count("from_json") == 1
