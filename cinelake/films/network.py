@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.films.tables import NAME, FilmTables, is_named
-from cinelake.operators.graph import connected_components, distances
+from cinelake.operators.distances import distances
+from cinelake.operators.graph import connected_components
 from cinelake.operators.joins import skew_join
 from cinelake.operators.pairs import Members, frequent_pairs, labels_met_in_group
 from cinelake.sources.tables import Lake
+from cinelake.sources.workspace import materialize
 
 
 def actor_director_partnerships(
@@ -53,6 +55,7 @@ def collaboration_distance(
 def cast_components(spark: SparkSession, lake: Lake) -> DataFrame:
     """Each actor's network of co-stars: its smallest actor id and its number of actors."""
     cast = FilmTables(spark, lake).cast
-    actors = connected_components(cast.toDF("member", "group")).toDF("actor_id", "component_id")
+    components = connected_components(cast.toDF("member", "group"))
+    actors = materialize(components.toDF("actor_id", "component_id"))
     sizes = actors.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return skew_join(actors, sizes, "component_id").select(*actors.columns, "component_size")

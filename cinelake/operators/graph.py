@@ -1,31 +1,23 @@
 """Connectivity among members of groups, such as actors who share movies.
 
-Both operators take `memberships` with the 64-bit columns `member` and `group`, and work on those
-links directly. The members of a group are never paired with one another, so the work stays linear
-in the links however large a group is. Every step is stored, so that lineage stays short.
+The input is `memberships` with the 64-bit columns `member` and `group`. The members of a group are
+never paired with one another, so the work stays linear in the links however large a group is. Every
+step is stored, so that lineage stays short.
 """
 
 from __future__ import annotations
 
-import functools
-import itertools
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators import graph_tasks
-from cinelake.operators.joins import having_match, skew_join
+from cinelake.operators.joins import skew_join
 from cinelake.sources.workspace import materialize, materialize_counted
 
 EDGES_PER_TASK = 1_000_000
 
-# Once no more links than this are unexplored, a search ends in one task, not a job per step.
-TAIL_LINKS = 100_000
-
-# A search that gets this deep is following chains, and drops the links that it can never reach.
-DEEP_SEARCH = 16
-
 
 def connected_components(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each `member` with its `component`: the smallest member that it is connected to.
@@ -37,7 +29,8 @@ def connected_components(memberships: DataFrame, edges_per_task: int = EDGES_PER
     """
     links = memberships.select("member", "group").dropna()
     anchors = links.groupBy("group").agg(F.min("member").alias("anchor"))
-    edges = skew_join(links, anchors, "group").select("member", "anchor").toDF("one", "other")
+    tied = skew_join(links, anchors, "group").select("member", "anchor")
+    edges = tied.distinct().toDF("one", "other")
 
     levels = []
     while True:
@@ -75,65 +68,3 @@ def _gather_neighbours(edges: DataFrame, count: int, edges_per_task: int, seed:
     return edges.repartitionByRange(
         tasks, F.when(heads, F.col("one")).otherwise(F.col("other")), "one", "other"
     )
-
-
-def distances(
-    memberships: DataFrame,
-    sources: DataFrame,
-    tail_links: int = TAIL_LINKS,
-    deep_search: int = DEEP_SEARCH,
-) -> DataFrame:
-    """Each `member` that a source can reach, with its `distance` in shared groups.
-
-    A breadth-first search from all sources at once, without a limit on depth. A group is spent once
-    it has been entered. Whenever half of the links are spent they are dropped, so the many small
-    steps at the end of a search read little.
-    """
-    links = memberships.select("member", "group").dropna()
-    stored = unexplored = links.count()
-    frontier = materialize(sources.select("member").dropna().distinct())
-    reached = frontier.withColumn("distance", F.lit(0))
-    spent: list[DataFrame] = []
-    for distance in itertools.count(1):
-        groups = skew_join(links, frontier, "member", "left_semi").select("group").distinct()
-        # Of the spent groups, a frontier can touch only those through which it was reached.
-        spent.append(materialize(groups.join(spent[-1], "group", "left_anti") if spent else groups))
-        frontier, width, links_used = _newcomers(links, spent[-1], frontier)
-        if not width:
-            return reached
-        reached = reached.union(frontier.withColumn("distance", F.lit(distance)))
-        unexplored -= links_used
-        if unexplored <= max(tail_links, stored // 2) or distance == deep_search:
-            links = skew_join(links, functools.reduce(DataFrame.union, spent), "group", "left_anti")
-            if distance == deep_search:
-                links, unexplored = materialize_counted(_reachable(materialize(links), frontier))
-            elif unexplored > tail_links:
-                links = materialize(links)
-            stored, spent = unexplored, []
-        if unexplored <= tail_links:
-            return reached.union(_search_tail(links, frontier, distance))
-
-
-def _reachable(links: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The links of those components that hold a member of the frontier."""
-    members = connected_components(links)
-    in_reach = having_match(members, members.join(frontier, "member"), "component")
-    return skew_join(links, in_reach.select("member"), "member", "left_semi")
-
-
-def _newcomers(
-    links: DataFrame, entered: DataFrame, frontier: DataFrame
-) -> tuple[DataFrame, int, int]:
-    """The entered groups' members beyond the frontier, their number, and the groups' links."""
-    members = skew_join(links, entered, "group", "left_semi").groupBy("member").count()
-    met = materialize(members.join(frontier.withColumn("is_old", F.lit(True)), "member", "left"))
-    is_new = F.col("is_old").isNull()
-    width, links_used = met.agg(F.count_if(is_new), F.sum("count")).collect()[0]
-    return met.filter(is_new).select("member"), width, links_used or 0
-
-
-def _search_tail(links: DataFrame, frontier: DataFrame, distance: int) -> DataFrame:
-    marked = links.join(frontier.withColumn("is_start", F.lit(True)), "member", "left")
-    return marked.repartition(1).mapInArrow(
-        graph_tasks.search_from(distance), "member bigint, distance int"
-    )

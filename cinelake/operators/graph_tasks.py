@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -46,32 +45,3 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
         pairs = root[pairs]
         pairs = pairs[:, pairs[0] != pairs[1]]
     return pa.record_batch({"node": nodes, "root": nodes[root]})
-
-
-def search_from(start_distance: int) -> Callable[[Batches], Batches]:
-    """A task that continues a breadth-first search from the members marked `is_start`."""
-
-    def search(batches: Batches) -> Batches:
-        groups_of, members_of, seen = defaultdict(list), defaultdict(list), set()
-        for batch in batches:
-            columns = batch.select(["member", "group", "is_start"]).to_pydict()
-            for member, group, is_start in zip(*columns.values()):
-                groups_of[member].append(group)
-                members_of[group].append(member)
-                if is_start:
-                    seen.add(member)
-        frontier, distance, found = set(seen), start_distance, {}
-        while frontier:
-            entered = {group for member in frontier for group in groups_of[member]}
-            frontier = {member for group in entered for member in members_of.pop(group, ())} - seen
-            seen |= frontier
-            distance += 1
-            found.update(dict.fromkeys(frontier, distance))
-        yield pa.record_batch(
-            {
-                "member": pa.array(found.keys(), pa.int64()),
-                "distance": pa.array(found.values(), pa.int32()),
-            }
-        )
-
-    return search

@@ -35,6 +35,9 @@ class Location:
         listing = self._files.listStatus(self._handle)
         return {entry.getPath().getName(): entry.getLen() for entry in listing}
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._handle)
+
     def read_text(self) -> str:
         stream = self._files.open(self._handle)
         try:

@@ -72,3 +72,22 @@ def materialize_counted(frame: DataFrame, where: Column | None = None) -> tuple[
     """`materialize`, also giving the number of rows, or of those that pass `where`."""
     stored = materialize(frame)
     return stored, (stored if where is None else stored.filter(where)).count()
+
+
+class GrowingTable:
+    """An intermediate table that a loop adds to. However many parts it has, one scan reads it."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self._reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        self._folder = Location(spark, scratch_folder(spark))
+        self._folder.make_folder()
+
+    def add(self, frame: DataFrame) -> DataFrame:
+        """Store a part, and read that part."""
+        path = join_path(self._folder.path, uuid.uuid4().hex)
+        frame.write.parquet(path)
+        return self._reader.parquet(path)
+
+    def read(self) -> DataFrame:
+        """The parts stored so far."""
+        return self._reader.parquet(self._folder.path)

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from cinelake.films import network
-from cinelake.operators import graph
+from cinelake.operators import distances, graph
 from tests.support import frame, read_table
 
 LINKS = "member bigint, group bigint"
@@ -77,26 +77,35 @@ def test_components_span_many_tasks(spark, links):
     assert sorted(found.collect()) == sorted(components(links).items())
 
 
-@pytest.mark.parametrize("length, tail_links", [(6, 0), (2_000, 3_995)])
-def test_search_follows_a_chain_to_its_end(shuffling_spark, length, tail_links):
-    links = [*chain(range(length)), (-1, -1), (0, None), (-2, None)]
-    sources = frame(shuffling_spark, "member bigint", [(0,), (0,), (-7,), (None,)])
-    found = graph.distances(frame(shuffling_spark, LINKS, links), sources, tail_links)
-    assert sorted(found.collect()) == [(-7, 0), *[(i, i) for i in range(length)]]
-
-
-def test_search_without_a_one_task_tail_equals_brute_force(spark, small_lake):
-    links = cast_links(small_lake)
-    source = max(member for member, group in links if group == 100 and member)
-    found = graph.distances(
-        frame(spark, LINKS, links), frame(spark, "member bigint", [(source,)]), tail_links=0
-    )
-    assert sorted(found.collect()) == sorted(search(links, [source]).items())
+@pytest.fixture
+def rounds(monkeypatch):
+    """A list that grows by one with each round of a search."""
+    improved, calls = distances._improved, []
+    monkeypatch.setattr(distances, "_improved", lambda *args: calls.append(1) or improved(*args))
+    return calls
+
+
+def test_a_long_shuffled_chain_behind_a_hub_takes_few_rounds(spark, rounds):
+    members = random.Random(3).sample(range(1_000), 1_000)
+    extras = [(10_000 + place, place) for place in range(1, 1_000)]
+    hub = [(member, -1) for member in (members[0], *range(-5_000, -10))]
+    links = [*chain(members), *extras, *hub, *hub, (-1, -2), (0, None), (-2, None)]
+    sources = frame(spark, "member bigint", [(-11,), (-11,), (-7,), (None,)])
+    found = dict(distances.distances(frame(spark, LINKS, links), sources).collect())
+    assert found == {
+        **{member: 1 for member, _ in hub},
+        **{member: place + 1 for place, member in enumerate(members)},
+        **{member: place + 1 for member, place in extras},
+        -11: 0,
+        -7: 0,
+    }
+    assert len(rounds) < 35
 
 
-def test_a_deep_search_is_not_held_up_by_links_out_of_its_reach(spark):
-    unreachable = [(-member, -1) for member in range(1, 5_000)]
-    links = frame(spark, LINKS, chain(range(1_000)) + unreachable)
-    sources = frame(spark, "member bigint", [(0,)])
-    found = graph.distances(links, sources, tail_links=2_000, deep_search=2)
-    assert sorted(found.collect()) == [(i, i) for i in range(1_000)]
+def test_shortcuts_around_loops_and_ladders_leave_the_distances_exact(spark):
+    chance = random.Random(4)
+    links = [(i, (i + step) % 120) for i in range(120) for step in (0, 1, chance.randint(0, 3))]
+    links += [(chance.randrange(120), chance.randrange(120)) for _ in range(3)]
+    sources = frame(spark, "member bigint", [(0,), (17,)])
+    found = distances.distances(frame(spark, LINKS, links), sources)
+    assert dict(found.collect()) == search(links, [0, 17])
