@@ -25,16 +25,17 @@ def frequent_pairs(
 
     The inputs are `(left, group)` and `(right, group)`; pass the smaller one as `right`.
 
-    A pair with k shared groups still shares one after any k - 1 groups are taken away. So each
-    right member sets aside up to k - 1 of its groups that are crowded on both sides, pairs are
-    found through the rest, and only those pairs are looked up in the groups set aside.
+    A member with fewer than k groups is in no pair with k, and is dropped first. And a pair with k
+    shared groups still shares one after any k - 1 groups are taken away. So each right member sets
+    aside up to k - 1 of its groups that are crowded on both sides, pairs are found through the
+    rest, and only those pairs are looked up in the groups set aside.
     """
-    left, right = left.dropna(), right.dropna().distinct()
+    right = _regulars(right.dropna(), "right", at_least)
+    left = _regulars(having_match(left.dropna(), right, "group"), "left", at_least)
     crowded = _counts_above(right, "group", crowd)
     if at_least < 2 or crowded.isEmpty():
         return _count_shared(left, right).filter(F.col("shared") >= at_least)
 
-    left, right = materialize(left.distinct()), materialize(right)
     crowded_left = materialize(having_match(left, crowded, "group"))
     largest_first = Window.partitionBy("right").orderBy(F.desc("count"), "group")
     set_aside = materialize(
@@ -53,13 +54,20 @@ def frequent_pairs(
     return totals.filter(F.col("shared") >= at_least)
 
 
+def _regulars(links: DataFrame, member: str, at_least: int) -> DataFrame:
+    """The different links, stored, of the members that have `at_least` different groups."""
+    different = materialize(links.distinct())
+    members = _counts_above(different, member, at_least - 1)
+    return materialize(skew_join(different, members, member, "left_semi"))
+
+
 def _counts_above(rows: DataFrame, key: str, bound: int) -> DataFrame:
     return rows.groupBy(key).count().filter(F.col("count") > bound)
 
 
 def _count_shared(left: DataFrame, right: DataFrame) -> DataFrame:
     meetings = skew_join(left, right, "group")
-    return meetings.groupBy("left", "right").agg(F.count_distinct("group").alias("shared"))
+    return meetings.groupBy("left", "right").agg(F.count("*").alias("shared"))
 
 
 class Members(NamedTuple):

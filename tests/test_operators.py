@@ -58,6 +58,13 @@ def test_lookup_join_equals_a_plain_join_on_both_sides_of_its_bound(wide_spark,
     assert rows_of(found.select("key", "id")) == rows_of(skewed.join(wanted, "key", how))
 
 
+def test_lookup_join_spreads_an_id_that_is_hot_among_the_wanted_rows(wide_spark, skewed):
+    names = frame(wide_spark, "key bigint, name string", [(7, "a"), (7, "b"), (8, "c")])
+    found = joins.lookup_join(names, skewed, "key")
+    assert "_salt" in plan_of(found)
+    assert rows_of(found.select("key", "name", "id")) == rows_of(names.join(skewed, "key"))
+
+
 def test_lookup_join_pushes_few_ids_into_the_scan(shuffling_spark, small_lake):
     cast = shuffling_spark.read.parquet(str(small_lake / "cast_roles.parquet"))
     wanted = frame(shuffling_spark, "movie_id bigint", [(100,), (1234,)])
@@ -112,6 +119,19 @@ def test_frequent_pairs_never_expand_a_group_crowded_on_both_sides(spark):
     assert rows_of(found) == [(5, 5, 3)]
 
 
+def test_members_with_too_few_groups_are_never_paired(spark, monkeypatch):
+    count_shared, made = pairs._count_shared, []
+
+    def counting(left, right):
+        made.append(left.join(right, "group").count())
+        return count_shared(left, right)
+
+    monkeypatch.setattr(pairs, "_count_shared", counting)
+    actors = spark.range(9_000).selectExpr("id AS left", "id % 3 AS group")
+    directors = spark.range(900).selectExpr("id DIV 3 AS right", "id % 3 AS group")
+    assert rows_of(pairs.frequent_pairs(actors, directors, 3)) == [] and made == [0]
+
+
 def test_frequent_pairs_do_not_expand_copies_in_a_crowded_group(spark):
     more = frame(spark, "id bigint, group bigint", [(5, 1), (5, 2)])
     copies = spark.range(200_000).selectExpr("5L", "0L").union(more).toDF("left", "group")
