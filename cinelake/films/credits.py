@@ -58,11 +58,16 @@ def leading_genre_directors(
 
 
 def busiest_recent_directors(
-    spark: SparkSession, lake: Lake, *, years: int = 10, length: int = 10
+    spark: SparkSession, lake: Lake, *, years: int = 10, until: int | None = None, length: int = 10
 ) -> DataFrame:
-    """The directors with the most different movies in the last `years` years of the catalog."""
+    """The directors with the most different movies in the `years` years that end with `until`.
+
+    By default that is the latest year of a movie that some director is credited with.
+    """
     films = FilmTables(spark, lake)
-    recent = films.movies.filter(F.col("year") > films.movies.agg(F.max("year")).scalar() - years)
+    credited = having_match(films.movies, films.directing.dropna(), "movie_id")
+    last = credited.agg(F.max("year")).scalar() if until is None else F.lit(until)
+    recent = films.movies.filter(F.col("year").between(last - years + 1, last))
     directing = having_match(films.directing, recent, "movie_id")
     return _most_movies(films.directors, directing, "director_id", length)
 

@@ -1,8 +1,13 @@
-WITH counted AS (
+WITH latest AS (
+    SELECT max(year) AS last_year
+    FROM movies
+    WHERE id IN (SELECT movie_id FROM movies_directors WHERE director_id IS NOT NULL)
+),
+counted AS (
     SELECT director_id, first_name, last_name, count(DISTINCT movie_id) AS movie_count
     FROM directors
     JOIN movies_directors ON director_id = id
-    WHERE movie_id IN (SELECT id FROM movies WHERE year > (SELECT max(year) - 10 FROM movies))
+    WHERE movie_id IN (SELECT id FROM movies, latest WHERE last_year - year BETWEEN 0 AND 9)
     GROUP BY ALL
 )
 SELECT
