@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
 import posixpath
 import time
 from collections import deque
 from collections.abc import Collection, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,41 +22,75 @@ from cinelake.sources.versions import Versions
 # Files below this size are folded into the next upsert, so that they never pile up.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
+# A batch's keys are summed up in this many ranges, to tell which files it can touch.
+BATCH_RANGES = 32
+
 # How long a superseded file stays for the readers of an older version.
 GRACE_SECONDS = 6 * 3600
 
 
 class SnapshotTable:
-    """A table that each run replaces. Every version is an ordinary Parquet folder."""
+    """A table that each run replaces, and that any Parquet reader finds at the same `path`.
+
+    A version is written in full under `history`, and only then changes places with the one before.
+    So a failed run leaves the table as it was, and `_SUCCESS` is missing only during that exchange.
+    Nothing is deleted: earlier versions stay under `history`, by default a sub-folder that readers
+    skip, and files in `path` that the table did not write are left where they are.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+    def __init__(
+        self, spark: SparkSession, path: str | os.PathLike, history: str | os.PathLike | None = None
+    ):
         self.spark = spark
         self.path = os.fspath(path)
-        self._versions = Versions(spark, path)
+        self._home = Location(spark, path)
+        self._history = Location(spark, history or join_path(path, "_history"))
+        self._versions = Versions(spark, self._history.path)
 
     def exists(self) -> bool:
         return self._versions.number() > 0
 
     def replace(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        folder = self._versions.new_folder_name()
-        frame.write.partitionBy(*partition_by).parquet(join_path(self.path, folder))
-        self._versions.publish({"folder": folder, "schema": frame.schema.jsonValue()})
+        previous, folder = self._settled_version(), self._versions.new_folder_name()
+        frame.write.partitionBy(*partition_by).parquet((self._history / folder).path)
+        marker_last = sorted((self._history / folder).entries(), key=lambda name: name == "_SUCCESS")
+        version = {"folder": folder, "entries": marker_last, "schema": frame.schema.jsonValue()}
+        self._versions.publish(version | {"replaces": previous and previous | {"replaces": None}})
+        self._settled_version()
 
     def read(self) -> DataFrame:
-        version = self._versions.current()
+        version = self._settled_version()
         if version is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         schema = StructType.fromJson(version["schema"])
-        stored = self.spark.read.schema(schema).parquet(join_path(self.path, version["folder"]))
-        return stored.select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+
+    def _settled_version(self) -> dict | None:
+        """The current version's record, after finishing its exchange if that is still to do."""
+        version = self._versions.current()
+        waiting = version and (self._history / version["folder"]).entries()
+        if not waiting:
+            return version
+        self._home.make_folder()
+        if previous := version["replaces"]:
+            shelf = self._history / previous["folder"]
+            shelf.make_folder()
+            shelved = shelf.entries()
+            for name in reversed(previous["entries"]):
+                if name not in shelved and (self._home / name).exists():
+                    (self._home / name).move_to(shelf / name)
+        for name in filter(waiting.__contains__, version["entries"]):
+            (self._history / version["folder"] / name).move_to(self._home / name)
+        return version
 
 
 class KeyedTable:
     """A table with one row per non-null key, maintained by upserts.
 
     Of two rows with one key, the greater by `latest_by` wins, and otherwise the incoming one.
-    Files are laid out in key order and an upsert rewrites only those that hold one of its keys,
-    so the cost of writing follows the batch rather than the table.
+    Files are laid out in key order, and each one's lowest and highest key are on record. An upsert
+    opens only the files whose range meets its own keys, and rewrites those that hold one. So its
+    cost follows the batch rather than the table.
     """
 
     def __init__(
@@ -91,8 +127,9 @@ class KeyedTable:
         columns = StructType.fromDDL(self.schema).names
         incoming = latest_per_key(batch.select(columns), self.keys, self.latest_by).persist()
         try:
-            files = self.files()
-            kept = self._files_to_keep(files, incoming)
+            version = self._versions.current() or {}
+            files, ranges = version.get("files", {}), version.get("key_ranges", {})
+            kept = self._files_to_keep(files, ranges, incoming)
             rewritten = self._read(files.keys() - kept.keys())
             contenders = incoming.withColumn("_incoming", F.lit(True)).unionByName(
                 rewritten.withColumn("_incoming", F.lit(False))
@@ -100,23 +137,64 @@ class KeyedTable:
             merged = latest_per_key(
                 contenders.repartitionByRange(*self.keys), self.keys, [*self.latest_by, "_incoming"]
             )
-            self._versions.publish({"files": kept | self._write(merged.select(columns))})
+            written = self._write(merged.select(columns))
+            ranges = {file: ranges[file] for file in kept} | self._file_ranges(self._large(written))
+            self._versions.publish({"files": kept | written, "key_ranges": ranges})
         finally:
             incoming.unpersist()
         self._retire(files.keys() - kept.keys())
 
-    def _files_to_keep(self, files: dict[str, int], incoming: DataFrame) -> dict[str, int]:
-        large = {file: size for file, size in files.items() if size >= self.small_file_bytes}
+    def expired_files(self) -> list[str]:
+        """The data files that no version has needed for the grace period, whichever run wrote them.
+
+        A run deletes only its own files, so the owner of the folder should remove these at times.
+        """
+        oldest_in_use = self._versions.number_at(time.time() - self.grace_seconds)
+        needed = (self._versions.record(oldest_in_use) or {}).get("files", {})
+        home = Location(self.spark, self.path)
+        return [
+            join_path(self.path, folder, file)
+            for folder in sorted(home.entries())
+            if 0 < Versions.number_of_folder(folder) <= oldest_in_use
+            for file in (home / folder).entries()
+            if file.endswith(".parquet") and f"{folder}/{file}" not in needed
+        ]
+
+    def _files_to_keep(
+        self, files: dict[str, int], ranges: dict[str, list], incoming: DataFrame
+    ) -> dict[str, int]:
+        large = {file: size for file, size in self._large(files).items() if file in ranges}
         if not large:
             return {}
-        hits = (
-            self._read(large)
-            .select(*self.keys, F.col("_metadata.file_name").alias("_file"))
-            .join(incoming, self.keys, "left_semi")
-        )
-        touched = {row["_file"] for row in hits.select("_file").distinct().collect()}
+        keys = incoming.select(self.keys)
+        slices = keys.repartitionByRange(BATCH_RANGES, *self.keys)
+        wanted = self._key_ranges(slices, F.spark_partition_id()).values()
+        overlapping = [
+            file
+            for file in large
+            if any(ranges[file][0] <= high and low <= ranges[file][1] for low, high in wanted)
+        ]
+        if not overlapping:
+            return large
+        stored_keys = self._read(overlapping).select(*self.keys, "_metadata.file_name")
+        hits = stored_keys.join(keys, self.keys, "left_semi").select("file_name").distinct()
+        touched = {row.file_name for row in hits.collect()}
         return {file: large[file] for file in large if posixpath.basename(file) not in touched}
 
+    def _large(self, files: dict[str, int]) -> dict[str, int]:
+        return {file: size for file, size in files.items() if size >= self.small_file_bytes}
+
+    def _file_ranges(self, files: Collection[str]) -> dict[str, list]:
+        by_name = {posixpath.basename(file): file for file in files}
+        ranges = self._key_ranges(self._read(files), F.col("_metadata.file_name")) if files else {}
+        return {by_name[name]: bounds for name, bounds in ranges.items()}
+
+    def _key_ranges(self, rows: DataFrame, part: Column) -> dict[object, list]:
+        """Each part's lowest and highest key, in a form that JSON keeps and that sorts the same."""
+        parts = rows.select(part.alias("part"), F.struct(*self.keys).alias("key")).groupBy("part")
+        ranges = parts.agg(F.min("key"), F.max("key")).collect()
+        return {part: json.loads(json.dumps(ends, default=_sortable)) for part, *ends in ranges}
+
     def _read(self, files: Collection[str]) -> DataFrame:
         if not files:
             return small_frame(self.spark, [], self.schema)
@@ -140,3 +218,9 @@ class KeyedTable:
         while self._superseded and now - self._superseded[0][0] >= self.grace_seconds:
             _, file = self._superseded.popleft()
             Location(self.spark, join_path(self.path, file)).delete()
+
+
+def _sortable(value: object) -> str:
+    if not isinstance(value, date):
+        raise TypeError(f"A key must be made of numbers, texts, dates and times, not {value!r}")
+    return value.isoformat()

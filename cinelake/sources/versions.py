@@ -10,6 +10,8 @@ from __future__ import annotations
 import bisect
 import json
 import os
+import re
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,15 +40,29 @@ class Versions:
         return bisect.bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
 
     def current(self) -> dict | None:
-        number = self.number()
+        return self.record(self.number())
+
+    def record(self, number: int) -> dict | None:
         return json.loads((self._records / _record_name(number)).read_text()) if number else None
 
+    def number_at(self, moment: float) -> int:
+        """The number of the version that was current at a time, in seconds since 1970."""
+        numbers = range(1, self.number() + 1)
+        return bisect.bisect(numbers, moment, key=lambda n: self.record(n).get("published_at", 0))
+
     def new_folder_name(self) -> str:
         """A name for the next version's data that no earlier, stopped try can have used."""
         return f"v{self.number() + 1:08}-{uuid.uuid4().hex[:8]}"
 
+    @staticmethod
+    def number_of_folder(name: str) -> int:
+        """The version that a data folder was named for; 0 if it is no such folder."""
+        match = re.fullmatch(r"v(\d{8})-[0-9a-f]{8}", name)
+        return int(match[1]) if match else 0
+
     def publish(self, record: dict) -> None:
-        self._records.add_text_file(_record_name(self.number() + 1), json.dumps(record))
+        text = json.dumps({**record, "published_at": time.time()})
+        self._records.add_text_file(_record_name(self.number() + 1), text)
 
 
 def _record_name(number: int) -> str:

@@ -1,6 +1,8 @@
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.dataset
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from cinelake.films import derived
 from cinelake.sources import workspace
 from cinelake.sources.json_log import JsonLog
+from cinelake.sources.storage import Location
 from cinelake.sources.stored_tables import KeyedTable, SnapshotTable
 from cinelake.sources.versions import Versions
 from tests.support import frame, plan_of, rows_of
@@ -33,6 +36,29 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert rows_of(table.read()) == [(1, 1, "a"), (2, 1, "b"), (3, 6, None), (4, 5, "d")]
 
 
+def test_an_upsert_opens_only_the_files_whose_key_range_it_meets(spark, tmp_path):
+    schema = "run bigint, hour timestamp_ntz, value string"
+    early, late = datetime(2025, 3, 1), datetime(2025, 3, 1, 0, 0, 0, 5)
+
+    def upsert(*rows):
+        table = KeyedTable(spark, tmp_path, schema, ["run", "hour"], small_file_bytes=0)
+        before = set(table.files())
+        table.upsert(frame(spark, schema, rows))
+        return table, [tmp_path / file for file in table.files().keys() - before]
+
+    upsert((1, early, "a"), (2, early, "b"))
+    _, middle = upsert((2, late, "c"), (3, early, "d"))
+    upsert((10, early, "e"))
+    # The file in the middle is damaged on purpose, so that opening it would fail.
+    intact = {file: file.read_bytes() for file in middle}
+    for file, content in intact.items():
+        file.write_bytes(bytes(len(content)))
+    table, _ = upsert((2, early, "B"), (10, early, "E"))
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert [row.value for row in sorted(table.read().collect())] == ["a", "B", "c", "d", "E"]
+
+
 def test_without_an_order_the_incoming_row_wins_and_small_files_merge(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
     for row in [(1, 9, "z"), (2, 1, "b"), (1, 1, "a")]:
@@ -60,15 +86,33 @@ def test_the_summary_is_replaced_and_is_read_by_decade(spark, small_lake, messy_
     stored = SnapshotTable(spark, tmp_path).read()
     assert rows_of(stored) == rows_of(derived.movie_summary_table(spark, messy_lake))
     assert "PartitionFilters: [isnotnull(decade" in plan_of(stored.filter("decade = 1990"))
+    nineties = stored.filter("decade = 1990").drop("decade")
+    assert rows_of(spark.read.parquet(str(tmp_path / "decade=1990"))) == rows_of(nineties) != []
+    assert spark.read.parquet(str(tmp_path)).count() == stored.count()
+    assert pyarrow.dataset.dataset(tmp_path).count_rows() == stored.count()
+
+
+@pytest.mark.parametrize("moves", [1, 3, 6])
+def test_an_interrupted_exchange_is_finished_later(spark, tmp_path, monkeypatch, moves):
+    table, move_to, allowed = SnapshotTable(spark, tmp_path), Location.move_to, iter(range(moves))
+    table.replace(frame(spark, SCHEMA, [(1, 1, "old"), (2, 2, "old")]), ["version"])
+    (tmp_path / "_notes").write_text("mine")
+    new = [(2, 2, "new"), (3, 3, "new")]
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Location, "move_to", lambda *places: (next(allowed), move_to(*places)))
+        table.replace(frame(spark, SCHEMA, new), ["version"])
+    assert rows_of(SnapshotTable(spark, tmp_path).read()) == new
+    assert (tmp_path / "_notes").read_text() == "mine"
 
 
 def test_refreshing_genre_weights_again_changes_no_weight(spark, messy_lake, tmp_path):
     first, second = (
-        derived.director_genre_refresh(spark, messy_lake, table_path=tmp_path) for _ in "12"
+        rows_of(derived.director_genre_refresh(spark, messy_lake, table_path=tmp_path))
+        for _ in "12"
     )
-    assert {row.outcome for row in first.collect()} == {"inserted", "updated", "kept"}
-    assert {row.outcome for row in second.collect()} == {"updated", "kept"}
-    assert rows_of(first.drop("outcome")) == rows_of(second.drop("outcome"))
+    assert {row[-1] for row in first} == {"inserted", "updated", "kept"}
+    assert {row[-1] for row in second} == {"updated", "kept"}
+    assert [row[:-1] for row in first] == [row[:-1] for row in second]
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
@@ -93,6 +137,8 @@ def test_a_table_deletes_only_the_superseded_files_that_it_wrote_itself(spark, t
         table.upsert(frame(spark, SCHEMA, [(1, version, "a")]))
     on_disk = {str(file.relative_to(tmp_path)) for file in tmp_path.glob("v*/*.parquet")}
     assert on_disk == inherited | set(table.files())
+    assert table.expired_files() == [str(tmp_path / file) for file in inherited]
+    assert earlier_run.expired_files() == []
 
 
 def test_the_current_version_is_found_at_any_length_of_history(spark, tmp_path):
@@ -100,7 +146,7 @@ def test_the_current_version_is_found_at_any_length_of_history(spark, tmp_path):
     assert versions.current() is None
     for number in range(1, 20):
         versions.publish({"number": number})
-        assert versions.current() == {"number": versions.number()} == {"number": number}
+        assert versions.current()["number"] == versions.number() == number
 
 
 def test_only_a_local_session_falls_back_to_a_folder_of_its_own():
