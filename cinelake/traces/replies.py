@@ -9,12 +9,17 @@ from cinelake.functions.sql_text import extract_select, has_error_marker, is_sel
 from cinelake.sources.tables import Lake
 from cinelake.traces.stages import EXECUTION, REPLY, stage_events
 
-# The error markers that name a cause, the more specific ones first.
+# How the first line of a failure names each cause, in plain words or by the error conditions and
+# SQLSTATE classes of Spark 4. The first cause that fits counts.
 ERROR_CAUSES = {
-    "unknown_table": "Table or view not found",
-    "unknown_column": "cannot resolve",
-    "syntax": "ParseException",
-    "analysis": "AnalysisException",
+    "refused": "only queries are accepted|starts with SELECT may run|may neither start programs",
+    "unknown_table": "Table or view not found|no relation named|TABLE_OR_VIEW_NOT_FOUND",
+    "type_mismatch": "data type mismatch|DATATYPE_MISMATCH",
+    "unknown_column": "cannot resolve|UNRESOLVED_COLUMN",
+    "syntax": "ParseException|PARSE_SYNTAX_ERROR|SQLSTATE: 42601",
+    "analysis": "AnalysisException|SQLSTATE: 42",
+    "bad_value": "SQLSTATE: 2[12]",
+    "timeout": "The query took more than",
 }
 
 
@@ -53,7 +58,8 @@ def retry_stats(spark: SparkSession, lake: Lake) -> DataFrame:
 def daily_error_causes(spark: SparkSession, lake: Lake) -> DataFrame:
     """Each day's failed executions, and the questions that they hit, by cause."""
     message = F.col("message")
-    named = [F.when(message.contains(marker), cause) for cause, marker in ERROR_CAUSES.items()]
+    reason = F.substring_index(message, "\n", 1)
+    named = [F.when(reason.rlike(wording), cause) for cause, wording in ERROR_CAUSES.items()]
     return (
         stage_events(spark, lake, EXECUTION)
         .filter(has_error_marker(message))
