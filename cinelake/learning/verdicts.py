@@ -29,13 +29,13 @@ class VerdictModel:
 
     def __init__(self, graded: DataFrame):
         """Learn from rows that also have `is_correct`. Equal rows become one weighted example."""
-        labels = [row[0] for row in graded.select("is_correct").distinct().collect()]
+        label = F.col("is_correct").cast("double").alias("label")
+        weighted = graded.groupBy("question", "pred_sql", label).count()
+        examples = materialize(_featurize(weighted).select("features", "label", "count"))
+        labels = [row.label for row in examples.select("label").distinct().collect()]
         self._fallback = sum(labels) / len(labels) if labels else 0.5
         self._regression = None
         if len(labels) == 2:
-            label = F.col("is_correct").cast("double").alias("label")
-            weighted = graded.groupBy("question", "pred_sql", label).count()
-            examples = materialize(_featurize(weighted).select("features", "label", "count"))
             regression = LogisticRegression(
                 weightCol="count", regParam=RIDGE_PENALTY, standardization=False, maxIter=MAX_STEPS
             )
