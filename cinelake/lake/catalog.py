@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.concurrency import side_by_side
+from cinelake.functions.text import full_name
 from cinelake.sources.object_store import ObjectStore
 from cinelake.sources.tables import small_frame
 
@@ -21,12 +22,38 @@ Notes = Mapping[tuple[str, str], str]
 # What a writer of SQL cannot tell from a column's name and type.
 COLUMN_NOTES = {("actors", "gender"): "'M' means male and 'F' means female."}
 
+# The question service knows this table by another name, and these with a column `full_name`.
+SERVICE_NAMES = {"cast_roles": "roles"}
+PEOPLE_TABLES = ("actors", "directors")
+
 DESCRIPTION_SCHEMA = (
     "table_name string, ordinal int, column_name string, data_type string, readable boolean, "
     "note string, error string"
 )
 
 
+def open_tables(
+    spark: SparkSession, tables: Tables, *, store: ObjectStore | None = None
+) -> dict[str, DataFrame]:
+    """Each table by its name, under the schema in its Parquet files."""
+    frames = side_by_side(spark, lambda source: _open(spark, source, store), tables.values())
+    return dict(zip(tables, frames))
+
+
+def with_service_names(
+    spark: SparkSession, tables: Tables, *, store: ObjectStore | None = None
+) -> dict[str, DataFrame]:
+    """The tables with `cast_roles` also offered as `roles`, and a `full_name` for people."""
+    opened = open_tables(spark, tables, store=store)
+    people = {name: with_full_name(opened[name]) for name in PEOPLE_TABLES if name in opened}
+    aliases = {alias: opened[name] for name, alias in SERVICE_NAMES.items() if name in opened}
+    return aliases | opened | people
+
+
+def with_full_name(people: DataFrame) -> DataFrame:
+    return people.withColumn("full_name", full_name("first_name", "last_name"))
+
+
 def register_tables(
     spark: SparkSession, tables: Tables, *, store: ObjectStore | None = None
 ) -> dict[str, DataFrame]:
@@ -34,8 +61,7 @@ def register_tables(
 
     Registering again is harmless. If any table is unreadable this raises and registers none.
     """
-    frames = side_by_side(spark, lambda source: _open(spark, source, store), tables.values())
-    opened = dict(zip(tables, frames))
+    opened = open_tables(spark, tables, store=store)
     for name, table in opened.items():
         table.createOrReplaceTempView("`" + name.replace("`", "``") + "`")
     return opened
