@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -10,31 +11,41 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.assistant.models import Model, RecordedModel, Try, summarize
+from cinelake.assistant.models import Model, Try, summarize
 from cinelake.concurrency import WORKERS, submit_each
-from cinelake.functions.text import is_filled, or_empty, trim
-from cinelake.grading.benchmark import MAX_RETRIES
-from cinelake.grading.suite import with_replies
+from cinelake.functions.text import is_filled, trim
+from cinelake.grading.benchmark import MAX_RETRIES, Answerer, Response
+from cinelake.grading.execution import Execution, cell_texts, executed, export_select
 from cinelake.lake.catalog import schema_text
 from cinelake.learning.sql_templates import SqlTemplates
-from cinelake.operators.ranking import highest, with_places
-from cinelake.plans.read_only import Outcome, ReadOnlySql
+from cinelake.operators.sequence import number_within
+from cinelake.plans.read_only import ReadOnlySql
 from cinelake.sources.json_log import JsonLog
+from cinelake.sources.storage import join_path
 from cinelake.sources.tables import Lake, film_locations, load
-from cinelake.sources.workspace import materialize, work_folder
+from cinelake.sources.workspace import GrowingTable, materialize, scratch_folder, work_folder
 from cinelake.traces.questions import approx_frequent_questions
 from cinelake.traces.stages import ANSWER, EXECUTION, PLAN, QUESTION, REPLY
 
 ANSWER_SCHEMA = (
     "case_no bigint, question string, plan string, sql_text string, status string, "
-    "retry_count int, row_count bigint, answer string, "
+    "retry_count int, row_count bigint, result_path string, answer string, "
     "steps array<struct<stage_no: int, ended_at: timestamp_ntz, message: string>>"
 )
 
+READY_ANSWER_SCHEMA = (
+    "question string, times_asked bigint, sql_text string, status string, row_count bigint, "
+    "column_names array<string>"
+)
+
 # A question, a plan and an answer, and a reply and an execution for each try.
 MAX_STEPS = 3 + 2 * (1 + MAX_RETRIES)
 
 
+class ModelFailure(RuntimeError):
+    """A call to the caller's model raised an exception."""
+
+
 @dataclass(frozen=True)
 class Step:
     stage_no: int
@@ -44,45 +55,75 @@ class Step:
 
 @dataclass(frozen=True)
 class Answer:
-    """`status` and the capped `row_count` are the last try's; `retry_count` counts failed tries."""
+    """The `answer` in words, and where the complete result of `row_count` rows lies as Parquet.
+
+    `status` is that of the last try, "no_sql" if the model made none, or "model_error" if a call to
+    it failed. `retry_count` counts the failed tries.
+    """
 
     question: str
-    plan: str
+    plan: str | None
     sql_text: str
     status: str
     retry_count: int
     row_count: int | None
+    result_path: str | None
     answer: str
     steps: list[Step]
 
 
-def ask(gate: ReadOnlySql, model: Model, question: str) -> Answer:
-    """Answer one question over the gate's tables, giving the model three chances to repair."""
-    steps = []
+def ask(
+    gate: ReadOnlySql, model: Model, question: str, folder: str | os.PathLike | None = None
+) -> Answer:
+    """Answer one question over the gate's tables, giving the model three chances to repair.
+
+    The model sees the first rows of the result. All of it is stored below `folder`, or else in a
+    new work folder.
+    """
+    folder, schema = folder or work_folder(gate.session, "answer"), schema_text(gate.tables)
+    steps, failed, plan, path = [], [], None, None
+    last = Try("", Execution("no_sql", error="The model wrote no SQL."))
 
     def record(stage: int, message: str) -> str:
         steps.append(Step(stage, datetime.now(UTC).replace(tzinfo=None), message))
         return message
 
+    def consult(method: Callable, *context: object) -> str | None:
+        try:
+            return method(question, *context)
+        except Exception as failure:
+            raise ModelFailure(f"The model failed: {failure!r}") from failure
+
     record(QUESTION, question)
-    schema = schema_text(gate.tables)
-    plan = record(PLAN, model.plan(question, schema))
-    last, failed = Try("", Outcome("error", error="The model wrote no SQL.")), []
-    while not last.outcome.ran and len(failed) <= MAX_RETRIES:
-        reply = model.write_sql(question, schema, plan, failed)
-        if reply is None:
-            break
-        sql = gate.clean(record(REPLY, reply))
-        last = Try(sql, gate.fetch(sql))
-        record(EXECUTION, summarize(last.outcome))
-        if not last.outcome.ran:
-            failed.append(last)
-
-    sql, outcome = last
-    text = model.explain(question, last) if outcome.ran else f"No query worked. {outcome.error}"
-    row_count = len(outcome.rows) if outcome.ran else None
-    record(ANSWER, text)
-    return Answer(question, plan, sql, outcome.status, len(failed), row_count, text, steps)
+    try:
+        plan = record(PLAN, consult(model.plan, schema))
+        while not last.outcome.ran and len(failed) <= MAX_RETRIES:
+            if (reply := consult(model.write_sql, schema, plan, failed)) is None:
+                break
+            sql, path = gate.clean(record(REPLY, reply)), join_path(folder, uuid.uuid4().hex)
+            last = Try(sql, export_select(gate, sql, path))
+            record(EXECUTION, summarize(last.outcome))
+            if not last.outcome.ran:
+                failed.append(last)
+        status, excuse = last.outcome.status, f"No query worked. {last.outcome.error}"
+        text = record(ANSWER, consult(model.explain, last) if last.outcome.ran else excuse)
+    except ModelFailure as failure:
+        status, text = "model_error", str(failure)
+    rows, path = last.outcome.row_count, path if last.outcome.ran else None
+    return Answer(question, plan, last.sql, status, len(failed), rows, path, text, steps)
+
+
+def answerer(gate: ReadOnlySql, model: Model) -> Answerer:
+    """`ask` as the answering function of a `Benchmark`."""
+
+    def respond(question: str) -> Response:
+        answer = ask(gate, model, question, scratch_folder(gate.session))
+        if answer.status == "model_error":
+            raise ModelFailure(answer.answer)
+        replies = [step.message for step in answer.steps if step.stage_no == REPLY]
+        return Response(replies, answer.answer)
+
+    return respond
 
 
 def answer_log(spark: SparkSession, path: str | os.PathLike | None = None) -> JsonLog:
@@ -95,72 +136,51 @@ def ask_all(
 ) -> DataFrame:
     """Answer each non-blank `question` whose `case_no` the log lacks, and return the log.
 
-    The model is called from `workers` threads at once. Lower that if it has a rate limit.
+    Complete results are stored in the log's folder. A failed call to the model is logged, and the
+    others go on. The model is called from `workers` threads at once; lower that for a rate limit.
     """
-    return _log_answers(gate, _asked(cases), lambda case: model, log, workers)
-
-
-def replay_all(gate: ReadOnlySql, attempts: DataFrame, cases: DataFrame, log: JsonLog) -> DataFrame:
-    """`ask_all` with recorded attempts (`attempt_id, case_no, reply`) in place of a model."""
-    recorded = with_replies(_asked(cases), attempts, or_empty, 1 + MAX_RETRIES)
-
-    def playback(case: Row) -> Model:
-        return RecordedModel([reply.sql for reply in case.replies], gate.tables)
 
-    return _log_answers(gate, recorded, playback, log, WORKERS)
-
-
-def _asked(cases: DataFrame) -> DataFrame:
-    return cases.select("case_no", trim("question").alias("question")).filter(is_filled("question"))
-
-
-def _log_answers(
-    gate: ReadOnlySql,
-    cases: DataFrame,
-    model_for: Callable[[Row], Model],
-    log: JsonLog,
-    workers: int,
-) -> DataFrame:
     def answer_and_log(case: Row) -> None:
-        answer = ask(gate, model_for(case), case.question)
+        answer = ask(gate, model, case.question, join_path(log.path, "results"))
         log.append_line({"case_no": case.case_no, **asdict(answer)})
 
-    submit_each(cases.join(log.read(), "case_no", "left_anti"), answer_and_log, workers)
+    asked = cases.select("case_no", trim("question").alias("question")).filter(is_filled("question"))
+    submit_each(asked.join(log.read(), "case_no", "left_anti"), answer_and_log, workers)
     return log.read()
 
 
-def answer_question(spark: SparkSession, lake: Lake, *, model: Model | None = None) -> DataFrame:
-    """Answer the suite's questions over the film tables. The gold SQL is never looked at.
-
-    Without a `model`, the replies recorded in `suite_attempts` stand in for one.
-    """
-    gate = ReadOnlySql(spark, film_locations(lake))
-    cases, log = load(spark, lake, "suite_cases"), answer_log(spark)
-    if model is None:
-        return replay_all(gate, load(spark, lake, "suite_attempts"), cases, log).drop("steps")
-    return ask_all(gate, model, cases, log).drop("steps")
-
-
 def answer_frequent_questions(
     spark: SparkSession, lake: Lake, *, share: float = 0.005
 ) -> DataFrame:
-    """Ready answers to the questions that users ask most, without calling a language model.
+    """Complete answers to the questions that users ask most, without calling a language model.
 
-    The SQL comes from the templates learned from the benchmark log. A question of an unknown
-    wording gets the status "error".
+    The SQL comes from the templates learned from the benchmark log. Each row of each result gives a
+    row here, with its `row_no` and its `cells` as text. A question without result rows has one with
+    nulls there, and if its wording is unknown, the status "no_template".
     """
     frequent = approx_frequent_questions(spark, lake, share=share, error=share / 5)
-    cases = with_places(frequent, highest("times_asked", "question"))
-    templates = SqlTemplates(load(spark, lake, "run_log"))
-    cases = materialize(templates.suggest(cases.withColumnRenamed("place", "case_no")))
-    attempts = cases.select(
-        F.col("case_no").alias("attempt_id"), "case_no", F.col("suggested_sql").alias("reply")
-    )
+    suggested = SqlTemplates(load(spark, lake, "run_log")).suggest(materialize(frequent))
     gate = ReadOnlySql(spark, film_locations(lake))
-    answers = replay_all(gate, attempts.dropna(), cases, answer_log(spark))
-    return answers.join(cases.select("case_no", "times_asked"), "case_no").select(
-        "question", "times_asked", "sql_text", "status", "answer"
-    )
+    outcomes = JsonLog(spark, scratch_folder(spark), READY_ANSWER_SCHEMA)
+    results = GrowingTable(spark, "question string, file string, place bigint, cells array<string>")
+
+    def answer(asked: Row) -> None:
+        line = {"question": asked.question, "times_asked": asked.times_asked}
+        if asked.suggested_sql is None:
+            return outcomes.append_line({**line, "status": "no_template"})
+        with executed(gate, asked.suggested_sql) as run:
+            if run.row_count:
+                origin = {"file": F.input_file_name(), "place": F.monotonically_increasing_id()}
+                cells = cell_texts(run.result).withColumn("question", F.lit(asked.question))
+                results.add(cells.withColumns(origin))
+        sizes = {"row_count": run.row_count, "column_names": run.columns}
+        outcomes.append_line({**line, "sql_text": asked.suggested_sql, "status": run.status, **sizes})
+
+    submit_each(suggested, answer)
+    rows = number_within(results.read(), ["question"], ["file", "place"], "row_no")
+    answers = outcomes.read()
+    filled = answers.join(rows.select("question", "row_no", "cells"), "question")
+    return filled.unionByName(answers.filter(F.col("status") != "ok"), allowMissingColumns=True)
 
 
 def as_stage_events(answers: DataFrame) -> DataFrame:

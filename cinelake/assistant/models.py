@@ -1,25 +1,20 @@
-"""The language model's part in answering a question, and two ways to do without one."""
+"""The language model's part in answering a question, and a way to do without one."""
 
 from __future__ import annotations
 
 import json
 import re
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
+from cinelake.grading.execution import Execution
 from cinelake.learning.sql_templates import SqlTemplates
-from cinelake.plans.read_only import Outcome
-
-# The rows of a result that a model is shown, and those that a fixed summary quotes.
-ROWS_IN_PROMPT = 20
-ROWS_IN_SUMMARY = 3
 
 
 class Try(NamedTuple):
     sql: str
-    outcome: Outcome
+    outcome: Execution
 
 
 class Model(Protocol):
@@ -57,68 +52,38 @@ class PromptedModel:
     def explain(self, question: str, accepted: Try) -> str:
         return self.complete(
             f"Question: {question}\nSQL: {accepted.sql}\n"
-            f"Result: {summarize(accepted.outcome, ROWS_IN_PROMPT)}\n\n"
+            f"Result: {summarize(accepted.outcome)}\n\n"
             "Answer the question briefly in its own language, using only this result."
         )
 
 
-class OfflineModel(ABC):
-    """Stands in for a language model by trying a list of replies in turn.
-
-    Its plan lists the tables that the first reply names, and it explains with a fixed summary.
-    """
+@dataclass(frozen=True)
+class TemplateModel:
+    """Writes SQL for a question that is worded like solved ones, and gives up on any other."""
 
+    templates: SqlTemplates
     tables: Collection[str]
 
-    @abstractmethod
-    def replies_to(self, question: str) -> Sequence[str]:
-        """The replies to try, best first."""
-
     def plan(self, question: str, schema: str) -> str:
-        named = re.findall(r"\w+", "".join(self.replies_to(question)[:1]))
+        named = re.findall(r"\w+", self.templates.suggest_one(question) or "")
         tables = [table for table in self.tables if table in named]
         return json.dumps({"tables": tables, "join_paths": "", "conditions": ""})
 
     def write_sql(self, question: str, schema: str, plan: str, failed: Sequence[Try]) -> str | None:
-        return next(iter(self.replies_to(question)[len(failed) :]), None)
+        return None if failed else self.templates.suggest_one(question)
 
     def explain(self, question: str, accepted: Try) -> str:
         return summarize(accepted.outcome)
 
 
-@dataclass(frozen=True)
-class RecordedModel(OfflineModel):
-    """Plays back the replies that a model once gave to one question."""
-
-    replies: Sequence[str]
-    tables: Collection[str]
-
-    def replies_to(self, question: str) -> Sequence[str]:
-        return self.replies
-
-
-@dataclass(frozen=True)
-class TemplateModel(OfflineModel):
-    """Writes SQL for a question that is worded like solved ones, and gives up on any other."""
-
-    templates: SqlTemplates
-    tables: Collection[str]
-
-    def replies_to(self, question: str) -> Sequence[str]:
-        sql = self.templates.suggest_one(question)
-        return [sql] if sql else []
-
-
-def summarize(outcome: Outcome, rows: int = ROWS_IN_SUMMARY) -> str:
-    """An outcome in one sentence that quotes up to `rows` rows."""
+def summarize(outcome: Execution) -> str:
+    """An outcome in one sentence that quotes its first rows, and counts them all."""
     if not outcome.ran:
         return f"SQL ERROR: {outcome.error}"
-    if not outcome.rows:
+    if not outcome.row_count:
         return "Nothing matches."
     quoted = "; ".join(
-        ", ".join(f"{column} = {value!r}" for column, value in zip(outcome.columns, row))
-        for row in outcome.rows[:rows]
+        ", ".join(f"{column} = {value}" for column, value in zip(outcome.columns, row))
+        for row in outcome.rows
     )
-    if len(outcome.rows) <= rows and not outcome.is_cut:
-        return f"{quoted}."
-    return f"{'More than ' * outcome.is_cut}{len(outcome.rows)} rows, starting with {quoted}."
+    return f"{outcome.row_count} rows, starting with {quoted}." if outcome.is_cut else f"{quoted}."

@@ -15,12 +15,12 @@ from pyspark.errors import AnalysisException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import SparkSession
 
-from cinelake.assistant.answering import answer_log, as_attempts, ask, ask_all
+from cinelake.assistant.answering import answerer, ask
 from cinelake.assistant.models import PromptedModel, TemplateModel
-from cinelake.concurrency import WORKERS
-from cinelake.grading.benchmark import FIRST_REPLY, WITH_RETRIES, WORDY_REPLY, Benchmark
-from cinelake.grading.suite import read_suite, take_cases
-from cinelake.lake.catalog import describe_catalog, failure_reason
+from cinelake.concurrency import WORKERS, ClusterFault
+from cinelake.grading.benchmark import FIRST_REPLY, LAST_REPLY, WITH_RETRIES, WORDY_REPLY, Benchmark
+from cinelake.grading.execution import export_select
+from cinelake.lake.catalog import Tables, describe_catalog, failure_reason, with_service_names
 from cinelake.lake.listing import CLEANED_LAYER
 from cinelake.lake.sync import sync_lake
 from cinelake.lake.verify import verify_lake
@@ -30,12 +30,16 @@ from cinelake.reports import find_reports
 from cinelake.session import build_session
 from cinelake.sources.csv_files import write_csv
 from cinelake.sources.object_store import ObjectStore
-from cinelake.sources.storage import join_path
 from cinelake.sources.tables import FILM_TABLES, SCHEMAS, load, locate
 from cinelake.streaming.live_table import LiveTable
 from cinelake.streaming.monitors import FINISHED_TRACES, HOURLY_ERRORS, RUN_SCORES
 
-RULES = {"first-reply": FIRST_REPLY, "wordy-reply": WORDY_REPLY, "with-retries": WITH_RETRIES}
+RULES = {
+    "first-reply": FIRST_REPLY,
+    "last-reply": LAST_REPLY,
+    "wordy-reply": WORDY_REPLY,
+    "with-retries": WITH_RETRIES,
+}
 MONITORS = {
     "run-scores": RUN_SCORES,
     "hourly-errors": HOURLY_ERRORS,
@@ -53,7 +57,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return list_reports()
     try:
         return args.run(spark or _quiet_session(args), args) or 0
-    except (FileNotFoundError, ValueError, AnalysisException) as failure:
+    except (OSError, ValueError, AnalysisException, ClusterFault) as failure:
         print(f"error: {failure_reason(failure)}", file=sys.stderr)
         return 1
 
@@ -82,19 +86,25 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def describe(spark: SparkSession, args: argparse.Namespace) -> None:
     """Describe the columns of the catalog's tables."""
-    description = describe_catalog(spark, _catalog(args), store=args.store)
+    description = describe_catalog(spark, _catalog(spark, args), store=args.store)
     description.show(description.count(), truncate=80)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run one SELECT read-only, and print its columns and rows."""
-    outcome = _gate(spark, args).fetch_reply(args.text, args.cap)
+    """Run one SELECT read-only, print its first rows, and on request store all of them."""
+    gate = _gate(spark, args)
+    if args.out:
+        outcome = export_select(gate, gate.clean(args.text), args.out)
+    else:
+        outcome = gate.fetch_reply(args.text, args.cap)
     if not outcome.ran:
         print(f"{outcome.status}: {outcome.error}", file=sys.stderr)
         return 1
     for row in [outcome.columns, *outcome.rows]:
         print(*row, sep="\t")
-    if outcome.is_cut:
+    if args.out:
+        print(f"All {outcome.row_count} rows are in {args.out}", file=sys.stderr)
+    elif outcome.is_cut:
         print(f"Only the first {args.cap} rows are shown.", file=sys.stderr)
     return 0
 
@@ -105,20 +115,18 @@ def question(spark: SparkSession, args: argparse.Namespace) -> int:
     model = args.model or TemplateModel(
         SqlTemplates(load(spark, _locations(args), "run_log")), gate.tables
     )
-    answer = ask(gate, model, args.text)
+    answer = ask(gate, model, args.text, args.out)
     print(answer.sql_text, answer.answer, sep="\n\n")
-    return int(answer.row_count is None)
+    if answer.result_path:
+        print(f"All {answer.row_count} rows are in {answer.result_path}", file=sys.stderr)
+    return int(answer.status not in ("ok", "empty"))
 
 
 def benchmark(spark: SparkSession, args: argparse.Namespace) -> None:
     """Grade recorded replies, or a model's new ones, against a suite; print the score as JSON."""
     gate = _gate(spark, args)
     if args.model:
-        cases = take_cases(read_suite(spark, args.suite), args.offset, args.limit)
-        answers = answer_log(spark, join_path(args.log, "answers"))
-        if args.mode != "resume":
-            answers.start_afresh()
-        attempts = as_attempts(ask_all(gate, args.model, cases, answers, args.workers))
+        attempts = answerer(gate, args.model)
     else:
         attempts = load(spark, _locations(args), "suite_attempts")
     grader = Benchmark(
@@ -159,23 +167,24 @@ def _locations(args: argparse.Namespace) -> dict[str, str]:
     return in_lake | dict(args.table)
 
 
-def _catalog(args: argparse.Namespace) -> dict[str, str]:
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """What SQL may read: the film tables and the caller's own, but not the suite or the logs."""
     hidden = SCHEMAS.keys() - FILM_TABLES
-    return {name: path for name, path in _locations(args).items() if name not in hidden}
+    tables = {name: path for name, path in _locations(args).items() if name not in hidden}
+    return with_service_names(spark, tables, store=args.store) if args.service_names else tables
 
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> ReadOnlySql:
-    return ReadOnlySql(spark, _catalog(args), store=args.store, timeout_seconds=args.timeout)
+    return ReadOnlySql(spark, _catalog(spark, args), store=args.store, timeout_seconds=args.timeout)
 
 
 def _parameters(function: Callable, given: dict[str, str]) -> dict[str, object]:
-    """Text stays text where the default is text or None. Anything else is read as JSON."""
-    defaults = function.__kwdefaults__ or {}
+    """Text stays text where the parameter is declared as text. Anything else is read as JSON."""
+    defaults, declared = function.__kwdefaults__ or {}, function.__annotations__
     if unknown := given.keys() - defaults.keys():
         raise ValueError(f"{function.__name__} takes {sorted(defaults)}, not {sorted(unknown)}")
     return {
-        name: text if isinstance(defaults[name], str | None) else json.loads(text)
+        name: text if declared[name].startswith("str") else json.loads(text)
         for name, text in given.items()
     }
 
@@ -205,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False, parents=[cluster])
     tables.add_argument("--lake", help="folder that holds NAME.parquet for each table")
     tables.add_argument("--table", **pairs, help="the location of one table")
+    tables.add_argument("--service-names", action="store_true", help="add roles and full_name")
     gated = argparse.ArgumentParser(add_help=False, parents=[tables])
     gated.add_argument("--timeout", type=float, help="seconds that one statement may take")
 
@@ -228,10 +238,12 @@ def _parser() -> argparse.ArgumentParser:
     add = command("sql", sql, gated)
     add("text")
     add("--cap", type=int, default=ROW_CAP, help="most rows to fetch")
+    add("--out", help="new folder for the whole result")
 
     add = command("ask", question, gated)
     add("text")
     add("--model", **model)
+    add("--out", help="folder below which the whole result is stored")
 
     add = command("benchmark", benchmark, gated)
     add("--suite", required=True, help="CSV file with the columns question and gold_sql")

@@ -12,6 +12,7 @@ from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 # Queries in flight at once. One query alone leaves the cluster idle between its stages.
@@ -23,10 +24,23 @@ STOPPED = re.compile(
     r"|Cannot call methods on a stopped SparkContext"
 )
 
+# How Spark reports unreadable storage, lost shuffle files and lost executors.
+BROKEN = re.compile(
+    r"\[FAILED_READ_FILE|Job aborted due to stage failure: [^\[]*"
+    r"(ExecutorLostFailure|FetchFailed|maximum allowable number of times)"
+)
+
+# The SQLSTATE classes that blame a statement or its values, whatever Java exception lies beneath.
+STATEMENT_FAULT = re.compile(r"\[[A-Z_.]+\].*?SQLSTATE: (2[123]|42|P0)", re.DOTALL)
+
 Item = TypeVar("Item")
 Product = TypeVar("Product")
 
 
+class ClusterFault(RuntimeError):
+    """Storage or an executor failed. That says nothing about the query, which may be run again."""
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Product], few_items: Iterable[Item]
 ) -> list[Product]:
@@ -63,8 +77,8 @@ def _submit(pool: ThreadPoolExecutor, spark: SparkSession, work: Callable, item:
 def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
     """Cancel the jobs that this thread runs inside the block once `seconds` have passed, if given.
 
-    That raises `TimeoutError`. Jobs stopped by anyone else raise `InterruptedError`, which callers
-    must not mistake for a fault of the query.
+    That raises `TimeoutError`. Jobs stopped by anyone else raise `InterruptedError`, and those that
+    storage or a lost executor fails raise `ClusterFault`. Neither is a fault of the query.
     """
     context, tag = spark.sparkContext, uuid.uuid4().hex
     finished, overdue = threading.Event(), threading.Event()
@@ -80,19 +94,26 @@ def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
         threading.Thread(target=cancel_when_due, daemon=True).start()
     try:
         yield
-    except Py4JJavaError as failure:
+    except (Py4JJavaError, PySparkException) as failure:
         if overdue.is_set():
             raise TimeoutError(f"The query took more than {seconds} seconds.") from failure
-        if _was_stopped(failure):
-            raise InterruptedError("The query was stopped from outside.") from failure
+        for message, is_io in _java_causes(spark, failure):
+            if STATEMENT_FAULT.match(message):
+                break
+            if STOPPED.match(message):
+                raise InterruptedError("The query was stopped from outside.") from failure
+            if is_io or BROKEN.match(message):
+                raise ClusterFault(message.partition("\n")[0]) from failure
         raise
     finally:
         finished.set()
         context.removeJobTag(tag)
 
 
-def _was_stopped(failure: Py4JJavaError) -> bool:
-    cause = failure.java_exception
-    while cause is not None and not STOPPED.match(cause.getMessage() or ""):
+def _java_causes(spark: SparkSession, failure: Exception) -> Iterator[tuple[str, bool]]:
+    """The message of each exception behind a failure, outermost first, and whether it is I/O."""
+    io_exception = spark._jvm.java.io.IOException._java_lang_class
+    cause = getattr(failure, "java_exception", None) or getattr(failure, "_origin", None)
+    while cause is not None:
+        yield cause.getMessage() or "", io_exception.isInstance(cause)
         cause = cause.getCause()
-    return cause is not None

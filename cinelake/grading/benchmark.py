@@ -1,4 +1,4 @@
-"""The benchmark: from a suite file and a model's replies to a log of verdicts and a score.
+"""The benchmark: from a suite and a model's replies to a log of verdicts and a score.
 
 A reply is correct if its complete result equals that of the gold SQL. Results stay on the cluster;
 only SQL texts, previews and verdicts pass through the submitting process.
@@ -6,56 +6,81 @@ only SQL texts, previews and verdicts pass through the submitting process.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import os
 import time
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.concurrency import WORKERS, submit_each
+from cinelake.concurrency import WORKERS, ClusterFault, submit_each
 from cinelake.functions.sql_text import extract_select, strip_fences
 from cinelake.grading import scores
-from cinelake.grading.execution import Execution, executed
-from cinelake.grading.suite import read_suite, take_cases, with_replies
+from cinelake.grading.execution import ROWS_FOR_FULL_PREVIEW, Execution, executed
+from cinelake.grading.suite import number_cases, prepare_suite, read_suite, take_cases, with_replies
 from cinelake.operators.ranking import latest_per_key
 from cinelake.plans.read_only import ReadOnlySql
 from cinelake.sources.json_log import JsonLog
+from cinelake.sources.tables import SCHEMAS, Lake, film_locations, load
+from cinelake.sources.workspace import work_folder
 
 log = logging.getLogger(__name__)
 
 MAX_RETRIES = 3
 
-VERDICT_SCHEMA = (
-    "case_no bigint, session_no int, logged_at timestamp_ntz, id string, question string, "
-    "gold_sql string, pred_sql string, status string, answered boolean, is_success boolean, "
-    "gold_error boolean, is_correct boolean, accepted_attempt_id bigint, retry_count int, "
-    "had_initial_error boolean, repaired_correct boolean, time_seconds double, "
-    "pred_preview string, gold_preview string"
+# The columns of `run_log`, so that every report over that table reads this log too, and some more.
+VERDICT_SCHEMA = SCHEMAS["run_log"] + (
+    ", case_no bigint, session_no int, skipped boolean, answered boolean, gold_error boolean, "
+    "accepted_attempt_id bigint, repaired_correct boolean, grading_seconds double"
 )
 
 
 @dataclass(frozen=True)
 class Rules:
-    """How SQL is cleaned, how many replies a case may try, and what counts as an answer."""
+    """How SQL is cleaned, which replies a case may try, and what counts as an answer."""
 
-    clean: Callable[[str], Column] = strip_fences
+    clean: Callable[[Column], Column] = strip_fences
     max_tries: int = 1
+    last_first: bool = False
     answer_must_run: bool = True
 
 
 FIRST_REPLY = Rules()
+LAST_REPLY = Rules(last_first=True)
 WORDY_REPLY = Rules(clean=extract_select, answer_must_run=False)
 WITH_RETRIES = Rules(max_tries=1 + MAX_RETRIES)
 
 
+class Response(NamedTuple):
+    """All that a model said to one question: its replies with SQL, and its answer in words."""
+
+    replies: Sequence[str | None]
+    answer: str | None = None
+
+
+# A function from a question to a model's one reply, or to its whole response.
+Answerer = Callable[[str], str | Response | None]
+
+
+class Reply(NamedTuple):
+    attempt_id: int | None
+    sql: str | None
+    answer: str | None
+    time_seconds: float | None
+
+
 @dataclass(frozen=True)
 class Score:
-    """Rates are percentages. Answer rate and accuracy are over all cases, skipped ones included."""
+    """Rates are percentages. Answer rate and accuracy are over all cases, skipped ones included.
+
+    The `timed_cases` are those whose answering time is known. Grading is timed apart from it.
+    """
 
     cases: int
     answered: int
@@ -68,6 +93,8 @@ class Score:
     initial_errors: int
     repaired: int
     self_correction_rate: float
+    total_grading_seconds: float
+    mean_grading_seconds: float
 
     def __str__(self) -> str:
         return (
@@ -75,42 +102,52 @@ class Score:
             f"{self.correct} correct ({self.accuracy}%); "
             f"{self.repaired} of {self.initial_errors} failures repaired "
             f"({self.self_correction_rate}%); "
-            f"{self.mean_seconds:.2f} s per case, {self.total_seconds:.2f} s in all"
+            f"answering {self.mean_seconds:.2f} s per case, {self.total_seconds:.2f} s in all; "
+            f"grading {self.mean_grading_seconds:.2f} s and {self.total_grading_seconds:.2f} s"
         )
 
 
 class Benchmark:
     """One suite, one model's replies and one log.
 
-    `gate` holds the tables that the SQL may read. `attempts` has the model's raw `reply` for each
-    `attempt_id` and `case_no`. Each of `run`, `run_afresh` and `resume` is one session: it takes
-    the cases in order, skips `offset` of them and handles the next `limit`. A blank case counts
-    towards both, and in the score, but is not graded. Every verdict is logged as soon as it is
-    reached, so a stop loses no finished case.
+    `gate` holds the tables that the SQL may read, and `suite` is a CSV file or a table of cases.
+    `attempts` is a function that answers a question, or a table with the model's raw `reply` for
+    each `attempt_id` and `case_no`, and perhaps its `answer` and `time_seconds`. A case without any
+    reply, as when the function raises, is logged with the status "error", and the run goes on.
+
+    Each of `run`, `run_afresh` and `resume` is one session: it takes the cases in order, skips
+    `offset` of them and handles the next `limit`. A blank case counts towards both, and in the
+    score, but is not graded; with `log_skipped` it gets a line without results. Every verdict is
+    logged as soon as it is reached, so a stop loses no finished case. A fault of storage or of the
+    cluster ends the session and leaves its case for `resume`.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         gate: ReadOnlySql,
-        suite_path: str | os.PathLike,
-        attempts: DataFrame,
+        suite: str | os.PathLike | DataFrame,
+        attempts: DataFrame | Answerer,
         log_path: str | os.PathLike,
         *,
         rules: Rules = FIRST_REPLY,
         workers: int = WORKERS,
+        log_skipped: bool = True,
     ):
-        self._suite = read_suite(spark, suite_path)
+        is_table = isinstance(suite, DataFrame)
+        self._suite = number_cases(prepare_suite(suite) if is_table else read_suite(spark, suite))
         self._gate = gate
         self._attempts = attempts
         self._log = JsonLog(spark, log_path, VERDICT_SCHEMA)
         self._rules = rules
         self._workers = workers
+        self._log_skipped = log_skipped
 
     def run(self, offset: int = 0, limit: int | None = None) -> Score:
-        """Grade the cases and append their verdicts to the log."""
+        """Grade the cases as a new run, and append their verdicts to the log."""
+        last = self._last_numbers()
         cases = take_cases(self._suite, offset, limit)
-        self._grade(cases, self._next_session_no())
+        self._grade(cases, last.line_id + 1, last.run_id + 1, last.session_no + 1)
         return self._report(cases)
 
     def run_afresh(self, offset: int = 0, limit: int | None = None) -> Score:
@@ -121,76 +158,150 @@ class Benchmark:
     def resume(
         self, offset: int = 0, limit: int | None = None, session_no: int | None = None
     ) -> Score:
-        """Grade those of the cases that the log lacks.
+        """Grade those of the cases that the log's latest run lacks.
 
         Cases finish out of order, so a stop can leave gaps. Any offset up to the first gap fills
         them all and repeats nothing.
         """
+        last = self._last_numbers()
         cases = take_cases(self._suite, offset, limit)
-        due = cases.join(self.verdicts(), "case_no", "left_anti")
-        self._grade(due, session_no or self._next_session_no())
+        logged = self._log.read().filter(F.col("run_id") == last.run_id)
+        due = cases.join(logged, "case_no", "left_anti")
+        self._grade(due, last.line_id + 1, max(last.run_id, 1), session_no or last.session_no + 1)
         return self._report(cases)
 
     def verdicts(self) -> DataFrame:
-        """Every line of the log so far."""
+        """Every line of the log so far. Any report over `run_log` takes it as that table."""
         return self._log.read()
 
-    def _next_session_no(self) -> int:
-        return (self.verdicts().agg(F.max("session_no")).collect()[0][0] or 0) + 1
+    def _last_numbers(self) -> Row:
+        names = ("line_id", "run_id", "session_no")
+        return self.verdicts().agg(*(F.max(name).alias(name) for name in names)).fillna(0).first()
+
+    def _grade(self, cases: DataFrame, first_line_id: int, run_id: int, session_no: int) -> None:
+        rules, line_ids = self._rules, itertools.count(first_line_id)
 
-    def _grade(self, cases: DataFrame, session_no: int) -> None:
         def grade_and_log(case: Row) -> None:
-            verdict = grade_case(self._gate, case)
+            line = {name: case[name] for name in cases.columns}
+            if not case.skipped:
+                replies = case.replies if "replies" in case else self._ask(case.question)
+                line |= grade_case(self._gate, case.gold_sql, replies)
             now = datetime.now(UTC).replace(tzinfo=None)
-            self._log.append_line({**verdict, "session_no": session_no, "logged_at": now})
-
-        clean = self._rules.clean
-        asked = cases.filter(~F.col("skipped")).withColumn("gold_sql", clean("gold_sql"))
-        requests = with_replies(asked, self._attempts, clean, self._rules.max_tries)
+            place = {"line_id": next(line_ids), "run_id": run_id, "session_no": session_no}
+            self._log.append_line({**place, "logged_at": now, **line})
+
+        requests = cases.withColumn("gold_sql", rules.clean(F.col("gold_sql")))
+        if not self._log_skipped:
+            requests = requests.filter(~F.col("skipped"))
+        if isinstance(self._attempts, DataFrame):
+            requests = with_replies(
+                requests, self._attempts, rules.clean, rules.max_tries, rules.last_first
+            )
         submit_each(requests, grade_and_log, self._workers)
 
+    def _ask(self, question: str) -> list[Reply]:
+        """The answering function's replies that the rules try. The first has the whole time."""
+        started = time.perf_counter()
+        try:
+            response = self._attempts(question)
+        except (ClusterFault, InterruptedError):
+            raise
+        except Exception as failure:
+            log.warning("The model failed on %r: %r", question, failure)
+            response = None
+        seconds = time.perf_counter() - started
+        texts, answer = response if isinstance(response, Response) else Response([response])
+        tried = list(texts[::-1] if self._rules.last_first else texts)[: self._rules.max_tries]
+        return [
+            Reply(None, text and self._gate.clean(text, self._rules.clean), answer, spent)
+            for text, spent in itertools.zip_longest(tried, [seconds])
+        ]
+
     def _report(self, cases: DataFrame) -> Score:
-        latest = latest_per_key(self.verdicts(), ["case_no"], ["session_no"])
+        latest = latest_per_key(self.verdicts(), ["case_no"], ["line_id"])
         answered = F.col("is_success" if self._rules.answer_must_run else "answered")
         figures = cases.select("case_no").join(latest, "case_no", "left").agg(
             *scores.accuracy_figures(answered),
             *scores.latency_figures(),
             *scores.repair_figures(),
+            *(F.coalesce(total("grading_seconds"), F.lit(0.0)) for total in (F.sum, F.avg)),
         )
         score = Score(*figures.collect()[0])
         log.info("%s. Verdicts are in %s", score, self._log.path)
         return score
 
 
-def grade_case(gate: ReadOnlySql, case: Row) -> dict:
-    """Try a case's replies until one runs, and compare that one's result with the gold result."""
+def grade_case(gate: ReadOnlySql, gold_sql: str, replies: Sequence[Reply]) -> dict:
+    """Try a case's replies until one runs, and compare that one's result with the gold result.
+
+    The comparison has the gate's time limit too. If it overruns, `is_correct` is null.
+    """
     started = time.perf_counter()
-    with ExitStack() as cached:
-        candidate, pred_sql, accepted, failures = Execution("SQL ERROR: No reply."), "", None, 0
-        for attempt_id, pred_sql in case.replies:
-            candidate = cached.enter_context(executed(gate, pred_sql))
-            if candidate.ran:
-                accepted = attempt_id
+    candidate, tried, is_correct = Execution("error", error="No reply."), [], None
+    with ExitStack() as stored:
+
+        def run(sql: str) -> Execution:
+            return stored.enter_context(executed(gate, sql, ROWS_FOR_FULL_PREVIEW))
+
+        for reply in replies:
+            tried.append(reply)
+            if (candidate := run(reply.sql or "")).ran:
                 break
-            failures += 1
-        gold = cached.enter_context(executed(gate, case.gold_sql))
-        is_correct = candidate.matches(gold)
+        gold = run(gold_sql)
+        with suppress(TimeoutError), gate.time_limit():
+            is_correct = candidate.matches(gold)
+
+    last = tried[-1] if tried else Reply(None, None, None, None)
+    failures = len(tried) - candidate.ran
+    times = [reply.time_seconds for reply in tried if reply.time_seconds is not None]
     return {
-        "case_no": case.case_no,
-        "id": case.id,
-        "question": case.question,
-        "gold_sql": case.gold_sql,
-        "pred_sql": pred_sql,
-        "status": "success" if candidate.ran else "error",
-        "answered": bool(pred_sql),
+        "pred_sql": last.sql or "",
+        "status": "success" if any(reply.sql is not None for reply in tried) else "error",
+        "answer": last.answer,
+        "time_seconds": round(sum(times), 2) if times else None,
+        "answered": bool(last.sql),
         "is_success": candidate.ran,
         "gold_error": not gold.ran,
         "is_correct": is_correct,
-        "accepted_attempt_id": accepted,
+        "accepted_attempt_id": last.attempt_id if candidate.ran else None,
         "retry_count": failures,
         "had_initial_error": failures > 0,
         "repaired_correct": failures > 0 and is_correct,
-        "time_seconds": round(time.perf_counter() - started, 2),
+        "grading_seconds": round(time.perf_counter() - started, 2),
         "pred_preview": candidate.preview,
         "gold_preview": gold.preview,
     }
+
+
+def benchmark_log_report(
+    spark: SparkSession, lake: Lake, *, log_path: str | None = None
+) -> DataFrame:
+    """Grade each case's last reply and then its first, and score both runs from their log alone.
+
+    The second run's regressions are the cases that the model gets right only by trying again.
+    Without `log_path` the log starts empty in a new work folder.
+    """
+    log_path = log_path or work_folder(spark, "verdicts")
+    gate = ReadOnlySql(spark, film_locations(lake))
+    suite, attempts = load(spark, lake, "suite_cases"), load(spark, lake, "suite_attempts")
+    for rules in (LAST_REPLY, FIRST_REPLY):
+        Benchmark(spark, gate, suite, attempts, log_path, rules=rules).run()
+    return score_runs(JsonLog(spark, log_path, VERDICT_SCHEMA).read())
+
+
+def score_runs(verdicts: DataFrame) -> DataFrame:
+    """Each run's accuracy and failed model calls, and the cases that it lost since the run before."""
+    right_before = verdicts.filter("is_correct").select(
+        (F.col("run_id") + 1).alias("run_id"), "case_no", F.lit(True).alias("was_correct")
+    )
+    lost = F.when(F.col("was_correct") & ~F.col("is_correct"), F.col("case_no"))
+    return (
+        verdicts.join(right_before.distinct(), ["run_id", "case_no"], "left")
+        .groupBy("run_id")
+        .agg(
+            *scores.accuracy_figures(F.col("is_success")),
+            F.count_if(F.col("status") == "error").alias("failed_calls"),
+            F.sort_array(F.collect_set(lost)).alias("regressed_cases"),
+        )
+        .select("run_id", "cases", "failed_calls", "correct", "accuracy", "regressed_cases")
+    )

@@ -1,10 +1,11 @@
-"""Running statements to their end, and telling whether two of them gave the same result."""
+"""Running statements to their end, storing their results, and telling whether two are the same."""
 
 from __future__ import annotations
 
 import logging
+import os
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -13,36 +14,46 @@ from pyspark.sql import functions as F
 
 from cinelake.concurrency import submit_each
 from cinelake.functions.sql_text import strip_fences
-from cinelake.lake.catalog import failure_reason
+from cinelake.lake.catalog import failure_reason, with_service_names
 from cinelake.operators.compare import by_position, same_rows
-from cinelake.plans.read_only import QUERY_FAILURES, ROW_CAP, ReadOnlySql
+from cinelake.plans.read_only import ROW_CAP, Outcome, ReadOnlySql
 from cinelake.sources.json_log import JsonLog
+from cinelake.sources.results import storable, write_counted
+from cinelake.sources.storage import Location
 from cinelake.sources.tables import Lake, film_locations, load
-from cinelake.sources.workspace import work_folder
+from cinelake.sources.workspace import scratch_folder, work_folder
 
 log = logging.getLogger(__name__)
 
+PREVIEW_ROWS = 20
 PREVIEW_CHARACTERS = 500
 
-# Enough rows to fill a preview even if each is as short as a row can be.
-PREVIEW_ROWS = PREVIEW_CHARACTERS // len("{}, ")
+# Enough rows to fill those characters even if each is as short as a row can be.
+ROWS_FOR_FULL_PREVIEW = PREVIEW_CHARACTERS // len("{}, ")
 
 OUTCOME_SCHEMA = (
     "attempt_id bigint, status string, column_count int, row_count bigint, error string"
 )
 
+ALL_CREDITS = (
+    "SELECT r.movie_id, a.full_name AS actor, r.role, d.full_name AS director FROM roles r "
+    "JOIN actors a ON a.id = r.actor_id JOIN movies_directors k ON k.movie_id = r.movie_id "
+    "JOIN directors d ON d.id = k.director_id"
+)
+
 
 @dataclass(frozen=True)
-class Execution:
-    """A statement's complete result, held on the cluster, or the reason why it has none."""
+class Execution(Outcome):
+    """An outcome with the complete, stored `result`. Its `rows` are the first few, as short texts."""
 
-    preview: str
     result: DataFrame | None = None
-    row_count: int = 0
 
     @property
-    def ran(self) -> bool:
-        return self.result is not None
+    def preview(self) -> str:
+        """The first rows, or the error, in one line of limited length."""
+        printed = (", ".join("null" if cell is None else cell for cell in row) for row in self.rows)
+        rows = ", ".join(f"{{{cells}}}" for cells in printed)
+        return (f"[{rows}]" if self.ran else f"SQL ERROR: {self.error}")[:PREVIEW_CHARACTERS]
 
     def matches(self, other: Execution) -> bool:
         """Whether both ran and hold the same rows. Unequal sizes settle it without a shuffle."""
@@ -55,24 +66,51 @@ class Execution:
             return False
 
 
-@contextmanager
-def executed(gate: ReadOnlySql, sql: str) -> Iterator[Execution]:
-    """Run a statement once, computing every cell, and cache its result for the block.
+def export_select(
+    gate: ReadOnlySql, sql: str, folder: str | os.PathLike, preview_rows: int = PREVIEW_ROWS
+) -> Execution:
+    """Run a clean statement once, and store its complete result as Parquet in a new folder.
 
-    A bare count would skip the columns, and with them the errors that they raise.
+    A name that the result repeats gets an underscore added. Values of a type that Parquet lacks,
+    such as a bare NULL or a mixed interval, are stored as text.
     """
-    with ExitStack() as cleanup:
-        try:
-            with gate.time_limit():
-                result = by_position(gate.select(sql)).persist()
-                cleanup.callback(result.unpersist)
-                printed = F.struct("*").cast("string").substr(1, PREVIEW_CHARACTERS)
-                head = [row[0] for row in result.select(printed).take(PREVIEW_ROWS)]
-                row_count = len(head) if len(head) < PREVIEW_ROWS else result.count()
-            execution = Execution(f"[{', '.join(head)}]"[:PREVIEW_CHARACTERS], result, row_count)
-        except QUERY_FAILURES as failure:
-            execution = Execution(f"SQL ERROR: {failure_reason(failure)}"[:PREVIEW_CHARACTERS])
-        yield execution
+    target = Location(gate.session, folder)
+    if target.exists():
+        raise FileExistsError(f"The folder {target.path} exists already")
+
+    def store(result: DataFrame) -> Execution:
+        table = storable(result)
+        count = write_counted(table, "parquet", target.path)
+        reader = gate.session.read.schema(table.schema)
+        stored, rows = reader.parquet(target.path), []
+        # The files' names follow the result's order, which a scan of them all does not.
+        for file in sorted(name for name in target.entries() if name.endswith(".parquet")):
+            if len(rows) == min(preview_rows, count):
+                break
+            cells = cell_texts(reader.parquet((target / file).path), PREVIEW_CHARACTERS)
+            rows += [tuple(row.cells) for row in cells.take(preview_rows - len(rows))]
+        status = "ok" if count else "empty"
+        return Execution(status, result.columns, rows, count > len(rows), count, result=stored)
+
+    return Execution(**vars(gate.attempt(sql, store)))
+
+
+@contextmanager
+def executed(gate: ReadOnlySql, sql: str, preview_rows: int = 0) -> Iterator[Execution]:
+    """`export_select` into a scratch folder that lasts as long as the block."""
+    folder = Location(gate.session, scratch_folder(gate.session))
+    try:
+        yield export_select(gate, sql, folder.path, preview_rows)
+    finally:
+        folder.delete(recursive=True)
+
+
+def cell_texts(result: DataFrame, width: int | None = None) -> DataFrame:
+    """The result as one column `cells`: each row's values as text, whole or cut to a width."""
+    result = by_position(result)
+    texts = [F.col(name).cast("string") for name in result.columns]
+    cells = [text.substr(1, width) for text in texts] if width else texts
+    return result.select(F.array(*cells).alias("cells"))
 
 
 def guarded_select(
@@ -80,20 +118,20 @@ def guarded_select(
 ) -> DataFrame:
     """Run every recorded reply read-only over the film tables, and tell how each fared.
 
-    Refusals and failures become rows like any other outcome. `row_count` stops at `cap`, the most
-    that an interactive caller is shown. For a single text use `ReadOnlySql.fetch_reply`.
+    Refusals and failures become rows like any other outcome. Each statement runs to its end, and
+    `cap` only limits the `row_count` shown. For a single text use `ReadOnlySql.fetch_reply`.
     """
     gate = ReadOnlySql(spark, film_locations(lake), timeout_seconds=timeout_seconds)
-    outcomes = JsonLog(spark, work_folder(spark, "outcomes"), OUTCOME_SCHEMA)
+    outcomes = JsonLog(spark, scratch_folder(spark), OUTCOME_SCHEMA)
 
     def run(attempt: Row) -> None:
-        outcome = gate.fetch(attempt.sql, cap)
+        outcome = gate.run_to_end(attempt.sql)
         outcomes.append_line(
             {
                 "attempt_id": attempt.attempt_id,
                 "status": outcome.status,
                 "column_count": len(outcome.columns) if outcome.ran else None,
-                "row_count": len(outcome.rows) if outcome.ran else None,
+                "row_count": min(outcome.row_count, cap) if outcome.ran else None,
                 "error": outcome.error,
             }
         )
@@ -101,3 +139,19 @@ def guarded_select(
     attempts = load(spark, lake, "suite_attempts")
     submit_each(attempts.select("attempt_id", strip_fences("reply").alias("sql")), run)
     return outcomes.read()
+
+
+def select_result_export(
+    spark: SparkSession, lake: Lake, *, sql: str = ALL_CREDITS, folder: str | None = None
+) -> DataFrame:
+    """Store the whole result of a SELECT that may use `roles` and `full_name`, and return it.
+
+    By default that is every role with its actor and the movie's directors, in a new work folder.
+    """
+    gate = ReadOnlySql(spark, with_service_names(spark, film_locations(lake)))
+    folder = os.fspath(folder or work_folder(spark, "export"))
+    export = export_select(gate, gate.clean(sql), folder)
+    if not export.ran:
+        raise ValueError(export.error)
+    log.info("Stored %d rows of %s, starting %s", export.row_count, export.columns, export.rows)
+    return spark.read.schema(export.result.schema).parquet(folder)

@@ -40,15 +40,25 @@ def read_suite(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
     if "case_no" not in header:
         place = {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
         cases = number_rows(cases.withColumns(place), list(place), "case_no")
-    label = F.nullif("id", F.lit("")) if "id" in header else F.lit(None)
+    return prepare_suite(cases)
+
+
+def prepare_suite(cases: DataFrame) -> DataFrame:
+    """`read_suite` for a table of `case_no`, `question`, `gold_sql` and perhaps `id`."""
+    label = F.nullif("id", F.lit("")) if "id" in cases.columns else F.lit(None)
     cases = cases.withColumn("id", F.coalesce(label, F.col("case_no").cast("string")))
     return _trimmed(cases.select(*SUITE_COLUMNS))
 
 
-def take_cases(suite: DataFrame, offset: int = 0, limit: int | None = None) -> DataFrame:
-    """Skip `offset` cases in `case_no` order and take the next `limit`, or all the rest."""
-    rest = suite.orderBy("case_no").offset(offset)
-    return rest if limit is None else rest.limit(limit)
+def number_cases(suite: DataFrame) -> DataFrame:
+    """Store the suite with a `case_index` that counts its cases from 1 in `case_no` order."""
+    return number_rows(suite, list(SUITE_COLUMNS), "case_index")
+
+
+def take_cases(numbered: DataFrame, offset: int = 0, limit: int | None = None) -> DataFrame:
+    """Skip `offset` of the `number_cases` and take the next `limit`, or all the rest."""
+    rest = numbered.filter(F.col("case_index") > offset)
+    return rest if limit is None else rest.filter(F.col("case_index") <= offset + limit)
 
 
 def load_suite_archive(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
@@ -75,16 +85,30 @@ def prepare_cases(cases: DataFrame) -> DataFrame:
 
 
 def with_replies(
-    cases: DataFrame, attempts: DataFrame, clean: Callable[[str], Column], max_tries: int
+    cases: DataFrame,
+    attempts: DataFrame,
+    clean: Callable[[Column], Column],
+    max_tries: int,
+    last_first: bool = False,
 ) -> DataFrame:
-    """Add `replies`: each case's first `max_tries` of `(attempt_id, sql)`, cleaned and in order."""
-    try_no = F.row_number().over(Window.partitionBy("case_no").orderBy("attempt_id"))
-    reply = F.struct("attempt_id", clean("reply").alias("sql"))
+    """Add `replies`: the first `max_tries` of each case's attempts, or its last ones backwards.
+
+    Each has its `attempt_id`, its cleaned `sql` (null for a null reply), and the `answer` and
+    `time_seconds` that `attempts` may have.
+    """
+    order = F.desc("attempt_id") if last_first else F.asc("attempt_id")
+    try_no = F.row_number().over(Window.partitionBy("case_no").orderBy(order))
+    known = [
+        (F.col(name) if name in attempts.columns else F.lit(None)).cast(data_type).alias(name)
+        for name, data_type in [("answer", "string"), ("time_seconds", "double")]
+    ]
+    sql = F.when(F.col("reply").isNotNull(), clean(F.col("reply")))
+    reply = F.struct("attempt_id", sql.alias("sql"), *known)
     replies = (
         attempts.withColumn("try_no", try_no)
         .filter(F.col("try_no") <= max_tries)
         .groupBy("case_no")
-        .agg(F.sort_array(F.collect_list(reply)).alias("replies"))
+        .agg(F.sort_array(F.collect_list(reply), asc=not last_first).alias("replies"))
     )
     joined = cases.join(replies, "case_no", "left")
     return joined.withColumn("replies", F.coalesce("replies", F.array()))

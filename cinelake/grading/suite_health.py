@@ -6,40 +6,59 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.concurrency import submit_each
-from cinelake.functions.sql_text import mask_literals, strip_fences
+from cinelake.functions.sql_text import strip_fences
 from cinelake.functions.text import is_filled, trim
-from cinelake.grading.execution import executed
-from cinelake.plans.read_only import ReadOnlySql
+from cinelake.plans.limits import arbitrary_cut
+from cinelake.plans.read_only import QUERY_FAILURES, ReadOnlySql
 from cinelake.sources.json_log import JsonLog
 from cinelake.sources.tables import Lake, film_locations, load
-from cinelake.sources.workspace import work_folder
+from cinelake.sources.workspace import scratch_folder
 
 
-def suite_health(spark: SparkSession, lake: Lake) -> DataFrame:
+def suite_health(
+    spark: SparkSession, lake: Lake, *, timeout_seconds: float | None = None
+) -> DataFrame:
+    """The problem, if any, that keeps each case of the suite from grading a reply fairly."""
+    gate = ReadOnlySql(spark, film_locations(lake), timeout_seconds=timeout_seconds)
+    return vet_cases(gate, load(spark, lake, "suite_cases"))
+
+
+def draft_health(
+    spark: SparkSession, lake: Lake, *, timeout_seconds: float | None = None
+) -> DataFrame:
+    """The problem, if any, that should keep each proposed case out of the suite."""
+    gate = ReadOnlySql(spark, film_locations(lake), timeout_seconds=timeout_seconds)
+    return vet_cases(gate, load(spark, lake, "draft_cases"))
+
+
+def vet_cases(gate: ReadOnlySql, cases: DataFrame) -> DataFrame:
     """Run each case's gold SQL to its end, and name the case's first `problem`, if it has one.
 
     A "blank_question" lowers every score without being asked. No reply can match where there is
-    "no_gold" or the "gold_fails". Any empty result matches an "empty_result". Under an
-    "unordered_limit" the gold rows are arbitrary, so a right answer may differ from them.
+    "no_gold" or the "gold_fails", be it only on rows that a limit happens to leave out. Any empty
+    result matches an "empty_result". Under an "unordered_limit" or a "tied_limit" the gold rows are
+    arbitrary on these tables, so a right answer may differ from them.
     """
-    cases = load(spark, lake, "suite_cases").withColumn("gold_sql", strip_fences("gold_sql"))
-    gate = ReadOnlySql(spark, film_locations(lake))
-    sizes = JsonLog(spark, work_folder(spark, "gold-sizes"), "case_no bigint, gold_rows bigint")
+    spark, cases = cases.sparkSession, cases.withColumn("gold_sql", strip_fences("gold_sql"))
+    found = JsonLog(spark, scratch_folder(spark), "case_no bigint, gold_rows bigint, cut string")
 
     def measure(case: Row) -> None:
-        with executed(gate, case.gold_sql) as gold:
-            if gold.ran:
-                sizes.append_line({"case_no": case.case_no, "gold_rows": gold.row_count})
+        gold = gate.run_to_end(case.gold_sql)
+        try:
+            with gate.time_limit():
+                cut = arbitrary_cut(gate.select(case.gold_sql)) if gold.row_count else None
+        except QUERY_FAILURES:
+            cut = "gold_fails"
+        found.append_line({"case_no": case.case_no, "gold_rows": gold.row_count, "cut": cut})
 
     submit_each(cases.select("case_no", "gold_sql"), measure)
-    shape, gold_rows = mask_literals("gold_sql"), F.col("gold_rows")
-    is_unordered = shape.rlike(r"(?i)\blimit\b") & ~shape.rlike(r"(?i)\border\s+by\b")
+    gold_rows = F.col("gold_rows")
     problem = (
         F.when(~is_filled(trim("question")), "blank_question")
         .when(~is_filled("gold_sql"), "no_gold")
         .when(gold_rows.isNull(), "gold_fails")
         .when(gold_rows == 0, "empty_result")
-        .when(is_unordered, "unordered_limit")
+        .otherwise(F.col("cut"))
     )
-    measured = cases.join(sizes.read(), "case_no", "left")
+    measured = cases.join(found.read(), "case_no", "left")
     return measured.select("case_no", "id", gold_rows, problem.alias("problem"))

@@ -11,7 +11,7 @@ import functools
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,17 +41,7 @@ def compare_results(gold: Result, candidates: Mapping[str, Result]) -> DataFrame
     `only_gold` those that it lacks. All sides are tallied in one aggregation, so the gold result
     is computed and shuffled once however many candidates there are.
     """
-    sides = [_comparable(result) for result in (gold, *candidates.values())]
-    layout = sides[0].schema[:-1]
-    rows = functools.reduce(
-        DataFrame.union,
-        [_in_layout(side, layout).withColumn("side", F.lit(i)) for i, side in enumerate(sides)],
-    )
-    times = [
-        F.sum(F.when(F.col("side") == i, F.col("copies")).otherwise(0)).alias(f"times_{i}")
-        for i in range(len(sides))
-    ]
-    tally = rows.groupBy("fits", *layout.names).agg(*times)
+    tally = tally_rows(gold, *candidates.values())
 
     def excess(side: int, other: int) -> Column:
         surplus = F.greatest(F.col(f"times_{side}") - F.col(f"times_{other}"), F.lit(0))
@@ -72,6 +62,45 @@ def compare_results(gold: Result, candidates: Mapping[str, Result]) -> DataFrame
     )
 
 
+def tally_rows(*results: Result) -> DataFrame:
+    """A row for each different row of the results, with how often each has it: `times_0`, ...
+
+    All rows whose types rule out a match with the first result count as one.
+    """
+    sides = [_comparable(result) for result in results]
+    layout = sides[0].schema[:-1]
+    rows = functools.reduce(
+        DataFrame.union,
+        [_in_layout(side, layout).withColumn("side", F.lit(i)) for i, side in enumerate(sides)],
+    )
+    times = [
+        F.sum(F.when(F.col("side") == i, F.col("copies")).otherwise(0)).alias(f"times_{i}")
+        for i in range(len(sides))
+    ]
+    return rows.groupBy("fits", *layout.names).agg(*times).drop("fits", *layout.names)
+
+
+def column_digests(result: DataFrame) -> list[Row]:
+    """Two sums of hashes for each column, from one pass over the result.
+
+    Columns that hold the same values equally often agree in `values`, even across results. Columns
+    of one result agree in `placement` too if they are equal in every row.
+    """
+    cells = _comparable(result).drop("copies")
+    hashes = [F.xxhash64(name, F.col(name).cast("string")) for name in cells.columns]
+    whole_row = F.xxhash64(*hashes)
+
+    def total(value: Column) -> Column:
+        return F.sum(value.cast("decimal(38, 0)"))
+
+    def digests(name: str, value: Column) -> Column:
+        typed = F.xxhash64(value, F.when(F.col(name).isNotNull(), F.typeof(name)))
+        placed = F.xxhash64(typed, whole_row)
+        return F.struct(total(typed).alias("values"), total(placed).alias("placement"))
+
+    return list(cells.agg(*map(digests, cells.columns, hashes)).collect()[0])
+
+
 def same_rows(one: DataFrame, other: DataFrame) -> bool:
     """Whether two complete results hold the same rows equally often."""
     return compare_results(one, {"other": other}).collect()[0].is_match

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import CalendarIntervalType, YearMonthIntervalType
 
@@ -18,14 +19,11 @@ from cinelake.lake.catalog import Tables, failure_reason, register_tables
 from cinelake.operators.compare import by_position
 from cinelake.session import side_session
 from cinelake.sources.object_store import ObjectStore
+from cinelake.sources.results import storable, write_counted
 
 ROW_CAP = 100
 
-SESSION_SETTINGS = {
-    "spark.sql.runSQLOnFiles": "false",
-    # Lets a small result be cached in one partition rather than in every shuffle partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
+SESSION_SETTINGS = {"spark.sql.runSQLOnFiles": "false"}
 
 SELECT = re.compile("select", re.IGNORECASE | re.ASCII)
 
@@ -44,12 +42,16 @@ QUERY_FAILURES = (PySparkException, Py4JJavaError, TimeoutError, ValueError, Ove
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a statement fared: "ok", "empty", "refused" or "error". `is_cut` if it has more rows."""
+    """How a statement fared: "ok", "empty", "refused" or "error".
+
+    It `is_cut` if the result has more than `rows`. `row_count` is known if it ran to its end.
+    """
 
     status: str
     columns: list[str] = field(default_factory=list)
     rows: list[tuple] = field(default_factory=list)
     is_cut: bool = False
+    row_count: int | None = None
     error: str | None = None
 
     @property
@@ -90,21 +92,40 @@ class ReadOnlySql:
         """A block within which one statement must finish."""
         return time_limit(self.session, self.timeout_seconds)
 
-    def fetch(self, sql: str, cap: int = ROW_CAP) -> Outcome:
-        """Run a clean statement. Gives its columns and up to `cap` rows, or why it failed."""
+    def attempt(self, sql: str, consume: Callable[[DataFrame], Outcome]) -> Outcome:
+        """What `consume` makes of a clean statement's result in time, or why the statement failed.
+
+        A fault of storage or of the cluster is not the statement's, and is raised.
+        """
         try:
             with self.time_limit():
-                result = self.select(sql)
-                rows = [tuple(row) for row in _fetchable(result).take(cap + 1)]
+                return consume(self.select(sql))
         except RefusedStatement as refusal:
             return Outcome("refused", error=str(refusal))
         except QUERY_FAILURES as failure:
             return Outcome("error", error=failure_reason(failure))
-        return Outcome("ok" if rows else "empty", result.columns, rows[:cap], len(rows) > cap)
 
-    def clean(self, reply: str | None) -> str:
-        """`strip_fences` for a single text. Spark folds the constant, so no job runs."""
-        cleaned = strip_fences(F.lit(reply or ""))
+    def fetch(self, sql: str, cap: int = ROW_CAP) -> Outcome:
+        """A quick look at up to `cap` rows. It stops there, and so can miss a later failure."""
+
+        def first_rows(result: DataFrame) -> Outcome:
+            rows = [tuple(row) for row in _fetchable(result).take(cap + 1)]
+            return Outcome("ok" if rows else "empty", result.columns, rows[:cap], len(rows) > cap)
+
+        return self.attempt(sql, first_rows)
+
+    def run_to_end(self, sql: str) -> Outcome:
+        """Compute every cell of the result on the executors, and keep only the number of rows."""
+
+        def count_rows(result: DataFrame) -> Outcome:
+            count = write_counted(storable(result), "noop")
+            return Outcome("ok" if count else "empty", result.columns, [], count > 0, count)
+
+        return self.attempt(sql, count_rows)
+
+    def clean(self, reply: str | None, how: Callable[[Column], Column] = strip_fences) -> str:
+        """A column function applied to a single text. Spark folds the constant, so no job runs."""
+        cleaned = how(F.lit(reply or ""))
         return self.session.sql("VALUES (1)").select(cleaned).collect()[0][0]
 
     def fetch_reply(self, reply: str | None, cap: int = ROW_CAP) -> Outcome:

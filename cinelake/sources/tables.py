@@ -38,6 +38,7 @@ SCHEMAS = {
     "cast_roles": "actor_id bigint, movie_id bigint, role string",
     "directors_genres": "director_id bigint, genre string, prob double",
     "suite_cases": "case_no bigint, id string, question string, gold_sql string",
+    "draft_cases": "case_no bigint, id string, question string, gold_sql string",
     "suite_attempts": "attempt_id bigint, case_no bigint, reply string",
     "run_log": (
         "line_id bigint, run_id bigint, logged_at timestamp_ntz, case_index int, id string, "

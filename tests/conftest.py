@@ -55,13 +55,20 @@ def shuffling_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def small_lake():
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+def sample_lakes():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def lake():
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def small_lake(sample_lakes):
+    return sample_lakes / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def lake(sample_lakes):
+    return sample_lakes / "sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -105,4 +112,8 @@ def assert_matches_plain_sql(request, spark):
             failure.add_note(f"In the setting {names}")
             raise
 
-    return lambda job: side_by_side(spark, functools.partial(check, job), SETTINGS)
+    def check_all(job, without=None):
+        chosen = [names for names in SETTINGS if without not in names]
+        side_by_side(spark, functools.partial(check, job), chosen)
+
+    return check_all

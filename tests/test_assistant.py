@@ -1,35 +1,37 @@
 """The model replies in these tests are made up."""
 
+import json
+from datetime import datetime
+
 import pytest
 
 from cinelake.assistant.answering import (
     answer_frequent_questions,
     answer_log,
-    answer_question,
     as_attempts,
     as_stage_events,
     ask,
     ask_all,
-    replay_all,
 )
 from cinelake.assistant.models import PromptedModel
 from cinelake.plans.read_only import ReadOnlySql
 from cinelake.sources.tables import film_locations, load
 from cinelake.traces.query_plans import plan_table_usage
-from cinelake.traces.replies import retry_stats
+from cinelake.traces.replies import daily_error_causes, retry_stats
 from tests.support import rows_of, run_sql, write_lake
 
 COUNT = "SELECT count(*) AS movies FROM movies"
-ATTEMPTS = [(2, 1, COUNT), (1, 1, "DROP VIEW movies"), (3, 4, "SELECT id FROM movies ORDER BY id")]
+IDS = "SELECT id FROM movies ORDER BY id"
+PLAN = json.dumps({"tables": ["movies"], "join_paths": "", "conditions": ""})
+MOVIES = [(i, "Title", 2000, None) for i in range(120)]
 
 
 @pytest.fixture(scope="module")
 def film_lake(tmp_path_factory):
     return write_lake(
         tmp_path_factory.mktemp("films"),
-        movies=[(i, "Title", 2000, None) for i in range(120)],
+        movies=MOVIES,
         suite_cases=[(1, "", "How many?"), (2, "", " "), (3, "", "Why?"), (4, "", "Which?")],
-        suite_attempts=ATTEMPTS,
     )
 
 
@@ -43,7 +45,9 @@ def scripted(*completions):
 
     def complete(prompt):
         prompts.append(prompt)
-        return next(remaining)
+        if isinstance(completion := next(remaining), Exception):
+            raise completion
+        return completion
 
     return PromptedModel(complete), prompts
 
@@ -74,31 +78,63 @@ def test_the_model_is_not_asked_again_about_logged_questions(spark, gate, film_l
     assert len(prompts) == 9
 
 
-def test_recorded_replies_stand_in_for_a_model(spark, film_lake):
-    answers = answer_question(spark, film_lake)
-    assert rows_of(answers.select("case_no", "status", "retry_count", "answer")) == [
-        (1, "ok", 1, "movies = 120."),
-        (3, "error", 0, "No query worked. The model wrote no SQL."),
-        (4, "ok", 0, "More than 100 rows, starting with id = 0; id = 1; id = 2."),
-    ]
+def test_the_whole_result_is_stored_and_counted(spark, gate):
+    model, prompts = scripted(PLAN, IDS, "Many.")
+    answer = ask(gate, model, "Which?")
+    assert answer.row_count == 120 and "120 rows, starting with id = 0; id = 1;" in prompts[2]
+    assert sorted(spark.read.parquet(answer.result_path).collect()) == [(i,) for i in range(120)]
+
+
+def test_a_failed_model_call_is_logged_and_the_others_go_on(spark, gate, film_lake, tmp_path):
+    model, _ = scripted(PLAN, ConnectionError("rate limit"), *[COUNT] * 6)
+    cases = load(spark, film_lake, "suite_cases")
+    answers = ask_all(gate, model, cases, answer_log(spark, tmp_path), workers=1)
+    assert rows_of(answers.select("status")) == [("model_error",), ("ok",), ("ok",)]
 
 
 def test_answers_feed_the_trace_reports_and_the_benchmark(spark, gate, film_lake, tmp_path):
-    cases, attempts = (load(spark, film_lake, name) for name in ("suite_cases", "suite_attempts"))
-    answers = replay_all(gate, attempts, cases, answer_log(spark, tmp_path))
+    causes = {
+        "DROP VIEW movies": "refused",
+        "SELECT 1 FROM films": "unknown_table",
+        "SELECT title FROM movies": "unknown_column",
+        "SELECT (1": "syntax",
+        "SELECT name, count(*) FROM movies": "analysis",
+        "SELECT 1 / id FROM movies": "bad_value",
+    }
+    bad = list(causes)
+    model, _ = scripted(PLAN, *bad[:4], PLAN, *bad[4:], COUNT, "", PLAN, IDS, "")
+    cases = load(spark, film_lake, "suite_cases")
+    answers = ask_all(gate, model, cases, answer_log(spark, tmp_path), workers=1)
     traces = {"stage_events": as_stage_events(answers)}
-    assert rows_of(retry_stats(spark, traces)) == [(0, 1, 0), (1, 1, 1)]
-    assert rows_of(plan_table_usage(spark, traces)) == [("movies", 2, True)]
-    replies = [row[1:] for row in sorted(as_attempts(answers).collect())]
-    assert replies == [attempt[1:] for attempt in sorted(ATTEMPTS)]
+    assert rows_of(retry_stats(spark, traces)) == [(0, 1, 0), (2, 1, 1), (4, 1, 0)]
+    assert rows_of(plan_table_usage(spark, traces)) == [("movies", 3, True)]
+    found = daily_error_causes(spark, traces).select("cause", "failures")
+    assert dict(found.collect()) == dict.fromkeys(causes.values(), 1)
+    assert {row.reply for row in as_attempts(answers).collect()} == {*bad, COUNT, IDS}
+
+
+def test_frequent_questions_get_every_row_or_the_status_no_template(spark, tmp_path):
+    noon, wording = datetime(2025, 3, 1, 12), "which movies are from {}?"
+    sql = "SELECT id, rank FROM movies WHERE year = {} ORDER BY id DESC"
+    solved = [{"question": wording.format(year), "gold_sql": sql.format(year)} for year in (7, 8)]
+    asked = [wording.format(2000), wording.format(2000), wording.format(1999), "why?"]
+    events = [(no, no, 0, noon, noon, question) for no, question in enumerate(asked)]
+    lake = write_lake(tmp_path, movies=MOVIES, run_log=solved, stage_events=events)
+    answers = answer_frequent_questions(spark, lake).orderBy("question", "row_no")
+    assert answers.select("times_asked", "status", "row_count", "row_no", "cells").collect() == [
+        (1, "empty", 0, None, None),
+        *((2, "ok", 120, no, [str(120 - no), None]) for no in range(1, 121)),
+        (1, "no_template", None, None, None),
+    ]
 
 
 def test_frequent_questions_are_answered_from_learned_templates(spark, lake):
     answers = answer_frequent_questions(spark, lake).collect()
-    answered = [row for row in answers if row.status != "error"]
-    assert len(answered) > 0.7 * len(answers)
-    for row in answered:
-        _, expected = run_sql(lake, row.sql_text.replace("\\'", "''"))
-        assert (row.status == "ok") == bool(expected)
-        if len(expected) == 1:
-            assert f"= {expected[0][0]!r}" in row.answer
+    answered = {row.sql_text for row in answers if row.status in ("ok", "empty")}
+    assert len(answered) > 0.7 * len({row.question for row in answers})
+    for sql in answered:
+        _, expected = run_sql(lake, sql.replace("\\'", "''"))
+        found = [row.cells for row in answers if row.sql_text == sql and row.cells]
+        assert len(found) == len(expected)
+        if len(expected) == 1 and isinstance(expected[0][0], int):
+            assert found[0][0] == str(expected[0][0])

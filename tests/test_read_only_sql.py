@@ -3,7 +3,7 @@ import time
 
 import pytest
 
-from cinelake.grading.execution import executed, guarded_select
+from cinelake.grading.execution import executed, export_select, guarded_select, select_result_export
 from cinelake.plans.read_only import ReadOnlySql
 from cinelake.sources.tables import film_locations
 from tests.support import write_lake
@@ -18,6 +18,8 @@ REPLIES = [
     ("SELECT transform(array(1), x -> x), 'reflect'", "ok", 2, 1),
     ("SELECT INTERVAL 3 MONTH AS a, make_interval(1) AS a", "ok", 2, 1),
     ("SELECT * FROM actors", "empty", 4, 0),
+    ("SELECT id FROM movies WHERE false", "empty", 1, 0),
+    ("SELECT 1 FROM movies JOIN actors USING (id)", "empty", 1, 0),
     (None, "refused", None, None),
     ("DROP VIEW movies", "refused", None, None),
     ("SET spark.sql.ansi.enabled = false", "refused", None, None),
@@ -27,6 +29,9 @@ REPLIES = [
     ("SELECT TRANSFORM(name) USING 'cat' AS line FROM movies", "refused", None, None),
     ("SELECT 1; DROP VIEW movies", "error", None, None),
     ("SELECT * FROM films", "error", None, None),
+    ("SELECT 1 / (149 - id) FROM movies", "error", None, None),
+    ("SELECT from_json(name, 'a int', map('mode', 'FAILFAST')) FROM movies", "error", None, None),
+    ("SELECT raise_error('Job 1 cancelled') FROM movies", "error", None, None),
     ("SELECT int(name) FROM movies", "error", None, None),
     ("SELECT (SELECT year FROM movies)", "error", None, None),
 ]
@@ -55,6 +60,29 @@ def test_one_reply_gives_columns_and_capped_rows(gate):
     assert not gate.fetch("SELECT DISTINCT year FROM movies", cap=3).is_cut
 
 
+def test_an_export_stores_every_row_and_previews_the_first(spark, gate, tmp_path):
+    sql = "SELECT id, id, NULL, count(*) FROM movies GROUP BY id ORDER BY 1 DESC"
+    export = export_select(gate, sql, tmp_path / "all rows")
+    assert (export.columns, export.row_count) == (["id", "id", "NULL", "count(1)"], 150)
+    assert export.rows == [(str(i), str(i), None, "1") for i in range(149, 129, -1)]
+    stored = spark.read.parquet(str(tmp_path / "all rows"))
+    assert sorted(stored.select("id_").collect()) == [(i,) for i in range(150)]
+    with pytest.raises(FileExistsError):
+        export_select(gate, sql, tmp_path / "all rows")
+
+
+@pytest.mark.parametrize("sql", ["DROP VIEW movies", "SELECT 1; DROP VIEW movies"])
+def test_an_export_never_writes_for_a_bad_statement(gate, tmp_path, sql):
+    assert not export_select(gate, sql, tmp_path / "out").ran and not (tmp_path / "out").exists()
+    assert gate.fetch("SELECT count(*) FROM movies").rows == [(150,)]
+
+
+def test_the_services_names_are_offered_only_on_request(gate, assert_matches_plain_sql):
+    assert not gate.fetch("SELECT * FROM roles").ran
+    assert not gate.fetch("SELECT full_name FROM actors").ran
+    assert_matches_plain_sql(select_result_export, without="skewed_lake")
+
+
 def test_only_the_given_tables_are_in_reach(spark, gate, film_lake):
     spark.range(1).createOrReplaceTempView("private_notes")
     assert gate.fetch("SELECT * FROM private_notes").status == "error"

@@ -4,11 +4,11 @@ from collections import Counter
 
 import pytest
 
-from cinelake.grading.suite import load_suite_archive, read_suite
-from cinelake.grading.suite_health import suite_health
+from cinelake.grading.suite import load_suite_archive, number_cases, read_suite, take_cases
+from cinelake.grading.suite_health import draft_health, suite_health
 from cinelake.sources.csv_files import read_csv, write_csv
 from cinelake.sources.tables import load
-from tests.support import frame, rows_of, write_lake
+from tests.support import frame, plan_of, rows_of, write_lake
 
 
 def test_any_text_survives_the_csv_files(spark, tmp_path):
@@ -61,18 +61,44 @@ def test_a_suite_without_gold_sql_is_rejected(spark, tmp_path):
         read_suite(spark, tmp_path / "suite.csv")
 
 
+def test_a_slice_of_a_suite_passes_through_no_single_task(spark, small_lake):
+    suite = load(spark, small_lake, "suite_cases")
+    numbers, numbered = sorted(suite.select("case_no").collect()), number_cases(suite)
+    assert sorted(take_cases(numbered, 3, 4).select("case_no").collect()) == numbers[3:7]
+    assert sorted(take_cases(numbered, 20).select("case_no").collect()) == numbers[20:]
+    assert "Exchange" not in plan_of(take_cases(numbered, 20))
+
+
 def test_each_unsound_case_is_named(spark, tmp_path):
-    problems = [
-        ("Sound?", "SELECT 'limit', id FROM movies", None),
-        ("Ordered?", "SELECT id FROM movies ORDER BY id LIMIT 1", None),
-        (" ", "SELECT 1", "blank_question"),
-        ("Missing?", None, "no_gold"),
-        ("Ungrouped?", "SELECT name, count(*) FROM movies GROUP BY id", "gold_fails"),
-        ("Nothing?", "SELECT * FROM actors", "empty_result"),
-        ("Any one?", "SELECT id FROM movies LIMIT 1", "unordered_limit"),
-    ]
-    cases = [(no, None, *case[:2]) for no, case in enumerate(problems)]
-    lake = write_lake(tmp_path, movies=[(1,), (2,)], suite_cases=cases)
+    problems = {
+        "SELECT 'The Limit', id FROM movies -- no limit": None,
+        "SELECT count(*) FROM movies LIMIT 20": None,
+        "SELECT id FROM movies ORDER BY id LIMIT 1": None,
+        "SELECT id FROM movies ORDER BY year DESC LIMIT 3": None,
+        "SELECT year FROM movies ORDER BY 1 DESC LIMIT 2": None,
+        "SELECT year FROM movies GROUP BY year ORDER BY count(*) DESC LIMIT 1": None,
+        "SELECT id FROM movies m WHERE EXISTS (SELECT 1 FROM movies WHERE id = m.id LIMIT 1)": None,
+        None: "no_gold",
+        "SELECT name, count(*) FROM movies GROUP BY id": "gold_fails",
+        "SELECT * FROM actors": "empty_result",
+        "SELECT id FROM movies /* ORDER BY id */ LIMIT 1": "unordered_limit",
+        "SELECT id, rank() OVER (PARTITION BY year ORDER BY id) FROM movies LIMIT 2": (
+            "unordered_limit"
+        ),
+        "SELECT id FROM (SELECT id FROM movies ORDER BY id) LIMIT 2": "unordered_limit",
+        "SELECT 1 FROM movies WHERE id IN (SELECT id FROM movies LIMIT 2)": "unordered_limit",
+        "SELECT id FROM movies ORDER BY year DESC LIMIT 2": "tied_limit",
+        "SELECT id FROM movies ORDER BY year DESC LIMIT 1 OFFSET 1": "tied_limit",
+    }
+    cases = [(no, None, "Sound?", sql) for no, sql in enumerate(problems)]
+    movies = [(1, "a", 1990), (2, "b", 2000), (3, "c", 2000), (4, "d", 2000)]
+    lake = write_lake(tmp_path, movies=movies, suite_cases=[*cases, (99, None, " ", "SELECT 1")])
     found = sorted(suite_health(spark, lake).collect())
-    assert [row.problem for row in found] == [case[2] for case in problems]
-    assert [row.gold_rows for row in found] == [2, 1, 1, None, None, 0, 1]
+    assert [row.problem for row in found] == [*problems.values(), "blank_question"]
+    assert [row.gold_rows for row in found[:10]] == [4, 1, 1, 3, 2, 1, 4, None, None, 0]
+
+
+def test_drafts_are_vetted_like_the_suite(spark, tmp_path):
+    drafts = [(1, "a", "Any?", "SELECT id FROM movies LIMIT 1")]
+    lake = write_lake(tmp_path, movies=[(1,), (2,)], draft_cases=drafts)
+    assert rows_of(draft_health(spark, lake)) == [(1, "a", 1, "unordered_limit")]
