@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,36 @@ from cinelake.llm.batches import bounds_of, columns_except, cut_bytes, owners, s
 from cinelake.llm.tables import tokenizer_path
 from cinelake.llm.token_counts import DEFAULT_TOKENIZER, ID_TYPE, load_encoder
 from cinelake.operators.joins import hot_key_hashes
-from cinelake.sources.workspace import materialize_counted
 
 SEQUENCE_TOKENS = 4096
 PLACE = "sequence_id bigint, offset bigint"
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer: str | os.PathLike = DEFAULT_TOKENIZER,
+    *,
+    end_id: int = 2,
+    capacity: int = SEQUENCE_TOKENS,
+    group_size: int = 4000,
+    seed: int = 0,
+    with_ids: bool = True,
+) -> DataFrame:
+    """The `cut_pieces` of the documents, each with its `ids_crc32`, `sequence_id` and `offset`.
+
+    A task holds one group at a time, of at most `group_size` pieces on average. Without `with_ids`
+    the result is only the plan, and no token id is shuffled.
+    """
+    # A token takes a byte at least, which bounds the number of pieces before any is made.
+    most_pieces = F.floor(F.octet_length(text_of()) / capacity) + 1
+    groups = math.ceil((docs.agg(F.sum(most_pieces)).first()[0] or 1) / group_size)
+    pieces = cut_pieces(docs, tokenizer, end_id=end_id, capacity=capacity).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
+    )
+    pieces = pieces if with_ids else pieces.drop("ids")
+    return pack(pieces, groups, capacity, seed, hot_ids=hot_key_hashes(docs, "doc_id"))
+
+
 def cut_pieces(
     docs: DataFrame,
     tokenizer: str | os.PathLike = DEFAULT_TOKENIZER,
@@ -68,22 +92,22 @@ def cut_pieces(
 
 
 def pack(
-    pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, group_size: int = 4000, seed: int = 0
+    pieces: DataFrame,
+    groups: int,
+    capacity: int = SEQUENCE_TOKENS,
+    seed: int = 0,
+    hot_ids: Sequence[int] = (),
 ) -> DataFrame:
     """Add each piece's `sequence_id`, and its `offset` there. Sequences have no gaps.
 
-    Only `doc_id`, `start` and `length` are read, and the other columns ride along. A task holds one
-    group of about `group_size` pieces at a time. With unique ids, the same `seed` gives the same
-    packing however the input is partitioned.
+    Only `doc_id`, `start` and `length` are read, and the other columns ride along. A piece draws
+    its group by id and start, so one `seed` gives one packing however the input is partitioned.
+    Very common ids, given by their `xxhash64`, draw by length and partition as well.
     """
     place = StructType.fromDDL(PLACE)
-    stored, count = materialize_counted(pieces.select(columns_except(pieces, place.names)))
-    # The pieces of a very common id would all draw the same groups, so they draw by position.
-    is_hot = F.xxhash64("doc_id").isin(hot_key_hashes(stored, "doc_id"))
-    origin = stored.metadataColumn("_metadata")
-    position = F.when(is_hot, F.xxhash64(origin["file_name"], origin["row_index"]))
-    draw = F.xxhash64(F.lit(seed), "doc_id", "start", position)
-    groups = max(math.ceil(count / group_size), 1)
+    pieces = pieces.select(columns_except(pieces, place.names))
+    spread = F.when(F.xxhash64("doc_id").isin(*hot_ids), F.hash("length", F.spark_partition_id()))
+    draw = F.xxhash64(F.lit(seed), "doc_id", "start", spread)
 
     def pack_group(group: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
@@ -95,8 +119,8 @@ def pack(
         return placed.append_column("offset", [offsets])
 
     # A group is known by the id of its first sequence.
-    grouped = stored.withColumn("sequence_id", F.pmod(draw, F.lit(groups))).groupBy("sequence_id")
-    return grouped.applyInArrow(pack_group, StructType([*stored.schema, *place]))
+    grouped = pieces.withColumn("sequence_id", F.pmod(draw, F.lit(groups))).groupBy("sequence_id")
+    return grouped.applyInArrow(pack_group, StructType([*pieces.schema, *place]))
 
 
 def assemble_sequences(

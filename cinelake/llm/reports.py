@@ -11,11 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.batches import text_of, words_of
+from cinelake.llm.batches import words_of
 from cinelake.llm.decontamination import flag_contamination
 from cinelake.llm.html_extraction import extract_main_text
 from cinelake.llm.language_id import fit_language_model, identify_languages
-from cinelake.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack
+from cinelake.llm.packing import SEQUENCE_TOKENS, pack_documents
 from cinelake.llm.quality import judge_quality
 from cinelake.llm.secret_scan import FORMATS, common_words, scan_secrets
 from cinelake.llm.simhash import near_duplicate_groups
@@ -44,7 +44,7 @@ def substring_dedup(spark: SparkSession, lake: Lake, *, window: int = 35) -> Dat
 
 
 def secret_scan(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the fixed formats."""
+    """Each document's secrets as `kind:start:end`, and the fixed formats' counts and digest."""
     docs = load(spark, lake, "documents")
 
     def of_kind(*kinds: str) -> Column:
@@ -89,9 +89,8 @@ def sequence_packing(
     capacity: int = SEQUENCE_TOKENS,
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' CRC-32."""
-    pieces = cut_pieces(load(spark, lake, "documents"), tokenizer, capacity=capacity)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), capacity=capacity)
+    docs = load(spark, lake, "documents")
+    return pack_documents(docs, tokenizer, capacity=capacity, with_ids=False)
 
 
 def quality_rules(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -9,11 +9,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cinelake.llm import reports
-from cinelake.llm.packing import TournamentTree, assemble_sequences, cut_pieces, pack
+from cinelake.llm.packing import TournamentTree, assemble_sequences, pack, pack_documents
 from cinelake.llm.tables import tokenizer_path
 from cinelake.llm.token_counts import DEFAULT_TOKENIZER, ShortcutEncoder, load_encoder
 from tests.llm.support import ODD_TEXTS, documents, prose, table_column
@@ -97,22 +96,22 @@ def test_groups_are_packed_apart_and_alike_under_any_partitioning(spark):
     chance = random.Random(5)
     rows = [(doc_id, 0, chance.randint(1, 60)) for doc_id in range(3000)]
     pieces = spark.createDataFrame(rows, "doc_id bigint, start bigint, length bigint")
-    packed = rows_of(pack(pieces, capacity=128, group_size=300))
-    assert packed == rows_of(pack(pieces.repartition(3), capacity=128, group_size=300))
-    assert packed != rows_of(pack(pieces, capacity=128, group_size=300, seed=1))
+    packed = rows_of(pack(pieces, 10, 128))
+    assert packed == rows_of(pack(pieces.repartition(3), 10, 128))
+    assert packed != rows_of(pack(pieces, 10, 128, seed=1))
     assert 128 * len({row[3] for row in packed}) < 1.02 * sum(row[2] for row in rows)
 
 
 def test_the_pieces_of_one_hot_id_are_spread_over_the_groups(spark):
-    pieces = spark.range(9000).selectExpr("7L AS doc_id", "0L AS start", "1L AS length")
-    sizes = pack(pieces, capacity=9000, group_size=900).groupBy("sequence_id").count()
-    assert sizes.agg(F.max("count")).first()[0] < 1100
+    docs = spark.range(9000, numPartitions=6).selectExpr("7L AS doc_id", "'' AS text")
+    sizes = pack_documents(docs, capacity=9000, group_size=10).groupBy("sequence_id").count()
+    assert [row["count"] for row in sizes.collect()] == [1500] * 6
 
 
 def test_sequences_hold_their_pieces_and_are_padded_unless_a_power_of_two_long(spark):
     texts = ["a b c d e f g h i j k", "l m n o p"]
     first, second = ([*ids, 2] for ids in library_ids(texts))
-    packed = pack(cut_pieces(documents(spark, texts), capacity=8), capacity=8)
+    packed = pack_documents(documents(spark, texts), capacity=8)
     sequences = sorted(assemble_sequences(packed, pad_id=9, capacity=8).collect())
     unpacked = [np.frombuffer(row.ids, "<u4").tolist() for row in sequences]
     assert unpacked == [first[:8], [*second, 9, 9], first[8:]]
