@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.decontamination import drop_contaminated
 from cinelake.llm.language_id import drop_unidentified, fit_language_model
-from cinelake.llm.packing import cut_pieces, pack
+from cinelake.llm.packing import pack_documents
 from cinelake.llm.secret_scan import common_words, redact_secrets
 from cinelake.llm.simhash import drop_near_duplicates
 from cinelake.llm.tables import load
@@ -48,7 +48,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: Lake) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: Lake) -> DataFrame:
     """One row per piece of a document: its token ids, their CRC-32, and its place in a sequence."""
-    return pack(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_documents(docs)
 
 
 STAGES = [
