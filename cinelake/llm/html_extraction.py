@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from cinelake.llm.batches import annotate, text_of
 from cinelake.llm.html_tree import BLOCKS, PageTree
 
-# Elements that can hold an article. Any other, such as a list or a paragraph, is only part of one.
-CONTAINERS = set("article body center div form main section td".split())
+# Elements that can hold an article. Any other, such as a section or a list, is only part of one.
+CONTAINERS = set("article body center div form main td".split())
+LANDMARKS = ("article", "main")
 
 # A further part must reach this share of the greatest density sum.
 LEAST_PART = 0.25
@@ -66,6 +67,7 @@ class Densities:
 
     def __init__(self, page: PageTree, shown: list[bool]):
         self.elements, self.shown = page.elements, shown
+        self.headlines = [n for n, one in enumerate(page.elements) if one.tag == "h1" and shown[n]]
         size = len(page.elements)
         own_chars = _own_chars(page, shown)
         chars = own_chars.copy()
@@ -97,11 +99,11 @@ class Densities:
 
     def content(self) -> list[bool]:
         """Whether each element belongs to the article."""
-        best = self._container(self.best_within[0])
+        best = self._container(self.best_within[self._scope()])
         path = self._path(best)
         threshold = min(self.density[number] for number in path)
         # Where the page says how far its article reaches, the densest part stands for all of that.
-        bounds = [number for number in path if self.elements[number].tag in ("article", "main")]
+        bounds = [number for number in path if self.elements[number].tag in LANDMARKS]
         chosen = {bounds[0] if bounds else best}
 
         dense = [True] * len(self.elements)
@@ -111,12 +113,20 @@ class Densities:
             large = self.total[part] >= LEAST_PART * self.total[best]
             if dense[number] and large and (element.in_article or not bounds):
                 chosen.add(part)
+        # A headline is too short to be dense, and often stands just before the text's container.
+        around = path[1:-1][:2]
+        chosen.update(one for one in self.headlines if self.elements[one].parent in around)
 
         wanted = [False] * len(self.elements)
         for number, element in enumerate(self.elements):
             wanted[number] = self.shown[number] and (number in chosen or wanted[element.parent])
         return wanted
 
+    def _scope(self) -> int:
+        """Where to look: the landmark around the page's only headline, or else the body."""
+        path = self._path(self.headlines[0]) if len(self.headlines) == 1 else []
+        return next((number for number in path if self.elements[number].tag in LANDMARKS), 0)
+
     def _path(self, number: int) -> list[int]:
         """An element and those around it, out to the body."""
         path = [number]
@@ -125,7 +135,11 @@ class Densities:
         return path
 
     def _container(self, number: int) -> int:
-        return next(one for one in self._path(number) if self.elements[one].tag in CONTAINERS)
+        """The nearest element around this one that can hold an article."""
+        for one in self._path(number):
+            element = self.elements[one]
+            if element.tag in CONTAINERS or (element.tag == "section" and not element.parent):
+                return one
 
 
 def _own_chars(page: PageTree, shown: list[bool]) -> list[int]:
@@ -145,7 +159,7 @@ def _shown_elements(page: PageTree) -> list[bool]:
     chars = _own_chars(page, _outside(page, [one.is_excluded for one in elements]))
     prose = [count * (not one.in_link) for count, one in zip(chars, elements)]
     links = [int(one.tag == "a") for one in elements]
-    landmarks = [int(one.tag in ("article", "main", "h1")) for one in elements]
+    landmarks = [int(one.tag in (*LANDMARKS, "h1")) for one in elements]
     for number in range(len(elements) - 1, 0, -1):
         for counts in (chars, prose, links, landmarks):
             counts[elements[number].parent] += counts[number]

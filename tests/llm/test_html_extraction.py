@@ -51,6 +51,18 @@ def test_an_article_in_two_parts_is_kept_whole():
     assert main_text(f"<div>{one}</div>{teasers}<div><div>{other}</div></div>") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><h1>Title</h1><div><section>{BODY}</section><section>End.</section></div></div>Ads",
+        f"<article><h1>Title</h1>{BODY}End.</article><div>{f'<p>{CHATTER}</p>' * 20}</div>",
+    ],
+    ids=range(2),
+)
+def test_the_headline_and_short_sections_belong_to_the_article(page):
+    assert main_text(page) == f"Title\n\n{ARTICLE}\n\nEnd."
+
+
 def test_blocks_references_and_white_space():
     page = (
         "<article><header><h1> Tom &amp; Jerry </h1></header><div><p>in<b>side</b>\n a"
