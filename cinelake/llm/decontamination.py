@@ -172,7 +172,8 @@ def _chunks(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 def _tiles(docs: DataFrame) -> DataFrame:
     """Each `TILE` positions of a document, with a chunk's length of context on either side."""
     margin = F.array_repeat(F.lit(0), CHUNK)
-    padded = docs.select(row_key(), "doc_id", F.concat(margin, _token_hashes(), margin).alias("all"))
+    tokens = F.concat(margin, _token_hashes(), margin)
+    padded = docs.select(row_key(), "doc_id", tokens.alias("all"))
     starts = F.sequence(F.lit(0), F.size("all") - 2 * CHUNK, F.lit(TILE))
     tile = F.slice("all", F.col("tile_start") + 1, TILE + 2 * CHUNK)
     return padded.withColumn("tile_start", F.explode(starts)).withColumn("tile", tile).drop("all")

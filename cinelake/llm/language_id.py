@@ -207,7 +207,8 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> dict:
 
     known_letters = (words.letters * model.writes.any(axis=0)[words.scripts])[words.spelling]
     votes = np.zeros((len(texts), len(model.languages)))
-    np.add.at(votes, (text[first], labels[first]), np.add.reduceat(known_letters, first) * confidence)
+    weights = np.add.reduceat(known_letters, first) * confidence
+    np.add.at(votes, (text[first], labels[first]), weights)
     letters = np.diff(bounds_of(words.letters[words.spelling])[words.bounds])
 
     names = pa.array([*model.languages, UNDETERMINED])

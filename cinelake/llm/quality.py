@@ -178,10 +178,8 @@ def order_rules(costs: Mapping[str, float], outcomes: Mapping[frozenset, int]) -
     waiting, cascade = dict(costs), []
     while waiting:
         reaching = max(sum(outcomes.values()), 1)
-        estimates = [
-            Estimate(name, cost, sum(n for fails, n in outcomes.items() if name in fails) / reaching)
-            for name, cost in waiting.items()
-        ]
+        rejected = {name: sum(outcomes[one] for one in outcomes if name in one) for name in waiting}
+        estimates = [Estimate(name, waiting[name], rejected[name] / reaching) for name in waiting]
         best = max(estimates, key=lambda one: (one.rejection / one.seconds, -one.seconds))
         cascade.append(best)
         del waiting[best.rule]

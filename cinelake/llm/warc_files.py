@@ -66,8 +66,10 @@ def write_warc(
         F.struct("page_id", "url").alias("page"),
         text_of("html").cast("binary").alias("payload"),
     ).withColumn("content", F.sha2("payload", 256))
-    holders = payloads.groupBy("content").agg(F.max("page").alias("holder"), F.count("*").alias("n"))
-    shared = materialize(holders.filter(F.col("n") > 1).drop("n"))
+    holders = payloads.groupBy("content").agg(
+        F.max("page").alias("holder"), F.count("*").alias("copies")
+    )
+    shared = materialize(holders.filter(F.col("copies") > 1).drop("copies"))
     captures = skew_join(payloads, shared, "content", "left")
 
     def compress(batches: Batches) -> Batches:
@@ -85,7 +87,9 @@ def write_warc(
             (made / name).move_to(made / f"{name.removesuffix('.txt')}.warc.gz")
 
 
-def read_warc(spark: SparkSession, folder: str | os.PathLike, *, payloads: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, folder: str | os.PathLike, *, payloads: bool = True
+) -> DataFrame:
     """One row of `RECORD_SCHEMA` for each record of the `.warc.gz` files under a folder.
 
     An HTTP message is split into `http_head` and `payload`, which stays as it was sent. The size

@@ -73,7 +73,7 @@ def test_texts_without_letters_or_in_an_unknown_script(spark, model):
     texts = [*ODD_TEXTS, "中文字", speak("hard", 40_000)]
     rows = sorted(identify_languages(documents(spark, texts), model).collect())
     for row, text in zip(rows, texts):
-        assert (row.lang_pred == "und") == (not any(map(str.isalpha, text or ""))) == (not row.spans)
+        assert (row.lang_pred != "und") == any(map(str.isalpha, text or "")) == bool(row.spans)
         assert 0 <= row.score <= 1
     assert [(row.lang_pred, row.score) for row in rows[-2:]] == [("east", 0.0), ("hard", 1.0)]
     kept = by_id(drop_unidentified(documents(spark, texts), model), "text")

@@ -1,4 +1,4 @@
-"""What every operator and stage does with empty tables, odd rows and columns that are in the way."""
+"""What every operator and stage does with empty tables, odd rows and clashing columns."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,8 +26,10 @@ REPORTS = [
 ]
 
 # Names of results and of working columns, and names that need quoting.
-IN_THE_WAY = """row row_key kept Score spans secrets redacted fingerprint component count length start
-    offset ids sequence_id n_tokens n_words contaminated held_out copy_number page a.b `c`""".split()
+IN_THE_WAY = """
+    row row_key kept Score spans secrets redacted fingerprint component count length start offset
+    ids sequence_id n_tokens n_words contaminated held_out copy_number page a.b `c`
+""".split()
 
 
 def lake_of(spark, texts, ids):

@@ -34,7 +34,8 @@ def clustered(count):
     values = [0, 2**64 - 1, chance.getrandbits(64)]
     while len(values) < count:
         origin = chance.choice([values[2], values[-1], chance.getrandbits(64)])
-        values.append(origin ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 6))))
+        flipped = chance.sample(range(64), chance.randint(1, 6))
+        values.append(origin ^ sum(1 << bit for bit in flipped))
     return np.unique(np.array(values, np.uint64))
 
 
@@ -74,7 +75,7 @@ def test_the_report_equals_brute_force(spark, small_lake):
     labels = components_by_brute_force(prints, 4)
     result = reports.simhash_near_dedup(spark, {"documents": documents(spark, texts)})
     assert sorted(result.collect()) == [
-        (doc_id, f"{value:016x}", label) for doc_id, (value, label) in enumerate(zip(prints, labels))
+        (doc_id, f"{value:016x}", labels[doc_id]) for doc_id, value in enumerate(prints)
     ]
 
 

@@ -94,10 +94,9 @@ def test_records_are_joined_in_any_direction_and_across_archives(spark, tmp_path
         record("a4", "revisit", extra="WARC-Refers-To: <gone>\r\n"),
     )
     captures = sorted(resolve_revisits(assemble_captures(read_warc(spark, tmp_path))).collect())
-    assert [
-        [one and one.record_id.strip("<>") for one in [row.response, *row.requests, *row.metadata]]
-        for row in captures
-    ] == [["a1", "q1", "m1a", "m1b"], ["a2", "q2", "m2"], ["a3", "q3", "m3"], ["a4"], [None, "lost"]]
+    members = [[row.response, *row.requests, *row.metadata] for row in captures]
+    named = ["".join(one.record_id if one else "?" for one in capture) for capture in members]
+    assert named == ["<a1><q1><m1a><m1b>", "<a2><q2><m2>", "<a3><q3><m3>", "<a4>", "?<lost>"]
     assert captures[2].response.payload == noise and captures[3].original is None
 
 
