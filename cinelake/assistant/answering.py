@@ -144,8 +144,9 @@ def ask_all(
         answer = ask(gate, model, case.question, join_path(log.path, "results"))
         log.append_line({"case_no": case.case_no, **asdict(answer)})
 
-    asked = cases.select("case_no", trim("question").alias("question")).filter(is_filled("question"))
-    submit_each(asked.join(log.read(), "case_no", "left_anti"), answer_and_log, workers)
+    asked = cases.select("case_no", trim("question").alias("question"))
+    due = asked.filter(is_filled("question")).join(log.read(), "case_no", "left_anti")
+    submit_each(due, answer_and_log, workers)
     return log.read()
 
 
@@ -173,8 +174,8 @@ def answer_frequent_questions(
                 origin = {"file": F.input_file_name(), "place": F.monotonically_increasing_id()}
                 cells = cell_texts(run.result).withColumn("question", F.lit(asked.question))
                 results.add(cells.withColumns(origin))
-        sizes = {"row_count": run.row_count, "column_names": run.columns}
-        outcomes.append_line({**line, "sql_text": asked.suggested_sql, "status": run.status, **sizes})
+        line |= {"sql_text": asked.suggested_sql, "status": run.status}
+        outcomes.append_line({**line, "row_count": run.row_count, "column_names": run.columns})
 
     submit_each(suggested, answer)
     rows = number_within(results.read(), ["question"], ["file", "place"], "row_no")

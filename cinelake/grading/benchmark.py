@@ -290,7 +290,7 @@ def benchmark_log_report(
 
 
 def score_runs(verdicts: DataFrame) -> DataFrame:
-    """Each run's accuracy and failed model calls, and the cases that it lost since the run before."""
+    """Each run's accuracy and failed model calls, and the cases lost since the run before."""
     right_before = verdicts.filter("is_correct").select(
         (F.col("run_id") + 1).alias("run_id"), "case_no", F.lit(True).alias("was_correct")
     )

@@ -44,7 +44,7 @@ ALL_CREDITS = (
 
 @dataclass(frozen=True)
 class Execution(Outcome):
-    """An outcome with the complete, stored `result`. Its `rows` are the first few, as short texts."""
+    """An outcome with the complete, stored `result`. Its `rows` are the first few, as text."""
 
     result: DataFrame | None = None
 

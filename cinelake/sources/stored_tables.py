@@ -52,8 +52,9 @@ class SnapshotTable:
 
     def replace(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         previous, folder = self._settled_version(), self._versions.new_folder_name()
-        frame.write.partitionBy(*partition_by).parquet((self._history / folder).path)
-        marker_last = sorted((self._history / folder).entries(), key=lambda name: name == "_SUCCESS")
+        draft = self._history / folder
+        frame.write.partitionBy(*partition_by).parquet(draft.path)
+        marker_last = sorted(draft.entries(), key=lambda name: name == "_SUCCESS")
         version = {"folder": folder, "entries": marker_last, "schema": frame.schema.jsonValue()}
         self._versions.publish(version | {"replaces": previous and previous | {"replaces": None}})
         self._settled_version()

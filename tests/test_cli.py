@@ -64,8 +64,9 @@ def test_sql_reads_tables_under_any_name(run, small_lake):
 
 def test_sql_may_use_the_services_names_and_store_its_result(run, spark, small_lake, tmp_path):
     text = "SELECT full_name FROM roles JOIN actors ON id = actor_id"
-    status, output = run("sql", text, "--lake", small_lake, "--service-names", "--out", tmp_path / "o")
-    assert status == 0 and f"All {spark.read.parquet(str(tmp_path / 'o')).count()} rows" in output
+    folder = str(tmp_path / "out")
+    status, output = run("sql", text, "--lake", small_lake, "--service-names", "--out", folder)
+    assert status == 0 and f"All {spark.read.parquet(folder).count()} rows" in output
 
 
 def test_a_model_is_asked_and_graded(run, small_lake, tmp_path):

@@ -35,7 +35,7 @@ def test_every_row_counts_in_its_first_class(request, names):
     assert sorted(summary.collect()) == sorted(count_by_hand(lake, table) for table in FILM_TABLES)
 
 
-def test_a_rerun_replaces_tables_and_quarantine_and_the_result_is_clean(spark, messy_lake, tmp_path):
+def test_a_rerun_replaces_everything_and_leaves_nothing_to_clean(spark, messy_lake, tmp_path):
     raw = write_lake(
         tmp_path / "raw",
         movies=[(1, "a", 2000, 5.0), (1, "a", 2000, 6.0), (None, "b")],
@@ -49,7 +49,7 @@ def test_a_rerun_replaces_tables_and_quarantine_and_the_result_is_clean(spark, m
     def stored(folder):
         return {tuple(row.values()) for row in pq.read_table(target / folder).to_pylist()}
 
-    assert summary["actors"].column_names == ["id", "first_name", "last_name", "gender", "full_name"]
+    assert summary["actors"].column_names == "id first_name last_name gender full_name".split()
     assert stored("silver/movies") == {(1, "a", 2000, 6.0)}
     assert stored("quarantine/movies") == {
         (1, "a", 2000, 5.0, "conflict"),
