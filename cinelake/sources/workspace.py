@@ -8,6 +8,7 @@ import functools
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from cinelake.session import is_local
 from cinelake.sources.storage import Location, join_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # For each shared folder, the uniquely named sub-folder that this process made in it.
 _scratch_roots: dict[str, Location] = {}
 _scratch_lock = threading.Lock()
@@ -74,6 +77,21 @@ def materialize_counted(frame: DataFrame, where: Column | None = None) -> tuple[
     return stored, (stored if where is None else stored.filter(where)).count()
 
 
+@contextlib.contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, not at some later garbage collection.
+
+    This suits steps that are stored, since nothing reads their shuffles again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 class GrowingTable:
     """An intermediate table that a loop adds to. However many parts it has, one scan reads it."""
 
