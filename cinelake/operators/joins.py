@@ -61,13 +61,14 @@ def hot_key_hashes(rows: DataFrame, *keys: str) -> list[int]:
     There are at most twice as many such keys as partitions, however large the table is. They are
     remembered, so that a loop can join the same frame again without another pass over it.
     """
-    most = 2 * shuffle_partitions(rows)
-    counts = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(fraction=SAMPLE_FRACTION, seed=0)
-        .rollup("key_hash")
-        .agg(F.count("*").alias("sampled"))
-    )
+    return hot_in_sample(rows.select(*keys).sample(fraction=SAMPLE_FRACTION, seed=0), *keys)
+
+
+def hot_in_sample(sample: DataFrame, *keys: str) -> list[int]:
+    """`hot_key_hashes` from a `SAMPLE_FRACTION` of the rows that the caller has drawn."""
+    most = 2 * shuffle_partitions(sample)
+    hashes = sample.select(F.xxhash64(*keys).alias("key_hash"))
+    counts = hashes.rollup("key_hash").agg(F.count("*").alias("sampled"))
     largest = dict(counts.orderBy(F.desc("sampled"), "key_hash").limit(most + 1).collect())
     threshold = max(largest.pop(None, 0) / most, MIN_HOT_ROWS * SAMPLE_FRACTION)
     return [key_hash for key_hash, sampled in largest.items() if sampled >= threshold]

@@ -13,5 +13,5 @@ from importlib import resources
 
 def plain_sql(job: Callable) -> str:
     """The statement for a job. Raises `FileNotFoundError` for a job that SQL cannot state."""
-    package = job.__module__.rpartition(".")[0]
+    package = job.__module__.rpartition(".")[0] or job.__module__
     return resources.files(package).joinpath("sql", f"{job.__name__}.sql").read_text("utf-8")
