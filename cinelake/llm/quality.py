@@ -6,6 +6,7 @@ rules are timed on a sample, and those that reject the most for their cost go fi
 
 from __future__ import annotations
 
+import operator
 import re
 import time
 from collections import Counter
@@ -71,6 +72,11 @@ class Text:
         """The lines that trail off in an ellipsis, as teasers do."""
         return len(TRAILING_ELLIPSIS.findall(self.text))
 
+    @cached_property
+    def n_stutters(self) -> int:
+        """The words that equal the one before."""
+        return sum(map(operator.eq, self.words, self.words[1:]))
+
     @cached_property
     def n_dup_lines(self) -> int:
         """The lines that equal an earlier one."""
@@ -100,6 +106,7 @@ Rules = Mapping[str, Callable[[Text], bool]]
 RULES: Rules = {
     "too_short": lambda text: text.n_words < 20,
     "repeated_phrases": lambda text: 100 * text.n_repeat_words > 30 * text.n_words,
+    "repeated_words": lambda text: 10 * text.n_stutters > 3 * text.n_words,
     "repeated_lines": lambda text: 2 * text.n_dup_lines > len(text.lines),
     "symbols": lambda text: 10 * text.n_symbols > text.n_words,
     "word_length": lambda text: not 2 * text.n_words <= text.word_chars <= 15 * text.n_words,

@@ -32,6 +32,7 @@ measured AS (
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(repeated, 0) AS n_repeat_words,
         len(lines) AS n_lines,
+        len([i FOR i IN range(1, len(words)) IF words[i] = words[i + 1]]) AS n_stutters,
         length(regexp_replace(body, '\PL+', '', 'g')) AS n_letters,
         length(regexp_replace(body, '\P{Lu}+', '', 'g')) AS n_capitals,
         len(regexp_extract_all(body, '(?m)(\.\.\.|…)[ \t\r]*$')) AS n_cut_lines
@@ -47,6 +48,7 @@ SELECT
     n_repeat_words,
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
     NOT base_failed
+        AND 10 * n_stutters <= 3 * n_words
         AND 2 * n_dup_lines <= n_lines
         AND 10 * n_symbols <= n_words
         AND word_chars BETWEEN 2 * n_words AND 15 * n_words

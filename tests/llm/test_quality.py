@@ -18,6 +18,7 @@ CLEAN = (
         # The rest are spoiled on purpose, each in one way.
         (CLEAN[:60], ["too_short"]),
         (f"{CLEAN} {CLEAN[:70]}", ["repeated_phrases"]),
+        (" ".join(sorted(CLEAN.split() * 2)), ["repeated_words"]),
         (CLEAN + "\nMenu" * 5, ["repeated_lines"]),
         (CLEAN.replace(" the ", " | ").replace(" a", " #a"), ["symbols"]),
         (" ".join(CLEAN), ["word_length"]),
