@@ -28,8 +28,9 @@ TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[{UNSPACED}]"
 # Items are cut into chunks whose comparison with a document fits the bits of one integer.
 CHUNK = 63
 
-# Documents are cut into tiles of this many positions, so that no row is wide.
-TILE = 512
+# Documents are cut into tiles of this many positions, so that no row is wide. The number has many
+# divisors, so that a text which repeats a few words without end gives equal tiles.
+TILE = 840
 
 
 def _ones(mask: str) -> list[int]:
@@ -117,32 +118,48 @@ def drop_contaminated(
 def _overlaps(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap, block_chunks: int
 ) -> DataFrame:
-    chunks, count = materialize_counted(_chunks(benchmark, overlap))
+    places = materialize(_chunks(benchmark, overlap))
+    chunks, count = materialize_counted(places.select("chunk", "expected").distinct())
     blocks = max(math.ceil(count / block_chunks), 1)
-    block_of_chunk, tiles = F.pmod(F.xxhash64("chunk"), F.lit(blocks)), _tiles(docs)
+    block_of_chunk, tiles = F.pmod("chunk", F.lit(blocks)), _tiles(docs)
     alignments = functools.reduce(
         DataFrame.union,
         (_align(tiles, chunks.filter(block_of_chunk == block), overlap) for block in range(blocks)),
     )
+    matched = _verify(alignments, overlap).join(places.drop("expected"), "chunk")
+    return (
+        matched.withColumn("token", F.explode("tokens"))
+        .groupBy(ROW_KEY, "doc_id", "item_id", "item_tokens")
+        .agg(
+            F.count_distinct(F.col("chunk_start") + F.col("token")).alias("matched_tokens"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+        )
+    )
+
+
+def _verify(alignments: DataFrame, overlap: Overlap) -> DataFrame:
+    """For each document and chunk, the chunk's `tokens` that match within an overlapping window."""
 
     def add_window(found: Column, start: Column) -> Column:
         window = _shift_left(F.lit((1 << overlap.window) - 1).cast("bigint"), start)
         inside = F.col("equal").bitwiseAND(window)
-        enough = F.bit_count(inside) >= F.least(F.lit(overlap.matches), F.col("item_tokens"))
-        return F.when(enough, found.bitwiseOR(inside)).otherwise(found)
-
-    places = F.sequence(F.lit(0), F.lit(CHUNK - 1))
-    verified = F.aggregate(places, F.lit(0).cast("bigint"), add_window)
-    matched = (
-        alignments.filter(F.bit_count("equal") >= overlap.shortest_item)
-        .withColumn("verified", verified)
-        .withColumn("place", F.explode(F.filter(places, lambda at: F.getbit("verified", at) == 1)))
-    )
-    in_document = F.col("diagonal") + F.col("place")
-    return matched.groupBy(ROW_KEY, "doc_id", "item_id", "item_tokens").agg(
-        F.count_distinct(F.col("chunk_start") + F.col("place")).alias("matched_tokens"),
-        F.min(in_document).alias("start"),
-        (F.max(in_document) + 1).alias("end"),
+        return F.when(F.bit_count(inside) >= needed, found.bitwiseOR(inside)).otherwise(found)
+
+    # Only the one chunk of a short item can be shorter than the matches asked for.
+    needed = F.least(F.lit(overlap.matches), F.col("length"))
+    every = F.sequence(F.lit(0), F.lit(CHUNK - 1))
+    in_document = F.col("diagonal") + F.col("token")
+    return (
+        alignments.filter(F.bit_count("equal") >= needed)
+        .withColumn("verified", F.aggregate(every, F.lit(0).cast("bigint"), add_window))
+        .withColumn("token", F.explode(F.filter(every, lambda at: F.getbit("verified", at) == 1)))
+        .groupBy(ROW_KEY, "doc_id", "chunk")
+        .agg(
+            F.collect_set("token").alias("tokens"),
+            F.min(in_document).alias("start"),
+            (F.max(in_document) + 1).alias("end"),
+        )
     )
 
 
@@ -152,7 +169,10 @@ def _token_hashes() -> Column:
 
 
 def _chunks(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The items' tokens in chunks that overlap so far that every window lies whole in one."""
+    """The items' tokens in chunks that overlap so far that every window lies whole in one.
+
+    A `chunk` is known by a hash of its tokens, so one that many items share is sought only once.
+    """
     items = benchmark.select("item_id", _token_hashes().alias("tokens")).distinct()
     last_start = F.greatest(F.size("tokens") - overlap.window, F.lit(0))
     starts = F.sequence(F.lit(0), last_start, F.lit(CHUNK - overlap.window + 1))
@@ -160,23 +180,30 @@ def _chunks(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         items.filter(F.size("tokens") >= overlap.shortest_item)
         .withColumn("chunk_start", F.explode(starts))
         .select(
-            F.monotonically_increasing_id().alias("chunk"),
             "item_id",
             F.size("tokens").alias("item_tokens"),
             "chunk_start",
             F.slice("tokens", F.col("chunk_start") + 1, CHUNK).alias("expected"),
         )
+        .withColumn("chunk", F.xxhash64("expected"))
     )
 
 
 def _tiles(docs: DataFrame) -> DataFrame:
-    """Each `TILE` positions of a document, with a chunk's length of context on either side."""
+    """Each `TILE` positions of a document, with a chunk's length of context on either side.
+
+    A tile that equals both its neighbours can show nothing that they do not, and is left out.
+    """
     margin = F.array_repeat(F.lit(0), CHUNK)
     tokens = F.concat(margin, _token_hashes(), margin)
     padded = docs.select(row_key(), "doc_id", tokens.alias("all"))
     starts = F.sequence(F.lit(0), F.size("all") - 2 * CHUNK, F.lit(TILE))
-    tile = F.slice("all", F.col("tile_start") + 1, TILE + 2 * CHUNK)
-    return padded.withColumn("tile_start", F.explode(starts)).withColumn("tile", tile).drop("all")
+    before, tile, after = (
+        F.slice("all", F.col("tile_start") + shift + 1, TILE + 2 * CHUNK)
+        for shift in (-TILE, 0, TILE)
+    )
+    tiles = padded.withColumn("tile_start", F.explode(starts))
+    return tiles.filter((tile != after) | (tile != before)).withColumn("tile", tile).drop("all")
 
 
 def _with_seeds(rows: DataFrame, tokens: str, at: str, margin: int, masks: tuple) -> DataFrame:
@@ -209,7 +236,7 @@ def _align(tiles: DataFrame, chunks: DataFrame, overlap: Overlap) -> DataFrame:
     bits = F.zip_with(beneath, "expected", lambda one, other: (one == other).cast("bigint"))
     equal = F.aggregate(F.reverse(bits), F.lit(0).cast("bigint"), lambda high, bit: 2 * high + bit)
     diagonal = (F.col("tile_start") + offset - CHUNK).alias("diagonal")
-    keys = [ROW_KEY, "doc_id", "chunk", "item_id", "item_tokens", "chunk_start", diagonal]
+    keys = [ROW_KEY, "doc_id", "chunk", F.size("expected").alias("length"), diagonal]
     return hits.groupBy(*keys).agg(F.max(equal).alias("equal"))
 
 

@@ -14,10 +14,9 @@ def benchmark(spark, texts):
 
 def overlap_by_brute_force(doc, item):
     """The matched tokens, and their first and last place, over all alignments and windows."""
-    pairs = set()
+    pairs, words = set(), dict(enumerate(doc))
     for shift in {at - place for at, a in enumerate(doc) for place, b in enumerate(item) if a == b}:
-        equal = [at for at, word in enumerate(item) if doc[max(at + shift, 0) :][:1] == [word]]
-        equal = [at for at in equal if at + shift >= 0]
+        equal = [at for at, word in enumerate(item) if words.get(at + shift) == word]
         for start in equal:
             inside = [at for at in equal if start <= at < start + 16]
             if len(item) >= 8 and len(inside) >= min(13, len(item)):
@@ -35,7 +34,7 @@ def test_every_tolerated_overlap_is_found_and_no_other(shuffling_spark, block_ch
         item, noise = chance.choice(items), chance.choice([0, 0.1, 0.2, 0.35])
         part = item[chance.choice([0, 0, len(item) // 3]) :]
         copy = ["other" if chance.random() < noise else word for word in part]
-        before, after = chance.choice([0, 3, 490, 505]), chance.choice([0, 20])
+        before, after = chance.choice([0, 3, 815, 833]), chance.choice([0, 20])
         docs.append(prose(seed, before) + copy + prose(-seed, after))
 
     found = find_overlaps(
@@ -65,6 +64,13 @@ def test_case_punctuation_and_odd_rows(spark):
     assert drop_contaminated(documents(spark, texts, ids), items.limit(0)).count() == len(texts)
 
 
+def test_endless_repetition_on_both_sides_stays_cheap(spark):
+    docs, items = documents(spark, ["a " + "0 " * 300_000]), benchmark(spark, ["0 " * 50_000] * 2)
+    assert rows_of(find_overlaps(docs, items)) == [
+        (0, item_id, 50_000, 50_000, 1, 300_001) for item_id in (0, 1)
+    ]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         Overlap(masks=("111111",))
