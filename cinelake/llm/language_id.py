@@ -8,7 +8,7 @@ the labelling of the whole text with the best total, less a penalty for every ch
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -34,6 +34,9 @@ SMOOTHING = 0.01
 # A language is written in the scripts that hold at least this share of its letters.
 LEAST_SCRIPT_SHARE = 0.02
 
+# The Viterbi recurrence is started afresh every so many words, and the stretches run side by side.
+STRETCH_WORDS = 256
+
 
 class LanguageModel:
     """For each of the `languages`, a row of `counts`: of n-grams by bucket, then letters by script.
@@ -133,26 +136,43 @@ def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarra
     """The best label for each row of `scores`, where text `i` has `bounds[i]` to `bounds[i+1]`.
 
     Every change of label costs the same, so a path either stays or comes from the best label so
-    far. All texts advance together, one word at a time.
+    far. What a word inherits is thus each label's deficit, and never more than the penalty.
+    """
+    is_edge = np.zeros(len(scores) + 1, bool)
+    is_edge[bounds] = True
+    cuts = np.union1d(bounds, np.arange(0, len(scores), STRETCH_WORDS))
+
+    def deficits(words: np.ndarray) -> np.ndarray:
+        totals = inherited[words] + scores[words]
+        return totals - totals.max(axis=1, keepdims=True)
+
+    def label_before(words: np.ndarray) -> np.ndarray:
+        behind = deficits(words - 1)
+        stays = np.take_along_axis(behind, labels[words], axis=1) >= -penalty
+        return np.where(stays, labels[words], behind.argmax(axis=1, keepdims=True))
+
+    inherited = np.full_like(scores, np.nan)
+    inherited[cuts[:-1]] = 0
+    _recur(inherited, lambda at: np.maximum(deficits(at), -penalty), cuts[:-1], is_edge[1:], 1)
+    labels = np.full((len(scores), 1), -1)
+    labels[cuts[1:] - 1] = deficits(cuts[1:] - 1).argmax(axis=1, keepdims=True)
+    _recur(labels, label_before, cuts[1:] - 1, is_edge[:-1], -1)
+    return labels[:, 0]
+
+
+def _recur(
+    rows: np.ndarray, following: Callable, starts: np.ndarray, is_last: np.ndarray, step: int
+) -> None:
+    """Fill in `rows[i + step] = following(i)` from many starts at once, until it holds everywhere.
+
+    A start inside a text holds only a guess. The run from the start before corrects that, and goes
+    on until it finds rows that are right already. So the outcome is that of one run from the edge.
     """
-    lengths = np.diff(bounds)
-    longest_first = bounds[:-1][np.argsort(-lengths)]
-    unfinished = len(lengths) - np.cumsum(np.bincount(lengths))
-    steps = list(enumerate(unfinished[1:-1].tolist()))
-
-    best = scores.copy()
-    for step, count in steps:
-        word = longest_first[:count] + step
-        so_far = best[word]
-        best[word + 1] += np.maximum(so_far - so_far.max(axis=1, keepdims=True), -penalty)
-
-    labels = best.argmax(axis=1)
-    may_stay = best - np.take_along_axis(best, labels[:, None], axis=1) >= -penalty
-    for step, count in reversed(steps):
-        word = longest_first[:count] + step
-        following = labels[word + 1]
-        labels[word] = np.where(may_stay[word, following], following, labels[word])
-    return labels
+    while (starts := starts[~is_last[starts]]).size:
+        values = following(starts)
+        changed = (values != rows[starts + step]).any(axis=1)
+        starts = starts[changed] + step
+        rows[starts] = values[changed]
 
 
 def _hashed_grams(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

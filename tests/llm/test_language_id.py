@@ -39,9 +39,11 @@ def model(spark):
     return fit_language_model(frame(spark, "text string, lang string", rows))
 
 
-def test_viterbi_finds_the_best_of_all_labellings():
-    bounds = bounds_of([3, 0, 1, 6, 6, 2, 5, 0])
-    scores = np.random.default_rng(4).normal(size=(bounds[-1], 3))
+@pytest.mark.parametrize("stretch", [1, 2, 3, 256])
+def test_viterbi_finds_the_best_of_all_labellings(monkeypatch, stretch):
+    monkeypatch.setattr("cinelake.llm.language_id.STRETCH_WORDS", stretch)
+    bounds = bounds_of([3, 0, 1, 7, 6, 2, 5, 0] * 4)
+    scores = np.random.default_rng(stretch).normal(size=(bounds[-1], 3))
     scores[::4, 1] = -np.inf
 
     def total(start, path):
