@@ -88,14 +88,15 @@ def write_warc(
 
 
 def read_warc(
-    spark: SparkSession, folder: str | os.PathLike, *, payloads: bool = True
+    spark: SparkSession, folder: str | os.PathLike, *, payloads: bool = True, strict: bool = True
 ) -> DataFrame:
     """One row of `RECORD_SCHEMA` for each record of the `.warc.gz` files under a folder.
 
     An HTTP message is split into `http_head` and `payload`, which stays as it was sent. The size
     and the base32 SHA-1 are those of the bytes read. `fields` are those of a metadata or warcinfo
     record. Without `payloads` that column is null. A damaged record fails the job, as does a
-    response whose payload does not have its declared SHA-1.
+    response whose payload does not have its declared SHA-1. Unless `strict`, it ends only its own
+    archive, with a row of the type "damaged" whose `fields` name the archive and the reason.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
@@ -110,7 +111,10 @@ def read_warc(
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, held = [], 0
             except ValueError as damage:
-                raise ValueError(f"{archive}: {damage}") from damage
+                if strict:
+                    raise ValueError(f"{archive}: {damage}") from damage
+                fields = {"archive": archive, "reason": str(damage)}
+                rows.append({"type": "damaged", "fields": fields})
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     # A gzip file is never split, so one task gets all its stretches, in order.

@@ -110,6 +110,9 @@ def test_records_are_joined_in_any_direction_and_across_archives(spark, tmp_path
     ],
 )
 def test_a_damaged_archive_is_named(spark, tmp_path, damaged):
-    write_archive(tmp_path / "broken.warc.gz", damaged)
+    write_archive(tmp_path / "broken.warc.gz", record("early", "request"), damaged)
+    write_archive(tmp_path / "sound.warc.gz", record("other", "resource"))
+    types = read_warc(spark, tmp_path, strict=False).select("type")
+    assert rows_of(types) == [("damaged",), ("request",), ("resource",)]
     with pytest.raises(PythonException, match="broken.warc.gz"):
         read_warc(spark, tmp_path).collect()
