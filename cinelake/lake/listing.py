@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.joins import skew_join
 from cinelake.sources.tables import Lake, load
+from cinelake.sources.workspace import materialize
 
 # The layer of the lake that holds cleaned tables.
 CLEANED_LAYER = "silver"
@@ -32,19 +33,16 @@ def lake_manifest(spark: SparkSession, lake: Lake, *, layer: str = CLEANED_LAYER
     each other if the layer were copied into one flat folder.
     """
     rel_path = F.col("rel_path")
-    sightings = (
+    files = materialize(
         _sightings(load(spark, lake, "lake_objects"), layer)
         .filter("in_source")
+        .groupBy(rel_path)
+        .agg(_latest_size(F.col("in_source")).alias("size_bytes"))
         .withColumn("base_name", F.substring_index(rel_path, "/", -1))
     )
-    clashes = sightings.groupBy("base_name").agg(
-        (F.min(rel_path) != F.max(rel_path)).alias("name_clash")
-    )
-    return (
-        skew_join(sightings, clashes, "base_name")
-        .groupBy(rel_path, "name_clash")
-        .agg(_latest_size(F.col("in_source")).alias("size_bytes"))
-        .select(rel_path, table_name(rel_path).alias("table_name"), "size_bytes", "name_clash")
+    clashes = files.groupBy("base_name").agg((F.count("*") > 1).alias("name_clash"))
+    return skew_join(files, clashes, "base_name").select(
+        rel_path, table_name(rel_path).alias("table_name"), "size_bytes", "name_clash"
     )
 
 

@@ -49,10 +49,12 @@ class SqlTemplates:
 
         A template fits if the wording is the same, and so are the terms that it does not use.
         """
-        worded = _with_terms(questions)
-        matched = skew_join(worded, self._templates, "_wording", "left")
+        worded = materialize(_with_terms(questions.select("question").distinct()))
+        matched = skew_join(worded, self._templates, "_wording")
         sql = F.when(_unused_terms() == F.col("_fixed"), _filled_template())
-        return matched.select(*questions.columns, sql.alias("suggested_sql"))
+        suggestions = matched.select("question", sql.alias("suggested_sql"))
+        answered = skew_join(questions, suggestions, "question", "left")
+        return answered.select(*questions.columns, "suggested_sql")
 
     def suggest_one(self, question: str) -> str | None:
         """`suggest` for a single question."""
