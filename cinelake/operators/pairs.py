@@ -30,8 +30,8 @@ def frequent_pairs(
     aside up to k - 1 of its groups that are crowded on both sides, pairs are found through the
     rest, and only those pairs are looked up in the groups set aside.
     """
+    left = _regulars(left.dropna(), "left", at_least)
     right = _regulars(right.dropna(), "right", at_least)
-    left = _regulars(having_match(left.dropna(), right, "group"), "left", at_least)
     crowded = _counts_above(right, "group", crowd)
     if at_least < 2 or crowded.isEmpty():
         return _count_shared(left, right).filter(F.col("shared") >= at_least)
@@ -56,9 +56,9 @@ def frequent_pairs(
 
 def _regulars(links: DataFrame, member: str, at_least: int) -> DataFrame:
     """The different links, stored, of the members that have `at_least` different groups."""
-    different = materialize(links.distinct())
-    members = _counts_above(different, member, at_least - 1)
-    return materialize(skew_join(different, members, member, "left_semi"))
+    counts = links.groupBy(member).agg(F.count_distinct("group").alias("groups"))
+    members = counts.filter(F.col("groups") >= at_least)
+    return materialize(skew_join(links, members, member, "left_semi").distinct())
 
 
 def _counts_above(rows: DataFrame, key: str, bound: int) -> DataFrame:
