@@ -78,8 +78,8 @@ def find_overlaps(
     and `end`. Case, punctuation and white space are ignored. Null and empty texts, on either side,
     overlap nothing. Rows that are equal in id and text count once.
 
-    The benchmark is broadcast in blocks of about `block_chunks` chunks, at most 6 KB each, and the
-    documents are read once for each block.
+    The benchmark is broadcast in blocks of about `block_chunks` chunks, at most 6 KB each. The
+    blocks take turns, and the documents are read once for each.
     """
     return _overlaps(docs, benchmark, overlap, block_chunks).drop(ROW_KEY)
 
@@ -122,11 +122,11 @@ def _overlaps(
     chunks, count = materialize_counted(places.select("chunk", "expected").distinct())
     blocks = max(math.ceil(count / block_chunks), 1)
     block_of_chunk, tiles = F.pmod("chunk", F.lit(blocks)), _tiles(docs)
-    alignments = functools.reduce(
-        DataFrame.union,
-        (_align(tiles, chunks.filter(block_of_chunk == block), overlap) for block in range(blocks)),
-    )
-    matched = _verify(alignments, overlap).join(places.drop("expected"), "chunk")
+    found = [
+        materialize(_verify(_align(tiles, chunks.filter(block_of_chunk == one), overlap), overlap))
+        for one in range(blocks)
+    ]
+    matched = functools.reduce(DataFrame.union, found).join(places.drop("expected"), "chunk")
     return (
         matched.withColumn("token", F.explode("tokens"))
         .groupBy(ROW_KEY, "doc_id", "item_id", "item_tokens")
