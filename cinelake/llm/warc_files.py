@@ -50,14 +50,16 @@ def write_warc(
     folder: str | os.PathLike,
     *,
     captured_at: datetime.datetime | None = None,
+    min_revisit_bytes: int = 0,
     compression_level: int = 1,
 ) -> None:
     """Archive each page as a request, a response and a metadata record, in a new folder.
 
-    The payload is `html` in UTF-8, and null is empty. Of the pages with equal payloads, the one
-    with the largest `page_id`, and then `url`, has the response. The others have a revisit record
-    that refers to it. The metadata holds the `page_id`, unless it is null, and a null `url` is left
-    out too. Repeated rows give records with the same ids. Each record is a gzip member of its own.
+    The payload is `html` in UTF-8, and null is empty. Of the pages with equal payloads of at least
+    `min_revisit_bytes`, the one with the largest `page_id`, and then `url`, has the response. The
+    others have a revisit record that refers to it. The metadata holds the `page_id`, unless it is
+    null, and a null `url` is left out too. Repeated rows give records with the same ids. Each
+    record is a gzip member of its own.
     """
     moment = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC)
     date = moment.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
@@ -66,7 +68,8 @@ def write_warc(
         F.struct("page_id", "url").alias("page"),
         text_of("html").cast("binary").alias("payload"),
     ).withColumn("content", F.sha2("payload", 256))
-    holders = payloads.groupBy("content").agg(
+    large = payloads.filter(F.length("payload") >= min_revisit_bytes)
+    holders = large.groupBy("content").agg(
         F.max("page").alias("holder"), F.count("*").alias("copies")
     )
     shared = materialize(holders.filter(F.col("copies") > 1).drop("copies"))
