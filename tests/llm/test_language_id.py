@@ -1,5 +1,4 @@
 import itertools
-import random
 import zlib
 
 import numpy as np
@@ -15,22 +14,9 @@ from cinelake.llm.language_id import (
     viterbi,
 )
 from cinelake.llm.tables import load
-from tests.llm.support import ODD_TEXTS, by_id, documents, table_column
+from tests.llm.support import ODD_TEXTS, SYLLABLES, by_id, documents, speak, table_column
 from tests.support import frame
 
-# The syllables of four made-up languages, two of them in one script.
-SYLLABLES = {
-    "soft": "la li lo ma mi na ni é".split(),
-    "hard": "krz tsk pf grr zt kö".split(),
-    "east": "да не ко ли ст ра".split(),
-    "south": "कि ता मे रा हैं".split(),
-}
-
-
-def speak(language, words, seed=0):
-    chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES[language], k=3)) for _ in range(words))
-
 
 @pytest.fixture(scope="module")
 def model(spark):

@@ -4,7 +4,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cinelake.llm.tables import SCHEMAS, tokenizer_path
 from cinelake.llm.token_counts import DEFAULT_TOKENIZER
-from tests.llm.test_language_id import speak
+from tests.llm.support import speak
 from tests.support import frame
 
 
