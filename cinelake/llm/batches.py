@@ -105,6 +105,12 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def interleave(*parts: tuple[np.ndarray, pa.Array]) -> pa.Array:
+    """One array from parts that each give their values' positions in it."""
+    positions, values = zip(*parts)
+    return pa.concat_arrays(values).take(np.argsort(np.concatenate(positions), kind="stable"))
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where stretches of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinelake.llm.batches import bounds_of, columns_except, cut_bytes, owners, slices, text_of
+from cinelake.llm.byte_pairs import ID_TYPE
 from cinelake.llm.tables import tokenizer_path
-from cinelake.llm.token_counts import DEFAULT_TOKENIZER, ID_TYPE, load_encoder
+from cinelake.llm.token_counts import DEFAULT_TOKENIZER, load_encoder
 from cinelake.operators.joins import hot_key_hashes
 
 SEQUENCE_TOKENS = 4096

@@ -8,10 +8,12 @@ tokens*, and are from then on counted by a lookup. Only the other pre-tokens are
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
-import struct
+import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -20,18 +22,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from cinelake.llm.batches import annotate, bounds_of, cut_bytes, flat_bytes, text_of
+from cinelake.llm.batches import annotate, bounds_of, cut_bytes, flat_bytes, interleave, text_of
+from cinelake.llm.byte_pairs import ID_TYPE, MergeTable
 from cinelake.llm.tables import tokenizer_path
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of this many chunks, if they are no longer than so many bytes.
-REMEMBERED_CHUNKS = 600_000
-REMEMBERED_BYTES = 48
+# A task remembers the ids of the first chunks that it meets, up to this many bytes of both.
+REMEMBERED_BYTES = 12_000_000
 
-# Bytes before which a text may be cut, and bytes that cannot begin any Unicode white space.
+# Words of up to this many characters are merged side by side, and longer ones one at a time.
+LONGEST_WORD = 32
+
+# A plain letter is spelled the same between any of these. The last two can form syllables.
+NEIGHBOURS = "a\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL SYLLABLE GA}"
+
+# Kinds of bytes, for cutting a text. A solid one cannot begin any Unicode white space.
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 IS_SOLID = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 # A tokenizer must encode this the same whole and in chunks.
@@ -70,17 +78,17 @@ def prove_whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
 class ShortcutEncoder:
     """Encodes many texts at once, for a BPE tokenizer whose pre-tokens end at white space.
 
-    Texts are cut into *chunks* before the last white space ahead of each word, and each different
-    chunk is split into pre-tokens only once.
+    Texts are cut into *chunks* where a pre-token must begin: at the last white space before a word,
+    and at a comma or full stop after a letter. Each different chunk is encoded only once.
     """
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        special = settings["added_tokens"]
-        if settings["model"]["type"] != "BPE" or settings["model"].get("dropout"):
-            raise ValueError("The tokenizer must be a byte-pair encoding without dropout")
+        model, special = settings["model"], settings["added_tokens"]
+        if model["type"] != "BPE" or model.get("dropout") or model.get("continuing_subword_prefix"):
+            raise ValueError("The tokenizer must be a byte-pair encoding without dropout or prefix")
         if not settings["pre_tokenizer"] or any(map(_depends_on_context, special)):
-            raise ValueError("The tokenizer must split texts at white space")
+            raise ValueError("The tokenizer must split texts at white space and punctuation")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -88,10 +96,24 @@ class ShortcutEncoder:
         # White space before a special token ends a text of its own, so no cut is made there.
         self.may_follow_cut = IS_SOLID.copy()
         self.may_follow_cut[[one["content"].encode()[0] for one in special]] = False
+
+        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self.merges = MergeTable(ids, merges)
+        self.alphabet = {one: ids[one] for one in ids if len(one) == 1 and one + suffix in ids}
+        self.at_word_end = np.zeros(max(self.alphabet.values(), default=0) + 1, ID_TYPE)
+        self.at_word_end[[*self.alphabet.values()]] = [ids[one + suffix] for one in self.alphabet]
+
         self.whole_tokens = prove_whole_tokens(self.tokenizer)
-        self.remembered: dict[bytes, bytes] = {}
+        spellable = [one for one in self.whole_tokens if self.alphabet.keys() >= set(one)]
+        symbols = [[*map(self.alphabet.get, one[:-1]), ids[one[-1] + suffix]] for one in spellable]
+        self.whole_words = _packed(symbols)
+        self.whole_ids = _packed([[self.whole_tokens[one]] for one in spellable])
+
+        self.spellings: dict[int, list[int] | None] = {}
+        self.known_chunks = self.known_ids = _packed([])
         if self.encode(pa.array([PROBE]))[0].tolist() != self._encode_plainly(PROBE):
-            raise ValueError("The tokenizer must split texts at white space")
+            raise ValueError("The tokenizer must split texts at white space and punctuation")
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
@@ -107,45 +129,101 @@ class ShortcutEncoder:
         spaces = np.flatnonzero(data[:-1] <= 0x20)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = IS_SPACE[data[spaces]] & self.may_follow_cut[data[spaces + 1]]
+        stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+        is_cut[stops] = IS_LETTER[data[stops - 1]]
         is_cut[byte_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         chunks = cut_bytes(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(chunks.dictionary.to_pylist()), pa.large_binary())
+        packed = _look_up(chunks.dictionary, self.known_chunks, self.known_ids, self._encode_new)
         sizes = (pc.binary_length(packed).to_numpy() // ID_TYPE.itemsize).take(chunks.indices)
         bounds = bounds_of(sizes)[np.searchsorted(cuts, byte_bounds)]
         return pa.DictionaryArray.from_arrays(chunks.indices, packed), bounds
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        """Each chunk's ids as little-endian 32-bit integers."""
-        normalize = getattr(self.tokenizer.normalizer, "normalize_str", str)
-        split, merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
-        if len(self.remembered) > REMEMBERED_CHUNKS:
-            self.remembered.clear()
-
-        def encode_new(chunk: bytes) -> bytes:
-            text, ids = chunk.decode(), []
-            if self.special.search(text):
-                ids = self._encode_plainly(text)
+    def _encode_new(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's ids. Most chunks are one plain word, and those are handled all at once."""
+        texts = chunks.cast(pa.large_string())
+        is_plain, words = self._spell_plain_words(texts)
+        plain = _look_up(words, self.whole_words, self.whole_ids, self.merges.merge)
+        others = _packed([self._encode_one(text) for text in texts.filter(~is_plain).to_pylist()])
+        ids = interleave((np.flatnonzero(is_plain), plain), (np.flatnonzero(~is_plain), others))
+        known = [self.known_chunks, chunks], [self.known_ids, ids]
+        if sum(part.nbytes for parts in known for part in parts) <= REMEMBERED_BYTES:
+            self.known_chunks, self.known_ids = map(pa.concat_arrays, known)
+        return ids
+
+    def _spell_plain_words(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which chunks are only plain letters, perhaps after a space, and those chunks' symbols."""
+        points = np.frombuffer(str(flat_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
+        lengths = pc.utf8_length(texts).to_numpy()
+        characters = pa.array(points).dictionary_encode()
+        spellings = [self._spelling(point) for point in characters.dictionary.to_pylist()]
+
+        starts = bounds_of(lengths)[:-1]
+        misplaced = points <= ord(" ")
+        misplaced[starts] &= lengths == 1
+        odd = misplaced | np.array([one is None for one in spellings]).take(characters.indices)
+        is_plain = ~np.logical_or.reduceat(odd, starts) & (lengths <= LONGEST_WORD)
+
+        wanted = characters.indices.filter(np.repeat(is_plain, lengths))
+        data, edges = flat_bytes(_packed([one or [] for one in spellings]).take(wanted))
+        symbols = data.view(ID_TYPE).copy()
+        bounds = edges[bounds_of(lengths[is_plain])] // ID_TYPE.itemsize
+        symbols[bounds[1:] - 1] = self.at_word_end[symbols[bounds[1:] - 1]]
+        return is_plain, cut_bytes(symbols, bounds)
+
+    def _spelling(self, point: int) -> list[int] | None:
+        """The symbols for a letter or a leading space, if the library shows that they are fixed."""
+        if point not in self.spellings:
+            character, split = chr(point), self._pre_tokens
+            spelled = "".join(split(f"{character}a")).removesuffix("a")
+            is_plain = point <= ord(" ") and split(f"{character}a") == [f"{spelled}a"]
+            if character.isalpha():
+                is_plain = all(
+                    split(one + character + one) == [spelled.join(split(one) * 2)]
+                    for one in NEIGHBOURS
+                )
+            symbols = [*map(self.alphabet.get, spelled)]
+            self.spellings[point] = symbols if is_plain and None not in symbols else None
+        return self.spellings[point]
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        if (normalizer := self.tokenizer.normalizer) is not None:
+            text = normalizer.normalize_str(text)
+        return [one for one, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _encode_one(self, text: str) -> list[int]:
+        if self.special.search(text):
+            return self._encode_plainly(text)
+        ids = []
+        for pre_token in self._pre_tokens(text):
+            if pre_token in self.whole_tokens:
+                ids.append(self.whole_tokens[pre_token])
             else:
-                for pre_token, _ in split(normalize(text)):
-                    if (whole := self.whole_tokens.get(pre_token)) is not None:
-                        ids.append(whole)
-                    else:
-                        ids += [token.id for token in merge(pre_token)]
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-            if len(chunk) <= REMEMBERED_BYTES:
-                self.remembered[chunk] = packed
-            return packed
-
-        recall = self.remembered.get
-        return [recall(chunk) or encode_new(chunk) for chunk in chunks]
+                ids += [token.id for token in self.tokenizer.model.tokenize(pre_token)]
+        return ids
 
     def _encode_plainly(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def _look_up(
+    wanted: pa.Array, keys: pa.Array, values: pa.Array, compute: Callable[[pa.Array], pa.Array]
+) -> pa.Array:
+    """The value of each wanted key. Those that are not among the keys are computed."""
+    places = pc.index_in(wanted, keys).fill_null(-1).to_numpy()
+    found, missing = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+    computed = compute(wanted.take(missing)) if missing.size else values[:0]
+    return interleave((found, values.take(places[found])), (missing, computed))
+
+
+def _packed(id_lists: list[list[int]]) -> pa.Array:
+    """Each list as one binary value."""
+    ids = np.fromiter(itertools.chain.from_iterable(id_lists), ID_TYPE)
+    return cut_bytes(ids, bounds_of([*map(len, id_lists)]))
+
+
 def _depends_on_context(token: dict) -> bool:
     """Whether an added token can match anything but its own spelling inside one chunk."""
-    loose = token["lstrip"] or token["rstrip"] or token["normalized"]
-    return loose or any(map(str.isspace, token["content"]))
+    loose = token["lstrip"] or token["rstrip"] or token["normalized"] or token["single_word"]
+    return loose or bool(re.search(r"[\s,.]", token["content"]))

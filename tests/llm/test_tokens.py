@@ -19,7 +19,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, table_column
 from tests.support import rows_of
 
 TRICKY = [" ", "\n", "\r\n", "\t", "\xa0", "\x85", "\N{IDEOGRAPHIC SPACE}", "'s", "'", "Σ", "the"]
-TRICKY += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "\N{COMBINING TILDE}", "12"]
+TRICKY += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "\N{COMBINING TILDE}", "12", ",", "."]
 
 
 @functools.cache
@@ -46,10 +46,21 @@ def test_the_ids_are_the_librarys(file, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == library_ids(texts, file)
 
 
+@pytest.mark.parametrize("file", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
+def test_words_of_any_letters_get_the_librarys_ids(file):
+    chance = random.Random(1)
+    letters = [one for one in map(chr, [*range(0x3200), 0xAC00, 0xF900, 0x1D400]) if one.isalpha()]
+    words = [chance.choices(letters[at : at + 90] + ["a"] * 9, k=4) for at in range(len(letters))]
+    words += [chance.choices("abA", k=length) for length in range(1, 40) for _ in range(20)]
+    text = " ".join(map("".join, words))
+    ids, _ = load_encoder(tokenizer_path(file)).encode(pa.array([text]))
+    assert [ids.tolist()] == library_ids([text], file)
+
+
 def test_an_entry_that_its_own_spelling_does_not_merge_to_is_no_shortcut():
     vocabulary = {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("b", "c"), ("a", "bc")]))
-    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     encoder = ShortcutEncoder(tokenizer.to_str())
     assert encoder.whole_tokens.keys() == vocabulary.keys() - {"abc"}
     assert encoder.encode(pa.array(["abc bc"]))[0].tolist() == [3, 2, 4]
