@@ -1,5 +1,11 @@
+import itertools
+from collections import Counter
+
+from cinelake.concurrency import side_by_side
 from cinelake.grading.diagnosis import mismatch_diagnosis
-from tests.support import write_lake
+from cinelake.plans.read_only import ReadOnlySql
+from cinelake.sources.tables import film_locations
+from tests.support import read_table, write_lake
 
 MOVIES = [(1, "a", 2, None), (2, "b", 3, None), (3, "b", 1, None)]
 PAIRS, NAMES = "SELECT id, year FROM movies", "SELECT name FROM movies"
@@ -38,3 +44,33 @@ def test_each_wrong_reply_that_runs_gets_its_first_cause(spark, tmp_path):
     )
     expected = [(no, *case[2]) for no, case in enumerate(CASES) if case[2]]
     assert sorted(mismatch_diagnosis(spark, lake).collect()) == expected
+
+
+def cause_by_brute_force(reply, gold):
+    def tally(rows, columns):
+        return Counter(tuple((type(row[one]), row[one]) for one in columns) for row in rows)
+
+    own, wanted = (tally(side.rows, range(len(side.columns))) for side in (reply, gold))
+    choices = itertools.permutations(range(len(reply.columns)), len(gold.columns))
+    fitting = {
+        None: own == wanted,
+        "columns": any(tally(reply.rows, columns) == wanted for columns in choices),
+        "repeats": own.keys() == wanted.keys(),
+        "missing_rows": own <= wanted,
+        "extra_rows": own >= wanted,
+    }
+    return next((cause for cause, fits in fitting.items() if fits), "values")
+
+
+def test_the_stored_replies_get_the_causes_that_brute_force_finds(spark, small_lake):
+    gate = ReadOnlySql(spark, film_locations(small_lake))
+    golds = {case["case_no"]: case["gold_sql"] for case in read_table(small_lake, "suite_cases")}
+
+    def expectation(attempt):
+        texts = attempt["reply"], golds.get(attempt["case_no"])
+        reply, gold = (gate.fetch_reply(text, cap=1_000_000) for text in texts)
+        cause = reply.ran and gold.ran and cause_by_brute_force(reply, gold)
+        return cause and (attempt["attempt_id"], len(reply.rows), len(gold.rows), cause)
+
+    expected = side_by_side(spark, expectation, read_table(small_lake, "suite_attempts"))
+    assert sorted(mismatch_diagnosis(spark, small_lake).collect()) == sorted(filter(None, expected))
