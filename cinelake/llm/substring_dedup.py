@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +35,19 @@ from cinelake.llm.batches import (
     words_of,
 )
 from cinelake.llm.fm_index import FMIndex
-from cinelake.operators.joins import skew_join
-from cinelake.sources.workspace import materialize, materialize_counted
+from cinelake.llm.rows import ROW_KEY, row_key
+from cinelake.operators.joins import SAMPLE_FRACTION, hot_in_sample, skew_join
+from cinelake.sources.workspace import materialize, materialize_counted, short_lived_shuffles
 
 Batches = Iterator[pa.RecordBatch]
 
-# A document is known by its id and a hash of its text, so that ids need not be unique.
-DOCUMENT = ["doc_key", "text_key"]
+# The fields of a document's row key, and the two hashes by which a passage's words are known.
+DOCUMENT = ["doc_id", "text_hash"]
 PASSAGE = ["anchor", "digest"]
+PASSAGE_SCHEMA = (
+    "doc_id bigint, text_hash int, start int, length int, anchor bigint, digest bigint, "
+    "recurs boolean"
+)
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 WORD_AND_SPACE = re.compile(rf"{WORD}[\x20\x09-\x0D]*")
@@ -64,21 +69,18 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("A window must have at least one word")
-    texts = docs.select(
-        "doc_id",
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("doc_key"),
-        F.hash("text").alias("text_key"),
-        text_of().alias("text"),
-    )
-    passages = _split_crowds(_suspect_passages(texts, window), texts, window, crowd)
+    # Every join reads exactly these two columns, so that Spark can reuse one shuffle of them.
+    texts = docs.select(row_key(), text_of().alias("text"))
+    with short_lived_shuffles(docs.sparkSession):
+        passages = _split_crowds(_suspect_passages(texts, window), texts, window, crowd)
 
     def search(batches: Batches) -> Batches:
         for shard in whole_groups(batches, "anchor", shard_words, weight="length"):
             yield _repeated_intervals(shard, window)
 
-    # Any occurrence can supply a passage's words. These four values come from the same one.
-    place = [F.first(name).alias(name) for name in [*DOCUMENT, "start", "length"]]
-    different = passages.groupBy(PASSAGE).agg(*place, (F.count("*") > 1).alias("has_copy"))
+    first_place = F.min(F.struct(*DOCUMENT, "start", "length")).alias("place")
+    counted = passages.groupBy(PASSAGE).agg(first_place, (F.count("*") > 1).alias("has_copy"))
+    different = counted.select(*PASSAGE, "has_copy", "place.*")
     intervals = (
         _with_words(different, texts)
         .select(*PASSAGE, "has_copy", "length", F.array_join("words", " ").alias("text"))
@@ -90,19 +92,18 @@ def remove_repeats(
 
     start = F.col("start") + F.col("offset")
     repeat = F.struct(start.alias("start"), (start + F.col("matched")).alias("end"))
-    repeats = skew_join(passages, intervals, PASSAGE).groupBy(DOCUMENT)
-    marked = texts.join(repeats.agg(F.collect_set(repeat).alias("repeats")), DOCUMENT, "left")
+    repeats = _by_document(skew_join(passages, intervals, PASSAGE), repeat, "repeats")
+    marked = texts.join(repeats, ROW_KEY, "left")
     touched = F.when(F.col("repeats").isNotNull(), F.col("text"))
     schema = "rest string, removed array<struct<start: int, end: int>>"
     cleaned = annotate(marked, _cut_out, schema, touched, F.sort_array("repeats"))
-    return cleaned.select("doc_id", F.coalesce("rest", "text").alias("text"), "removed")
+    return cleaned.select(f"{ROW_KEY}.doc_id", F.coalesce("rest", "text").alias("text"), "removed")
 
 
 def _suspect_passages(texts: DataFrame, window: int) -> DataFrame:
     """The places of the passages whose anchor occurs more than once. No text is shuffled.
 
-    Of the passages that share an anchor within a slice, only the first goes to be counted with the
-    rest of the corpus. The others are known to be suspects, so a hot anchor is spread out.
+    An anchor that is hot in a sample needs no counting, so its passages are spread out.
     """
 
     def cut(batches: Batches) -> Batches:
@@ -110,14 +111,13 @@ def _suspect_passages(texts: DataFrame, window: int) -> DataFrame:
             for part in slices(batch["text"]):
                 yield from _passages(batch[part], window)
 
-    passages = texts.select(*DOCUMENT, "text").mapInArrow(
-        cut,
-        "doc_key bigint, text_key int, start int, length int, anchor bigint, digest bigint, "
-        "seen_nearby boolean, salt int",
-    )
-    seen_elsewhere = F.count("*").over(Window.partitionBy("anchor", "salt")) > 1
-    judged = passages.withColumn("suspect", F.col("seen_nearby") | seen_elsewhere)
-    return materialize(judged.filter("suspect").select(*DOCUMENT, "start", "length", *PASSAGE))
+    flat = texts.select(f"{ROW_KEY}.*", "text")
+    sample = flat.sample(SAMPLE_FRACTION, seed=0).mapInArrow(cut, PASSAGE_SCHEMA)
+    is_hot = F.xxhash64("anchor").isin(hot_in_sample(sample, "anchor"))
+    alike = Window.partitionBy("anchor", F.when(is_hot, F.hash(*DOCUMENT, "start")))
+    suspect = is_hot | F.col("recurs") | (F.count("*").over(alike) > 1)
+    judged = flat.mapInArrow(cut, PASSAGE_SCHEMA).withColumn("suspect", suspect)
+    return materialize(judged.filter("suspect").drop("suspect", "recurs"))
 
 
 def _passages(docs: pa.RecordBatch, window: int) -> Batches:
@@ -146,11 +146,6 @@ def _passages(docs: pa.RecordBatch, window: int) -> Batches:
 
     ranges = zip(starts.tolist(), (starts + lengths).tolist())
     digests = np.fromiter((xxhash.xxh3_64_intdigest(hashes[a:b]) for a, b in ranges), np.uint64)
-    _, firsts, kind, counts = np.unique(
-        anchors, return_index=True, return_inverse=True, return_counts=True
-    )
-    salts = docs["doc_key"].to_numpy()[doc[starts]] + starts | 1
-    salts[firsts] = 0
     yield pa.record_batch(
         {
             **{name: docs[name].take(doc[starts]) for name in DOCUMENT},
@@ -158,13 +153,12 @@ def _passages(docs: pa.RecordBatch, window: int) -> Batches:
             "length": lengths.astype(np.int32),
             "anchor": anchors.view(np.int64),
             "digest": digests.view(np.int64),
-            "seen_nearby": (counts[kind] > 1) | np.isin(anchors, _recurring(sequences, choices)),
-            "salt": salts.astype(np.int32),
+            "recurs": np.isin(anchors, _recurring(sequences, choices)),
         }
     )
 
 
-def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
+def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Fold each `width` consecutive values into one."""
     count = len(values) - width + 1
     return functools.reduce(combine, (values[shift : shift + count] for shift in range(width)))
@@ -177,13 +171,13 @@ def _recurring(values: np.ndarray, reach: int) -> np.ndarray:
 
 
 def _split_crowds(passages: DataFrame, texts: DataFrame, window: int, crowd: int) -> DataFrame:
-    """Replace the passages of crowded anchors by their windows, each anchored on all its words."""
+    """Replace the passages of crowded anchors by their suspect windows, anchored on all words."""
     variety = passages.groupBy("anchor").agg(F.count_distinct("digest").alias("variety"))
     crowded, count = materialize_counted(variety.filter(F.col("variety") > crowd).select("anchor"))
     if not count:
         return passages
     words = F.slice("words", F.col("offset") + 1, window)
-    windows = (
+    windows = materialize(
         _with_words(skew_join(passages, crowded, "anchor", "left_semi"), texts)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - window)))
         .select(
@@ -194,18 +188,25 @@ def _split_crowds(passages: DataFrame, texts: DataFrame, window: int, crowd: int
             F.xxhash64(F.lit(window), words).alias("digest"),
         )
     )
-    return materialize(skew_join(passages, crowded, "anchor", "left_anti").unionByName(windows))
+    repeated = windows.groupBy("anchor").count().filter(F.col("count") > 1)
+    suspects = skew_join(windows, repeated, "anchor", "left_semi")
+    return materialize(skew_join(passages, crowded, "anchor", "left_anti").unionByName(suspects))
+
+
+def _by_document(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Each document's different values in a list, which is no longer than the document."""
+    return rows.groupBy(F.struct(*DOCUMENT).alias(ROW_KEY)).agg(F.collect_set(value).alias(name))
 
 
 def _with_words(passages: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each passage's `words`. A document is split once, however many passages it has."""
     details = [name for name in passages.columns if name not in DOCUMENT]
-    wanted = passages.groupBy(DOCUMENT).agg(F.collect_set(F.struct(*details)).alias("wanted"))
-    split = texts.join(wanted, DOCUMENT).withColumn("all", words_of(F.col("text")))
+    wanted = _by_document(passages, F.struct(*details), "wanted")
+    split = texts.join(wanted, ROW_KEY).withColumn("all", words_of(F.col("text")))
     filled = F.transform(
         "wanted", lambda one: one.withField("words", F.slice("all", one.start + 1, one.length))
     )
-    return split.select(*DOCUMENT, F.inline(filled))
+    return split.select(f"{ROW_KEY}.*", F.inline(filled))
 
 
 def _repeated_intervals(shard: pa.Table, window: int) -> pa.RecordBatch:

@@ -8,7 +8,7 @@ from cinelake.llm import reports
 from cinelake.llm.gray_index import GrayIndex, gray_rank
 from cinelake.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, documents, prose, table_column
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, plan_of, rows_of
 
 
 def plain_fingerprint(text):
@@ -85,6 +85,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(shuffling_spark):
     ids, texts = zip(*rows)
     docs = documents(shuffling_spark, texts, ids)
     kept = [(5, "same"), (5, "namesake"), (None, "nameless"), (7, " "), (10, "hot text")]
-    assert rows_of(drop_near_duplicates(docs)) == in_order(kept)
+    result = drop_near_duplicates(docs)
+    assert "Exchange" not in plan_of(result).partition("LeftSemi")[0]
+    assert rows_of(result) == in_order(kept)
     sizes = near_duplicate_groups(docs).groupBy("component_id").count()
     assert dict(sizes.collect()) == {5: 8, None: 2, 7: 2, 10: 5990}

@@ -12,6 +12,7 @@ from cinelake.llm.fm_index import FMIndex
 from cinelake.llm.substring_dedup import remove_repeats
 from cinelake.llm.wavelet_tree import WaveletTree
 from tests.llm.support import ODD_TEXTS, assert_report_matches_sql, by_id, documents, prose
+from tests.support import plan_of
 
 examples = settings(max_examples=60, deadline=None, database=None)
 symbol_lists = st.lists(st.integers(0, 3), min_size=1, max_size=30)
@@ -104,5 +105,10 @@ def test_a_passage_and_a_text_that_a_third_of_the_documents_share(shuffling_spar
     assert_exact(shuffling_spark, [" ".join(words) for words in texts], crowd=100)
 
 
+def test_the_texts_are_shuffled_once(shuffling_spark, small_lake):
+    result = remove_repeats(shuffling_spark.read.parquet(str(small_lake / "documents.parquet")))
+    assert result.collect() and "ReusedExchange [row_key" in plan_of(result)
+
+
 def test_the_report_matches_its_sql(spark, small_lake):
     assert_report_matches_sql(reports.substring_dedup, spark, small_lake)
