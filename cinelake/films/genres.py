@@ -56,7 +56,8 @@ def actors_in_all_genres(
 ) -> DataFrame:
     """The ids of the known actors who appeared in every one of these genres."""
     films = FilmTables(spark, lake)
-    in_all = _genres_played(films, genres).filter(F.size("played") == len(set(genres)))
+    counts = _genres_played(films, genres).groupBy("actor_id").count()
+    in_all = counts.filter(F.col("count") == len(set(genres)))
     known = films.actors.select("actor_id").distinct()
     return in_all.join(known, "actor_id", "left_semi").select("actor_id")
 
@@ -71,8 +72,8 @@ def actors_never_in_genre(
     Spark would broadcast the whole cast to apply them. Here they come from two aggregates.
     """
     films = FilmTables(spark, lake)
-    played = materialize(_genres_played(films, genres))
-    cast_genres = played.select("actor_id", F.explode("played").alias("genre"))
+    cast_genres = materialize(_genres_played(films, genres))
+    played = cast_genres.groupBy("actor_id").agg(F.collect_list("genre").alias("played"))
     by_anyone = cast_genres.agg(F.collect_set("genre")).scalar()
     by_unknown = cast_genres.filter(F.col("actor_id").isNull()).agg(F.collect_set("genre")).scalar()
     own = F.when(F.col("actor_id").isNull(), by_anyone).otherwise(F.col("played"))
@@ -104,20 +105,13 @@ def most_versatile_actor(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def _genre_counts(films: FilmTables, links: DataFrame, person: str) -> DataFrame:
     """`genre_count` for each person whom `links` ties to a tagged movie."""
-    played = _genre_sets(films.genre_tags, links, person)
-    return played.select(person, F.size("played").cast("long").alias("genre_count"))
+    tagged = skew_join(links, films.genre_tags.distinct(), "movie_id")
+    return tagged.groupBy(person).agg(F.count_distinct("genre").alias("genre_count"))
 
 
 def _genres_played(films: FilmTables, genres: Sequence[str]) -> DataFrame:
-    """Those of these genres that each actor, the null id included, appeared in, if any."""
+    """Each `actor_id`, null included, with each `genre` of these that they appeared in."""
     if not genres:
         raise ValueError("Choose at least one genre")
-    tags = films.genre_tags.filter(F.col("genre").isin(*genres))
-    return _genre_sets(tags, films.cast, "actor_id")
-
-
-def _genre_sets(tags: DataFrame, links: DataFrame, person: str) -> DataFrame:
-    """Each person's set of genres `played`. A link is repeated for its genres after the shuffle."""
-    movies = tags.groupBy("movie_id").agg(F.collect_set("genre").alias("genres"))
-    linked = skew_join(links, movies, "movie_id").withColumn("genre", F.explode_outer("genres"))
-    return linked.groupBy(person).agg(F.collect_set("genre").alias("played"))
+    tags = films.genre_tags.filter(F.col("genre").isin(*genres)).distinct()
+    return skew_join(films.cast, tags, "movie_id").select("actor_id", "genre").distinct()
