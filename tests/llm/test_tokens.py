@@ -19,7 +19,8 @@ from tests.llm.support import ODD_TEXTS, documents, prose, table_column
 from tests.support import rows_of
 
 TRICKY = [" ", "\n", "\r\n", "\t", "\xa0", "\x85", "\N{IDEOGRAPHIC SPACE}", "'s", "'", "Σ", "the"]
-TRICKY += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "\N{COMBINING TILDE}", "12", ",", "."]
+TRICKY += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "\N{COMBINING TILDE}"]
+TRICKY += ["12", ",", "."]
 
 
 @functools.cache
