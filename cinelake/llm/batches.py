@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A task works on this many bytes of text at once, plus at most one more document.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def text_of(column: str = "text") -> Column:
