@@ -14,8 +14,8 @@ def row_key() -> Column:
     """A document's id with a hash of its text. It is never null, and tells namesakes apart."""
     # This is the type that the key has once stored. With any other, a join would partition by a
     # cast of it, and a later step on the key itself would shuffle again.
-    as_stored = "struct<doc_id: bigint, text_hash: int>"
-    return F.struct("doc_id", F.hash("text")).cast(as_stored).alias(ROW_KEY)
+    as_stored = "struct<doc_id: bigint, text_hash: bigint>"
+    return F.struct("doc_id", F.xxhash64("text")).cast(as_stored).alias(ROW_KEY)
 
 
 def join_rows(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:

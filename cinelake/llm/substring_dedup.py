@@ -45,7 +45,7 @@ Batches = Iterator[pa.RecordBatch]
 DOCUMENT = ["doc_id", "text_hash"]
 PASSAGE = ["anchor", "digest"]
 PASSAGE_SCHEMA = (
-    "doc_id bigint, text_hash int, start int, length int, anchor bigint, digest bigint, "
+    "doc_id bigint, text_hash bigint, start int, length int, anchor bigint, digest bigint, "
     "recurs boolean"
 )
 

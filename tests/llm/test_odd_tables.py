@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cinelake.concurrency import side_by_side
 from cinelake.llm import reports
-from cinelake.llm.decontamination import flag_contamination
+from cinelake.llm.decontamination import drop_contaminated, flag_contamination
+from cinelake.llm.simhash import drop_near_duplicates
+from cinelake.llm.substring_dedup import remove_repeats
 from cinelake.llm.tables import SCHEMAS
 from cinelake.llm.token_counts import count_tokens
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -87,3 +89,15 @@ def test_a_result_column_replaces_one_of_its_name(spark, odd_lake):
     [flagged] = flag_contamination(docs, odd_lake["benchmark"]).collect()
     assert (counted.n_tokens, counted["a.b"], len(counted)) == (2, "mine", len(docs.columns))
     assert (flagged.contaminated, flagged.row_key, flagged["`c`"]) == (False, "mine", "mine")
+
+
+def test_texts_under_one_very_common_id_are_told_apart(spark):
+    words = [F.concat(F.lit(letter), "id") for letter in "abcdefghij"]
+    many = spark.range(400_000).select(F.concat_ws(" ", *words).alias("text"))
+    alike = many.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    leaked, clean = sorted(alike.filter(F.size("texts") == 2).first().texts)
+    docs = documents(spark, [leaked, leaked, clean], [None] * 3)
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(1, leaked)])
+    assert rows_of(drop_contaminated(docs, benchmark)) == [(None, clean)]
+    assert sorted(row.text for row in drop_near_duplicates(docs).collect()) == [leaked, clean]
+    assert sorted(row.text for row in remove_repeats(docs, window=5).collect()) == ["", "", clean]
