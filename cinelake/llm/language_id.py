@@ -74,9 +74,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from `text` and `lang`, on a sample of about `docs_per_language` for each language.
 
-    The sample is drawn by a hash of the text, so it is the same on every run. Rows with a null
-    `lang`, with the label `und` or without a letter teach nothing. If there are no others, the
-    model knows no language. More than `max_languages` different labels are refused.
+    The sample is drawn by a hash of the text, so it is the same on every run. Copies count once,
+    so that one much-repeated text can neither swell the sample nor stand for its language. Rows
+    with a null `lang`, with the label `und` or without a letter teach nothing. If there are no
+    others, the model knows no language. More than `max_languages` different labels are refused.
     """
     labelled = docs.select("lang", text_of().alias("text")).filter(F.col("lang") != UNDETERMINED)
     sizes = dict(labelled.groupBy("lang").count().take(max_languages + 1))
@@ -87,7 +88,7 @@ def fit_language_model(
         F.lit([docs_per_language / size for size in sizes.values()]).cast("array<double>"),
     )
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 48)) / (1 << 48)
-    sample = labelled.filter(draw < F.try_element_at(rates, F.col("lang")))
+    sample = labelled.filter(draw < F.try_element_at(rates, F.col("lang"))).distinct()
     partial = sample.mapInArrow(_count_features, "lang string, feature int, count double")
     totals = partial.groupBy("lang", "feature").agg(F.sum("count").alias("count")).toArrow()
 

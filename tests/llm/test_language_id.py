@@ -75,6 +75,18 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
     assert by_id(drop_unidentified(docs, model), "text") == ["words"]
 
 
+def test_copies_of_a_mislabelled_text_do_not_take_over_a_language(spark):
+    rows = [(speak(language, 60, seed), language) for language in SYLLABLES for seed in range(1, 9)]
+    rows += [(speak("hard", 60, "mislabelled"), "soft")]
+    once, flooded = (
+        fit_language_model(frame(spark, "text string, lang string", rows + rows[-1:] * copies))
+        for copies in (0, 2000)
+    )
+    assert np.array_equal(once.weights, flooded.weights)
+    judged = identify_languages(documents(spark, [rows[-1][0]]), flooded)
+    assert by_id(judged, "lang_pred") == ["hard"]
+
+
 def test_held_out_documents_are_right_and_their_labels_unseen(spark, lake):
     labels = table_column(lake, "documents", "lang")
     rows = sorted(reports.language_id(spark, lake).collect())
