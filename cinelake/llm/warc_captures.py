@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.joins import skew_join
-from cinelake.sources.workspace import materialize
+from cinelake.sources.workspace import materialize, materialize_counted
 
 ANSWERS = ["response", "revisit", "resource"]
 COMPANIONS = ["request", "metadata"]
 CONTENT = ["payload_bytes", "payload_digest", "payload"]
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, *, row_records: int = 1000) -> DataFrame:
     """One row per capture, from the records that `read_warc` gives.
 
     `capture_id` is the id of the `response`, which may be a revisit or a resource record too. The
@@ -25,21 +25,26 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     other such record. One that is tied to several responses goes to the nearest, then to the least
     id. One that is tied to none makes a capture of its own, with a null response.
 
+    A faulty crawler may tie a large share of all records to one response. Such a capture is spread
+    over rows of about `row_records` records, numbered by `part`. The response is in part 0, and
+    that is the only part of any other capture.
+
     Records with the same id count once. Those without an id, and other types, are left out.
     """
     wanted = records.filter(F.col("type").isin(ANSWERS + COMPANIONS)).dropna(subset="record_id")
     stored = materialize(wanted.dropDuplicates(["record_id"]))
     members = stored.select("record_id", "type", F.struct("*").alias("record"))
-    placed = members.join(_capture_ids(stored), "record_id", "left")
+    placed = members.join(_with_parts(_capture_ids(stored), row_records), "record_id", "left")
 
     is_answer = F.col("type").isin(ANSWERS)
     capture_id = F.coalesce(F.when(~is_answer, F.col("capture_id")), "record_id")
+    part = F.coalesce(F.when(~is_answer, F.col("part")), F.lit(0))
 
     def of_type(*types: str) -> Column:
         found = F.collect_list(F.when(F.col("type").isin(*types), F.col("record")))
         return F.array_sort(found, lambda a, b: F.when(a.record_id < b.record_id, -1).otherwise(1))
 
-    return placed.groupBy(capture_id.alias("capture_id")).agg(
+    return placed.groupBy(capture_id.alias("capture_id"), part.alias("part")).agg(
         F.get(of_type(*ANSWERS), 0).alias("response"),
         of_type("request").alias("requests"),
         of_type("metadata").alias("metadata"),
@@ -69,9 +74,23 @@ def _capture_ids(records: DataFrame) -> DataFrame:
     links = named.union(named.select("other", "record_id"))
     answers = records.filter(F.col("type").isin(ANSWERS)).select(F.col("record_id").alias("other"))
     beside = skew_join(links, answers, "other", "left_semi")
-    direct = materialize(beside.groupBy("record_id").agg(F.min("other").alias("capture_id")))
+    least = F.min("capture_id").alias("capture_id")
+    tied = beside.withColumnRenamed("other", "capture_id")
+    direct = materialize(tied.groupBy("record_id").agg(least))
 
     settled = direct.select("record_id").union(answers)
-    loose = skew_join(links, settled, "record_id", "left_anti")
-    through = loose.join(direct.toDF("other", "capture_id"), "other")
-    return direct.union(through.groupBy("record_id").agg(F.min("capture_id")))
+    loose = materialize(skew_join(links, settled, "record_id", "left_anti"))
+    through = skew_join(loose, direct.toDF("other", "capture_id"), "other")
+    return direct.union(materialize(through.groupBy("record_id").agg(least)))
+
+
+def _with_parts(capture_ids: DataFrame, row_records: int) -> DataFrame:
+    """Add the `part` of its capture that each record falls in."""
+    # Counting by a hash keeps the shuffle narrow.
+    hashed = capture_ids.withColumn("capture", F.xxhash64("capture_id"))
+    sizes = hashed.groupBy("capture").agg(F.ceil(F.count("*") / row_records).alias("parts"))
+    crowded, count = materialize_counted(sizes.filter(F.col("parts") > 1))
+    if not count:
+        return capture_ids.withColumn("part", F.lit(0))
+    part = F.pmod(F.xxhash64("record_id"), F.col("parts")).cast("int").alias("part")
+    return skew_join(hashed, crowded, "capture", "left").select(*capture_ids.columns, part)

@@ -100,6 +100,20 @@ def test_records_are_joined_in_any_direction_and_across_archives(spark, tmp_path
     assert captures[2].response.payload == noise and captures[3].original is None
 
 
+def test_a_capture_of_very_many_records_is_spread_over_rows(shuffling_spark, tmp_path):
+    requests = [record(f"q{number}", "request", "hub") for number in range(3000)]
+    notes = [record(f"m{number}", "metadata", "q0") for number in range(3000)]
+    answers = [record("hub", "response"), record("plain", "response", "q"), record("q", "request")]
+    write_archive(tmp_path / "crowd.warc.gz", *requests, *notes, *answers)
+    captures = assemble_captures(read_warc(shuffling_spark, tmp_path), row_records=500)
+    *hub, plain = sorted(captures.collect())
+    assert (plain.capture_id, plain.part, len(plain.requests)) == ("<plain>", 0, 1)
+    assert [(row.part, bool(row.response)) for row in hub] == [(n, n == 0) for n in range(12)]
+    parts = [[one.record_id for one in row.requests + row.metadata] for row in hub]
+    assert max(map(len, parts)) < 600
+    assert sum(map(len, parts)) == len(set().union(*parts)) == 6000
+
+
 @pytest.mark.parametrize(
     "damaged",
     [
