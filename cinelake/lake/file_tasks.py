@@ -63,14 +63,22 @@ class Folder:
         waiting = deque([rel_path])
         while waiting and most_folders:
             folder, most_folders = waiting.popleft(), most_folders - 1
-            files, path = self._resolve(folder)
-            for entry in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+            for entry in self._entries(folder):
                 if entry.is_file:
                     yield posixpath.join(folder, entry.base_name), entry.size
                 elif entry.type == fs.FileType.Directory:
                     waiting.append(posixpath.join(folder, entry.base_name))
         yield from ((folder, None) for folder in waiting)
 
+    def _entries(self, rel_path: str) -> Iterator[fs.FileInfo]:
+        """A mounted folder is read entry by entry. Of other stores PyArrow gives whole listings."""
+        files, path = self._resolve(rel_path)
+        if files.type_name != "local":
+            yield from files.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        elif os.path.isdir(path):
+            with os.scandir(path) as entries:
+                yield from (files.get_file_info(entry.path) for entry in entries)
+
     def exists(self) -> bool:
         files, path = self._resolve("")
         return files.get_file_info(path).type == fs.FileType.Directory

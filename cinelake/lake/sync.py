@@ -5,6 +5,7 @@ Source and mirror may be on any file system that PyArrow reaches: a shared mount
 
 from __future__ import annotations
 
+import itertools
 import logging
 import os
 from collections.abc import Iterator
@@ -27,6 +28,9 @@ Batches = Iterator[pa.RecordBatch]
 
 WALK_REACH = 32
 
+# A task hands on its listing in batches of this many entries.
+LISTING_BATCH = 10_000
+
 
 def sync_lake(
     spark: SparkSession,
@@ -96,8 +100,9 @@ def list_files(spark: SparkSession, *roots: Folder, reach: int = WALK_REACH) ->
         for batch in batches:
             for folder in batch.to_pylist():
                 entries = roots[folder["root"]].walk(folder["rel_path"], reach)
-                rows = [folder | {"rel_path": path, "size_bytes": size} for path, size in entries]
-                yield pa.RecordBatch.from_pylist(rows, batch.schema)
+                rows = (folder | {"rel_path": path, "size_bytes": size} for path, size in entries)
+                for some in itertools.batched(rows, LISTING_BATCH):
+                    yield pa.RecordBatch.from_pylist(list(some), batch.schema)
 
     is_folder = F.col("size_bytes").isNull()
     files = small_frame(spark, [], schema)

@@ -67,6 +67,15 @@ def test_a_listing_hands_on_the_folders_beyond_one_tasks_reach(spark, source, re
     assert sorted(listed.collect()) == sorted((0, name, len(data)) for name, data in on_disk)
 
 
+def test_a_flat_folder_is_listed_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cinelake.lake.sync.LISTING_BATCH", 7)
+    for size in range(30):
+        (tmp_path / f"{size:02}.parquet").write_bytes(b"x" * size)
+    (tmp_path / "dangling.parquet").symlink_to(tmp_path / "nowhere")
+    listed = list_files(spark, Folder.at(tmp_path), Folder.at(tmp_path / "missing"))
+    assert sorted(listed.collect()) == [(0, f"{size:02}.parquet", size) for size in range(30)]
+
+
 def test_a_sync_from_a_missing_layer_fails(spark, source, tmp_path):
     with pytest.raises(FileNotFoundError, match="gold"):
         sync_lake(spark, source, tmp_path / "mirror", layer="gold")
