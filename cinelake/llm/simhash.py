@@ -27,7 +27,7 @@ from cinelake.llm.batches import (
     whole_groups,
 )
 from cinelake.llm.gray_index import GrayIndex, gray_rank
-from cinelake.llm.rows import ROW_KEY, row_key
+from cinelake.llm.rows import ROW_KEY, join_rows, row_key
 from cinelake.operators.graph import connected_components
 from cinelake.operators.joins import skew_join
 from cinelake.sources.workspace import materialize, materialize_counted
@@ -72,13 +72,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, bucket_limit: int = 20_000
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each of the `near_duplicate_groups`: one with the least id."""
+    """Exactly one row, unchanged, of each of the `near_duplicate_groups`: one with the least id.
+
+    Only the keys of rows that go or are repeated are joined back to the documents.
+    """
     grouped = _grouped(docs, shingle_words, max_distance, bucket_limit)
-    keepers = grouped.filter(F.col(ROW_KEY) == F.col("keeper")).select(ROW_KEY).distinct()
-    rows = docs.select(F.struct("*").alias("row"), row_key())
-    copy_number = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
-    kept = rows.join(keepers, ROW_KEY, "left_semi").withColumn("copy_number", copy_number)
-    return kept.filter(F.col("copy_number") == 1).select("row.*")
+    keys = grouped.groupBy(ROW_KEY, (F.col(ROW_KEY) == F.col("keeper")).alias("stays")).count()
+    touched, repeated = materialize_counted(keys.filter("NOT stays OR count > 1"), F.col("stays"))
+    kept = join_rows(docs, touched, "left_anti")
+    if not repeated:
+        return kept
+    return kept.union(_first_copies(join_rows(docs, touched.filter("stays"), "left_semi")))
 
 
 def link_fingerprints(
@@ -112,6 +116,13 @@ def _grouped(
     return skew_join(rows, keepers, "component")
 
 
+def _first_copies(docs: DataFrame) -> DataFrame:
+    """One of the rows that are equal in id and text. Each task drops its own before the shuffle."""
+    copy_number = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
+    rows = docs.select(F.struct("*").alias("row"), row_key()).withColumn("copy_number", copy_number)
+    return rows.filter(F.col("copy_number") == 1).select("row.*")
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words, bounds = split_words(texts)
     letters, word_bounds = flat_bytes(words)

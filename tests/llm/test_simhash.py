@@ -86,7 +86,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(shuffling_spark):
     docs = documents(shuffling_spark, texts, ids)
     kept = [(5, "same"), (5, "namesake"), (None, "nameless"), (7, " "), (10, "hot text")]
     result = drop_near_duplicates(docs)
-    assert "Exchange" not in plan_of(result).partition("LeftSemi")[0]
+    assert "Exchange" not in plan_of(result).partition("LeftAnti")[0]
+    assert "row_number(), 1, Partial" in plan_of(result)
     assert rows_of(result) == in_order(kept)
     sizes = near_duplicate_groups(docs).groupBy("component_id").count()
     assert dict(sizes.collect()) == {5: 8, None: 2, 7: 2, 10: 5990}
