@@ -42,6 +42,9 @@ COMMENT_WORDS = set("comment commentlist comments disqus replies reply".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses numbers of thousands of digits. Eight are enough to lie beyond all code points.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Element:
     """An element, and the number of its `parent` in the page's list. The body is number 0."""
@@ -78,7 +81,7 @@ class PageTree(HTMLParser):
         self.runs: list[tuple[int, int, str]] = []
         self._open, self._open_blocks, self._open_tags = [0], [0], Counter()
         self._block, self._after_break = 0, False
-        self.feed(html)
+        self.feed(LONG_REFERENCE.sub(r"&#\1", html))
         # What is left is text, unless the page breaks off inside a tag or a comment.
         if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
             self.close()

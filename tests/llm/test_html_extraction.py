@@ -73,6 +73,15 @@ def test_blocks_references_and_white_space():
     assert main_text(page) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "digits, character",
+    [("9" * 5000, "\ufffd"), ("0" * 5000, "\ufffd"), ("0" * 5000 + "128512", "😀")],
+    ids=["too large", "zero", "padded"],
+)
+def test_a_numeric_reference_may_have_any_length(digits, character):
+    assert main_text(f"<p title='&#{digits};'>a&#{digits};b</p>") == f"a{character}b"
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.sampled_from("<p> </p> <a> <div> </div> <td> <![ <!-- <script> &# < x".split())))
 def test_no_markup_makes_it_fail(parts):
