@@ -8,10 +8,10 @@ are decimal logarithms, and the work is linear in the value's length.
 
 from __future__ import annotations
 
-import itertools
 import re
 import string
-from collections.abc import Iterator, Mapping, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from math import comb, log10
 from typing import NamedTuple
 
@@ -47,7 +47,7 @@ DAY_AND_MONTH = rf"(?:{DAY}[-/._]?{MONTH}|{MONTH}[-/._]?{DAY})"
 
 # Ways to write a date, and how many dates each of them offers.
 DATES = [
-    (re.compile(rf"(?=({form}))", re.ASCII), count)
+    (re.compile(form, re.ASCII), count)
     for form, count in [
         (YEAR, 200),
         (DAY_AND_MONTH, 2 * 366),
@@ -80,21 +80,18 @@ def rank_words(words: Sequence[str] = ()) -> dict[str, int]:
 
 def guess_cost(value: str, ranks: Mapping[str, int]) -> float:
     """The decimal logarithm of the guesses that the value takes."""
-    return sum(segment.cost for segment in cheapest_segments(value, ranks))
+    return _prefix_costs(patterns_by_end(value, ranks))[-1]
 
 
 def cheapest_segments(value: str, ranks: Mapping[str, int]) -> list[Segment]:
     """The segments, from left to right, that cover the value at the least total cost."""
-    costs, last = [0.0], []
-    for end, matches in enumerate(patterns_by_end(value, ranks), start=1):
-        choices = [Segment("brute_force", end - 1, end, CHARACTER_COST), *matches]
-        last.append(min(choices, key=lambda segment: costs[segment.start] + segment.cost))
-        costs.append(costs[last[-1].start] + last[-1].cost)
-
+    patterns = list(patterns_by_end(value, ranks))
+    costs = _prefix_costs(patterns)
     segments: list[Segment] = []
     end = len(value)
     while end:
-        segment = last[end - 1]
+        choices = [Segment("brute_force", end - 1, end, CHARACTER_COST), *patterns[end - 1]]
+        segment = min(choices, key=lambda one: costs[one.start] + one.cost)
         if segments and segment.pattern == segments[-1].pattern == "brute_force":
             following = segments.pop()
             segment = segment._replace(end=following.end, cost=segment.cost + following.cost)
@@ -119,9 +116,18 @@ def patterns_by_end(value: str, ranks: Mapping[str, int]) -> Iterator[list[Segme
         ]
 
 
+def _prefix_costs(patterns: Iterable[list[Segment]]) -> array:
+    """The least cost of each prefix. Nothing else is kept, as a value may be megabytes long."""
+    costs = array("d", [0.0])
+    for matches in patterns:
+        explained = [costs[one.start] + one.cost for one in matches]
+        costs.append(min([costs[-1] + CHARACTER_COST, *explained]))
+    return costs
+
+
 def _words(value: str, ranks: Mapping[str, int]) -> Iterator[list[tuple[int, int]]]:
     """A word takes its rank, doubled if it is reversed or disguised, times its capitalisations."""
-    lowered = "".join(character.lower()[0] for character in value)
+    lowered = value.translate({ord(character): character.lower()[0] for character in set(value)})
     plain = lowered.translate(LOOKALIKES)
     for end in range(1, len(value) + 1):
         matches = []
@@ -134,11 +140,13 @@ def _words(value: str, ranks: Mapping[str, int]) -> Iterator[list[tuple[int, int
 
 
 def _dates(value: str) -> Iterator[list[tuple[int, int]]]:
+    """A date takes all those that can be written in its form."""
     ending: dict[int, list] = {}
-    for form, count in DATES:
-        for match in form.finditer(value):
-            ending.setdefault(match.end(1), []).append((match.start(), count))
-    return (ending.get(end, []) for end in range(1, len(value) + 1))
+    for start, character in enumerate(value):
+        for form, count in DATES if character in string.digits else ():
+            if match := form.match(value, start):
+                ending.setdefault(match.end(), []).append((start, count))
+        yield ending.pop(start + 1, [])
 
 
 def _repeats(value: str) -> Iterator[list[tuple[int, int]]]:
@@ -155,13 +163,12 @@ def _repeats(value: str) -> Iterator[list[tuple[int, int]]]:
 
 def _walks(value: str) -> Iterator[list[tuple[int, int]]]:
     """A walk takes a first key, a length, and a direction for each straight stretch."""
-    steps = list(itertools.starmap(_step, itertools.pairwise(value)))
     for end in range(1, len(value) + 1):
-        matches, stretches = [], 0
+        matches, stretches, following = [], 0, None
         for start in range(end - 2, max(end - LONGEST_WALK, 0) - 1, -1):
-            if steps[start] is None:
+            if (step := _step(value[start], value[start + 1])) is None:
                 break
-            stretches += start == end - 2 or steps[start] != steps[start + 1]
+            stretches, following = stretches + (step != following), step
             shiftings = _shiftings([key in SHIFTED for key in value[start:end]])
             routes = len(SHIFTED) * (end - start) * len(KEY_STEPS) ** (stretches - 1)
             matches.append((start, routes * shiftings))

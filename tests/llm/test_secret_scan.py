@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -63,6 +64,16 @@ def test_no_segmentation_is_cheaper(parts):
     assert guess_cost(value, RANKS) == pytest.approx(min(all_totals(len(value))))
 
 
+def test_a_very_long_value_takes_a_few_bytes_for_each_character():
+    value = "".join(random.Random(1).choices("0112", k=10_000))
+    tracemalloc.start()
+    try:
+        assert guess_cost(value, RANKS) > 1000
+        assert tracemalloc.get_traced_memory()[1] < 24 * len(value)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize(
     "text, secrets",
     [
