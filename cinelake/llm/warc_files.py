@@ -99,7 +99,8 @@ def read_warc(
     and the base32 SHA-1 are those of the bytes read. `fields` are those of a metadata or warcinfo
     record. Without `payloads` that column is null. A damaged record fails the job, as does a
     response whose payload does not have its declared SHA-1. Unless `strict`, it ends only its own
-    archive, with a row of the type "damaged" whose `fields` name the archive and the reason.
+    archive, with a row of the type "damaged" whose `fields` name the archive and the reason. A
+    broken gzip stream always fails the job, because it cannot be told from a fault of the storage.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 

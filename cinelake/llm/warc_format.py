@@ -11,6 +11,7 @@ from urllib.parse import quote
 
 BLANK_LINE = b"\r\n\r\n"
 CONTROL_CHARACTER = re.compile(r"[\x00-\x1f\x7f]")
+READ_BYTES = 1 << 20
 
 
 def format_fields(fields: Mapping[str, object]) -> bytes:
@@ -57,12 +58,21 @@ def parse_records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], byt
         header = parse_fields(b"".join(lines))
         if not header.get("content-length", "").isdecimal():
             raise ValueError(f"The record {header.get('warc-record-id')} has no length")
-        block = stream.read(int(header["content-length"]))
+        block = _read_up_to(stream, int(header["content-length"]))
         if stream.read(len(BLANK_LINE)) != BLANK_LINE:
             raise ValueError(f"The record {header.get('warc-record-id')} has the wrong length")
         yield header, block
 
 
+def _read_up_to(stream: io.BufferedReader, size: int) -> bytes:
+    """Read in steps, since a damaged length may ask for more room than the machine has."""
+    parts = []
+    while size and (part := stream.read(min(size, READ_BYTES))):
+        parts.append(part)
+        size -= len(part)
+    return b"".join(parts)
+
+
 class _ChunkReader(io.RawIOBase):
     """A file over an iterator of buffers."""
 

@@ -120,6 +120,7 @@ def test_a_capture_of_very_many_records_is_spread_over_rows(shuffling_spark, tmp
         # Each of these is damaged on purpose.
         record("cut", "response", block=b"x" * 100)[:-50],
         record("bad", "response", block=b"x", extra=f"WARC-Payload-Digest: sha1:{'A' * 32}\r\n"),
+        record("vast", "response").replace(b"Length: 0", b"Length: %d" % 10**18),
         b"not an archive",
     ],
 )
