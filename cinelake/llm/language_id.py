@@ -75,12 +75,13 @@ def fit_language_model(
     """Learn from `text` and `lang`, on a sample of about `docs_per_language` for each language.
 
     The sample is drawn by a hash of the text, so it is the same on every run. Copies count once,
-    so that one much-repeated text can neither swell the sample nor stand for its language. Rows
+    so that one much-repeated text can neither swell the sample nor crowd others out of it. Rows
     with a null `lang`, with the label `und` or without a letter teach nothing. If there are no
     others, the model knows no language. More than `max_languages` different labels are refused.
     """
     labelled = docs.select("lang", text_of().alias("text")).filter(F.col("lang") != UNDETERMINED)
-    sizes = dict(labelled.groupBy("lang").count().take(max_languages + 1))
+    different = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(different.take(max_languages + 1))
     if len(sizes) > max_languages:
         raise ValueError(f"The column lang has more than {max_languages} different values")
     rates = F.map_from_arrays(

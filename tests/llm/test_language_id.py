@@ -98,3 +98,12 @@ def test_held_out_documents_are_right_and_their_labels_unseen(spark, lake):
     misleading = F.when(is_held_out, "xx").otherwise(F.col("lang"))
     relabelled = load(spark, lake, "documents").withColumn("lang", misleading)
     assert sorted(reports.language_id(spark, {"documents": relabelled}).collect()) == rows
+
+
+def test_copies_of_one_text_do_not_crowd_a_language_out_of_the_sample(spark):
+    rows = [(speak(lang, 30, seed), lang) for lang in ("soft", "hard") for seed in range(10)]
+    copies = spark.range(100_000).selectExpr("'404' AS text", "'hard' AS lang")
+    docs = frame(spark, "text string, lang string", rows).union(copies)
+    model = fit_language_model(docs, docs_per_language=10)
+    fresh = documents(spark, [speak("soft", 30, "new"), speak("hard", 30, "new")])
+    assert by_id(identify_languages(fresh, model), "lang_pred") == ["soft", "hard"]
