@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cinelake.llm.decontamination import drop_contaminated
 from cinelake.llm.language_id import drop_unidentified, fit_language_model
 from cinelake.llm.packing import pack_documents
-from cinelake.llm.secret_scan import common_words, redact_secrets
+from cinelake.llm.secret_scan import MASK, common_words, redact_secrets
 from cinelake.llm.simhash import drop_near_duplicates
 from cinelake.llm.tables import load
 from cinelake.session import build_session
@@ -41,9 +41,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: Lake) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: Lake) -> DataFrame:
-    """Mask credentials, and bring `n_chars` up to date. No row goes, and a null text stays null."""
+    """Mask credentials, and count those texts' `n_chars` anew. All other rows stay as they are."""
     redacted = redact_secrets(docs, common_words(docs))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    recounted = F.when(F.col("text").contains(MASK), F.length("text"))
+    return redacted.withColumn("n_chars", F.coalesce(recounted, "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: Lake) -> DataFrame:
