@@ -5,7 +5,7 @@ import corpus_pipeline
 from cinelake.llm.tables import SCHEMAS, tokenizer_path
 from cinelake.llm.token_counts import DEFAULT_TOKENIZER
 from tests.llm.support import speak
-from tests.support import frame
+from tests.support import frame, rows_of
 
 
 def test_each_stages_decisions_reach_the_packed_sequences(spark):
@@ -34,3 +34,11 @@ def test_each_stages_decisions_reach_the_packed_sequences(spark):
     tokenizer = Tokenizer.from_file(tokenizer_path(DEFAULT_TOKENIZER))
     expected = {1: texts[1][0], 2: original, 3: leaky.format("<SECRET>")}
     assert packed == {doc_id: [*tokenizer.encode(text).ids, 2] for doc_id, text in expected.items()}
+
+
+def test_masking_leaves_every_column_of_a_clean_document_alone(spark):
+    clean = [(1, "plain", "en", "web", None), (2, "plain", None, None, 99), (3, None, "en", "", 4)]
+    # The password is made up for the test.
+    docs = frame(spark, SCHEMAS["documents"], [*clean, (4, "pwd: k7#Vq2!xLm", "en", "web", 15)])
+    masked = (4, "pwd: <SECRET>", "en", "web", 13)
+    assert rows_of(corpus_pipeline.mask_secrets(spark, docs, {})) == [*clean, masked]
