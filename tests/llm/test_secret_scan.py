@@ -25,7 +25,7 @@ def found(text):
 def fixed_formats_by_plain_search(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     lowered = text.encode().lower().decode()
-    spans = [(*one.span(2), "assign", 6) for one in re.finditer(assign, lowered)]
+    spans = [(*one.span(), "assign", 6) for one in re.finditer(assign, lowered) if len(one[2]) > 5]
     spans += [(*one.span(), "access", 20) for one in re.finditer("AKIA[A-Z0-9]+", text)]
     spans += [(*one.span(), "hex", 24) for one in re.finditer("[0-9a-f]+", text)]
     spans.sort(key=lambda span: span[0])
@@ -84,9 +84,9 @@ def test_a_very_long_value_takes_a_few_bytes_for_each_character():
         ("postgres://app:Zr8%21kQp3w@db.example/x", [("credential", "Zr8%21kQp3w")]),
         ("run --password T9x!mK2pLq --quiet", [("credential", "T9x!mK2pLq")]),
         ("Authorization: Bearer eyJ0x9.Qm7Lp-Zk", [("credential", "eyJ0x9.Qm7Lp-Zk")]),
-        ("PASSWORD=changeme", [("assign", "changeme")]),
-        ("passwd=k7Vq2x!Lm9", [("assign", "k7Vq2x"), ("credential", "k7Vq2x!Lm9")]),
-        (f'token = "{HEX}"', [("assign", HEX), ("hex", HEX)]),
+        ("PASSWORD=changeme", [("assign", "PASSWORD=changeme")]),
+        ("passwd=k7Vq2x!Lm9", [("assign", "passwd=k7Vq2x"), ("credential", "k7Vq2x!Lm9")]),
+        (f'token = "{HEX}"', [("assign", f'token = "{HEX}'), ("hex", HEX)]),
         (f"{HEX[1:]} AKIA{'X' * 15} token=short", []),
         (f"AKIA{'X' * 16}", [("access", f"AKIA{'X' * 16}")]),
         ("the compass: north-north-east", []),
@@ -110,6 +110,14 @@ def test_the_report_equals_a_plain_search_for_the_fixed_formats(spark):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
 
 
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark):
+    docs = documents(spark, ["😀 Token: 'abcdef' token=abcde", f"{HEX}api_key=abcdef"])
+    report = reports.secret_scan(spark, {"documents": docs})
+    assert by_id(report, "spans") == ["assign:2:16", "hex:0:25,assign:24:38"]
+    masked = ["😀 Token: '<SECRET>' token=abcde", "<SECRET>pi_key=<SECRET>"]
+    assert by_id(redact_secrets(docs), "text") == masked
+
+
 def test_redaction_masks_overlapping_secrets_once_and_leaves_the_rest(spark):
     texts = [f'é token = "{HEX}" and pwd: k7#Vq2!xLm', HEX, *ODD_TEXTS]
     masked = ['é token = "<SECRET>" and pwd: <SECRET>', "<SECRET>", *ODD_TEXTS]
