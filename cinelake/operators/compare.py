@@ -15,6 +15,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake.plans.tasks import small_tasks
+from cinelake.sources.tables import small_frame
+
+DIFFERENCES_SCHEMA = "candidate string, only_pred bigint, only_gold bigint, is_match boolean"
+
 # For each family of types, the member that holds every value of the others.
 WIDEST_TYPES = (
     (T.IntegralType, T.LongType()),
@@ -39,8 +44,17 @@ def compare_results(gold: Result, candidates: Mapping[str, Result]) -> DataFrame
 
     `only_pred` counts the rows that the candidate has in excess of the gold result, and
     `only_gold` those that it lacks. All sides are tallied in one aggregation, so the gold result
-    is computed and shuffled once however many candidates there are.
+    is computed and shuffled once however many candidates there are. That runs during the call, in
+    tasks whose size does not depend on the results'.
     """
+    differences = planned_comparison(gold, candidates)
+    with small_tasks(differences):
+        found = [row.asDict() for row in differences.collect()]
+    return small_frame(differences.sparkSession, found, DIFFERENCES_SCHEMA)
+
+
+def planned_comparison(gold: Result, candidates: Mapping[str, Result]) -> DataFrame:
+    """The rows of `compare_results` as a lazy frame, to be run as part of a larger query."""
     tally = tally_rows(gold, *candidates.values())
 
     def excess(side: int, other: int) -> Column:
@@ -103,7 +117,8 @@ def column_digests(result: DataFrame) -> list[Row]:
 
 def same_rows(one: DataFrame, other: DataFrame) -> bool:
     """Whether two complete results hold the same rows equally often."""
-    return compare_results(one, {"other": other}).collect()[0].is_match
+    with small_tasks(one, other):
+        return planned_comparison(one, {"other": other}).collect()[0].is_match
 
 
 def by_position(result: DataFrame) -> DataFrame:

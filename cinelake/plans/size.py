@@ -19,6 +19,15 @@ def fits_one_split(frame: DataFrame) -> bool:
     return plan.optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def source_bytes(frame: DataFrame) -> int:
+    """The size of the tables that the frame is computed from, as far as Spark knows it."""
+    plan = frame._jdf.queryExecution()
+    unknown = plan.sparkSession().sessionState().conf().defaultSizeInBytes()
+    sources = plan.optimizedPlan().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of tasks that a shuffle of this frame is spread over."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

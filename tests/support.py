@@ -1,5 +1,7 @@
 """Building small lakes, and comparing results with DuckDB's."""
 
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -96,3 +98,22 @@ def assert_same_rows(actual, expected) -> None:
 
 def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stages_run(spark):
+    """A list that, after the block, holds the metrics of each stage that the block ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+
+
+def shuffled_rows(stages) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages)
