@@ -17,6 +17,9 @@ from cinelake.concurrency import time_limit
 from cinelake.functions.sql_text import strip_fences
 from cinelake.lake.catalog import Tables, failure_reason, register_tables
 from cinelake.operators.compare import by_position
+from cinelake.plans.join_filters import join_filter_settings
+from cinelake.plans.size import source_bytes
+from cinelake.plans.tasks import task_settings
 from cinelake.session import side_session
 from cinelake.sources.object_store import ObjectStore
 from cinelake.sources.results import storable, write_counted
@@ -65,6 +68,8 @@ class ReadOnlySql:
     Spark's parser does the checking: text that starts with SELECT is either one query or a syntax
     error, so a write stacked behind a semicolon never runs. Queries on file paths are switched
     off. Tables of a shared metastore stay readable, so this does not replace access control.
+
+    Such SQL comes untuned, so the session's tasks and join filters are sized to the tables.
     """
 
     def __init__(
@@ -78,6 +83,11 @@ class ReadOnlySql:
         self.session = side_session(spark, SESSION_SETTINGS)
         self.tables = register_tables(self.session, tables, store=store)
         self.timeout_seconds = timeout_seconds
+        size, conf = sum(map(source_bytes, self.tables.values())), self.session.conf
+        for name, value in task_settings(self.session, size).items():
+            conf.set(name, value)
+        for name, value in join_filter_settings(size).items():
+            conf.set(name, conf.get(name, value))
 
     def select(self, sql: str) -> DataFrame:
         """The lazy result of a clean statement. Raises one of `QUERY_FAILURES` for a bad one."""

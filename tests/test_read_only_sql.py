@@ -5,8 +5,9 @@ import pytest
 
 from cinelake.grading.execution import executed, export_select, guarded_select, select_result_export
 from cinelake.plans.read_only import ReadOnlySql
+from cinelake.session import side_session
 from cinelake.sources.tables import film_locations
-from tests.support import write_lake
+from tests.support import shuffled_rows, stages_run, write_lake
 
 MOVIES = [(i, f"Title {i}", 1990 + i % 3, None) for i in range(150)]
 
@@ -95,6 +96,27 @@ def test_a_table_may_be_a_dataframe(spark):
     assert not spark.catalog.tableExists("numbers")
 
 
+def test_rows_without_a_partner_stay_out_of_a_large_joins_shuffle(shuffling_spark, tmp_path):
+    tables = {"links": str(tmp_path / "links"), "films": str(tmp_path / "films")}
+    links = shuffling_spark.range(400_000)
+    links.selectExpr("id % 1000 AS film", "sha2(string(id), 0) AS x").write.parquet(tables["links"])
+    shuffling_spark.range(1000).selectExpr("id", "id % 100 AS year").write.parquet(tables["films"])
+    gate = ReadOnlySql(shuffling_spark, tables)
+    with stages_run(shuffling_spark) as stages:
+        outcome = gate.run_to_end("SELECT x FROM links JOIN films ON id = film WHERE year = 7")
+    assert outcome.row_count == 4_000 <= shuffled_rows(stages) < 8_000
+
+
+def test_the_callers_own_tuning_stays(spark):
+    own = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.shuffle.partitions": "77",
+        "spark.sql.optimizer.runtime.bloomFilter.numBits": "4096",
+    }
+    gate = ReadOnlySql(side_session(spark, own), {})
+    assert {name: gate.session.conf.get(name) for name in own} == own
+
+
 def test_a_runaway_query_is_stopped(spark):
     gate = ReadOnlySql(spark, {}, timeout_seconds=2)
     started = time.monotonic()
