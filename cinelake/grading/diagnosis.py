@@ -10,6 +10,7 @@ from cinelake.functions.sql_text import is_select, strip_fences
 from cinelake.grading.execution import Execution, executed
 from cinelake.operators.compare import by_position, column_digests, same_rows, tally_rows
 from cinelake.plans.read_only import ReadOnlySql
+from cinelake.plans.tasks import small_tasks
 from cinelake.sources.json_log import JsonLog
 from cinelake.sources.tables import Lake, film_locations, load
 from cinelake.sources.workspace import scratch_folder
@@ -64,7 +65,8 @@ def mismatch_cause(reply: Execution, gold: Execution) -> str | None:
         F.count_if(in_reply > in_gold),
         F.count_if(F.least(in_reply, in_gold) == 0),
     )
-    missing, extra, unshared = tally.collect()[0]
+    with small_tasks(gold.result, reply.result):
+        missing, extra, unshared = tally.collect()[0]
     if not missing and not extra:
         return None
     if reply.row_count == gold.row_count and _has_the_columns(reply.result, gold.result):

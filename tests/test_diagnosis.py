@@ -3,9 +3,11 @@ from collections import Counter
 
 from cinelake.concurrency import side_by_side
 from cinelake.grading.diagnosis import mismatch_diagnosis
+from cinelake.plans import tasks
 from cinelake.plans.read_only import ReadOnlySql
+from cinelake.session import side_session
 from cinelake.sources.tables import film_locations
-from tests.support import read_table, write_lake
+from tests.support import read_table, stages_run, write_lake
 
 MOVIES = [(1, "a", 2, None), (2, "b", 3, None), (3, "b", 1, None)]
 PAIRS, NAMES = "SELECT id, year FROM movies", "SELECT name FROM movies"
@@ -46,6 +48,17 @@ def test_each_wrong_reply_that_runs_gets_its_first_cause(spark, tmp_path):
     assert sorted(mismatch_diagnosis(spark, lake).collect()) == expected
 
 
+def test_results_far_larger_than_the_tables_are_tallied_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "SPLIT_BYTES", 20_000)
+    session = side_session(spark, {tasks.PARTITIONS: "1", "spark.sql.adaptive.enabled": "false"})
+    gold = "SELECT xxhash64(id) FROM range(0, 30000, 1, 1)"
+    cases, attempts = [(1, None, None, gold)], [(1, 1, f"{gold} WHERE id > 0")]
+    lake = write_lake(tmp_path, suite_cases=cases, suite_attempts=attempts)
+    with stages_run(spark) as stages:
+        assert mismatch_diagnosis(session, lake).collect() == [(1, 29_999, 30_000, "missing_rows")]
+    assert max(stages, key=lambda stage: stage.shuffleReadRecords()).numTasks() >= 20
+
+
 def cause_by_brute_force(reply, gold):
     def tally(rows, columns):
         return Counter(tuple((type(row[one]), row[one]) for one in columns) for row in rows)
