@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cinelake.concurrency import side_by_side
 from cinelake.operators.joins import skew_join
+from cinelake.plans.tasks import small_tasks
 from cinelake.sources.workspace import GrowingTable, materialize
 
 # The thin part has the members with at most so many groups, and the groups with at most so many of
@@ -34,8 +35,13 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `member` that one of the sources can reach, with its `distance` in shared groups.
 
     `memberships` has the 64-bit columns `member` and `group`. There is no limit on depth, and the
-    members of a large group are never paired.
+    members of a large group are never paired. More links make more tasks, not larger ones.
     """
+    with small_tasks(memberships):
+        return materialize(_searched(memberships, sources))
+
+
+def _searched(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     spark = memberships.sparkSession
     links = materialize(memberships.select("member", "group").dropna().distinct())
     reached, history = GrowingTable(spark, "member bigint, distance int"), GrowingTable(spark, ARCS)

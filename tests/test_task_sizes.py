@@ -3,6 +3,7 @@
 import pytest
 
 from cinelake.operators.compare import compare_results
+from cinelake.operators.distances import distances
 from cinelake.plans import tasks
 from cinelake.plans.size import source_bytes
 from cinelake.session import side_session
@@ -30,6 +31,14 @@ def test_a_comparison_reads_each_side_in_small_splits(spark, links):
     assert max(stage.numTasks() for stage in stages if stage.inputRecords()) >= 12
 
 
+def test_a_search_reads_its_links_in_small_splits(spark, links):
+    sources = links.sparkSession.range(1).toDF("member")
+    with stages_run(spark) as stages:
+        found = distances(links, sources)
+    assert rows_of(found.groupBy("distance").count()) == [(0, 1), (1, 4_999)]
+    assert min(stages, key=lambda stage: stage.stageId()).numTasks() >= 6
+
+
 def test_the_session_gets_its_settings_back_after_the_last_block(links):
     conf = links.sparkSession.conf
     before = conf.getAll
