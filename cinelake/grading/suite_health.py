@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.concurrency import submit_each
 from cinelake.functions.sql_text import strip_fences
 from cinelake.functions.text import is_filled, trim
-from cinelake.plans.limits import arbitrary_cut
+from cinelake.plans.limits import arbitrary_cut, cut_checks, run_with_checks
 from cinelake.plans.read_only import QUERY_FAILURES, ReadOnlySql
 from cinelake.sources.json_log import JsonLog
 from cinelake.sources.tables import Lake, film_locations, load
@@ -43,13 +45,8 @@ def vet_cases(gate: ReadOnlySql, cases: DataFrame) -> DataFrame:
     found = JsonLog(spark, scratch_folder(spark), "case_no bigint, gold_rows bigint, cut string")
 
     def measure(case: Row) -> None:
-        gold = gate.run_to_end(case.gold_sql)
-        try:
-            with gate.time_limit():
-                cut = arbitrary_cut(gate.select(case.gold_sql)) if gold.row_count else None
-        except QUERY_FAILURES:
-            cut = "gold_fails"
-        found.append_line({"case_no": case.case_no, "gold_rows": gold.row_count, "cut": cut})
+        row_count, cut = _rows_and_cut(gate, case.gold_sql)
+        found.append_line({"case_no": case.case_no, "gold_rows": row_count, "cut": cut})
 
     submit_each(cases.select("case_no", "gold_sql"), measure)
     gold_rows = F.col("gold_rows")
@@ -62,3 +59,20 @@ def vet_cases(gate: ReadOnlySql, cases: DataFrame) -> DataFrame:
     )
     measured = cases.join(found.read(), "case_no", "left")
     return measured.select("case_no", "id", gold_rows, problem.alias("problem"))
+
+
+def _rows_and_cut(gate: ReadOnlySql, sql: str) -> tuple[int | None, str | None]:
+    """A statement's number of rows, if it runs, and the problem of its limits, if any.
+
+    It runs together with the checks of its limits. If that fails, running them apart tells which.
+    """
+    with suppress(*QUERY_FAILURES), gate.time_limit():
+        result = gate.select(sql)
+        if checks := list(cut_checks(result)):
+            return run_with_checks(result, checks)
+    row_count = gate.run_to_end(sql).row_count
+    try:
+        with gate.time_limit():
+            return row_count, arbitrary_cut(gate.select(sql)) if row_count else None
+    except QUERY_FAILURES:
+        return row_count, "gold_fails"

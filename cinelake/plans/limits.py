@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators.compare import same_rows
+from cinelake.operators.compare import by_position, planned_comparison
+from cinelake.sources.results import storable
 
 OUTSIDE_REFERENCE = re.compile(r'"class":"[\w.]+\.(OuterReference|CTERelationRef)"')
 
@@ -23,14 +24,32 @@ def arbitrary_cut(result: DataFrame) -> str | None:
     ties broken one way and then the other, and compared. A correlated subquery cannot be run alone,
     and is not judged.
     """
+    return next((row.problem for check in cut_checks(result) for row in check.collect()), None)
+
+
+def cut_checks(result: DataFrame) -> Iterator[DataFrame]:
+    """For each cut that `arbitrary_cut` judges, a lazy frame with its `problem`, if it has one."""
     for node in _nodes(result._jdf.queryExecution().analyzed()):
         if node.nodeName() == "GlobalLimit" and _stands_alone(node):
-            if problem := _judge(result.sparkSession, node):
-                return problem
-    return None
+            yield from _checks(result.sparkSession, node)
+
+
+def run_with_checks(result: DataFrame, checks: Sequence[DataFrame]) -> tuple[int, str | None]:
+    """Compute every cell of a result, and give its number of rows and its checks' first problem.
+
+    They run as one query, so the joins and groupings beneath a limit are shuffled once for all.
+    """
+    rows, seen = by_position(storable(result)), Observation()
+    for check_no, check in enumerate(checks):
+        numbered = check.withColumn("check_no", F.lit(check_no))
+        rows = rows.unionByName(numbered, allowMissingColumns=True)
+    count = F.count_if(F.col("check_no").isNull()).alias("rows")
+    problem = F.min_by("problem", "check_no").alias("problem")
+    rows.observe(seen, count, problem).write.format("noop").mode("append").save()
+    return seen.get["rows"], seen.get["problem"]
 
 
-def _judge(spark: SparkSession, limit: JavaObject) -> str | None:
+def _checks(spark: SparkSession, limit: JavaObject) -> Iterator[DataFrame]:
     below, skipped = limit.child().child(), 0
     if below.nodeName() == "Offset":
         below, skipped = below.child(), below.offsetExpr().eval(None)
@@ -45,14 +64,14 @@ def _judge(spark: SparkSession, limit: JavaObject) -> str | None:
     rows = DataFrame(datasets.ofRows(spark._jsparkSession, below), spark)
     content = F.to_json(F.array(*(cell.cast("string") for cell in shown)))
     length = limit.limitExpr().eval(None)
+    problem = F.lit("tied_limit" if order else "unordered_limit").alias("problem")
     for cut in {skipped, skipped + length} - {0} if length else ():
         one_way, other_way = (
             rows.orderBy(*order, tie_break).limit(cut).select(shown)
             for tie_break in (content.asc(), content.desc())
         )
-        if not same_rows(one_way, other_way):
-            return "tied_limit" if order else "unordered_limit"
-    return None
+        compared = planned_comparison(one_way, {"other": other_way})
+        yield compared.filter(~F.col("is_match")).select(problem)
 
 
 def _stands_alone(plan: JavaObject) -> bool:

@@ -8,7 +8,7 @@ from cinelake.grading.suite import load_suite_archive, number_cases, read_suite,
 from cinelake.grading.suite_health import draft_health, suite_health
 from cinelake.sources.csv_files import read_csv, write_csv
 from cinelake.sources.tables import load
-from tests.support import frame, plan_of, rows_of, write_lake
+from tests.support import frame, plan_of, rows_of, shuffled_rows, stages_run, write_lake
 
 
 def test_any_text_survives_the_csv_files(spark, tmp_path):
@@ -102,3 +102,18 @@ def test_drafts_are_vetted_like_the_suite(spark, tmp_path):
     drafts = [(1, "a", "Any?", "SELECT id FROM movies LIMIT 1")]
     lake = write_lake(tmp_path, movies=[(1,), (2,)], draft_cases=drafts)
     assert rows_of(draft_health(spark, lake)) == [(1, "a", 1, "unordered_limit")]
+
+
+def test_the_work_beneath_a_limit_is_shuffled_once(spark, tmp_path):
+    sql = "SELECT id, count(*) AS n FROM movies GROUP BY id ORDER BY n DESC LIMIT 2 OFFSET 1"
+    movies = [(i,) for i in range(2_000)]
+    lake = write_lake(tmp_path, movies=movies, draft_cases=[(1, "a", "Any?", sql)])
+    with stages_run(spark) as stages:
+        assert rows_of(draft_health(spark, lake)) == [(1, "a", 2, "tied_limit")]
+    assert 2_000 <= shuffled_rows(stages) < 2_500
+
+
+def test_a_failure_beyond_a_limit_keeps_the_row_count(spark, tmp_path):
+    drafts = [(1, "a", "Any?", "SELECT 1 / (id - 2) FROM movies LIMIT 1")]
+    lake = write_lake(tmp_path, movies=[(1,), (2,)], draft_cases=drafts)
+    assert rows_of(draft_health(spark, lake)) == [(1, "a", 1, "gold_fails")]
